@@ -75,7 +75,9 @@ def frequent_cities(rows: DataFrame, share: float = 0.01) -> DataFrame:
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        lanes.agg(F.sum("rows").alias("total_rows"), leaders.alias("leaders"))
+        # Without a key, tasks that have no rows would emit an empty sketch, which Spark cannot serialize.
+        lanes.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), leaders.alias("leaders"))
         .select(F.inline("leaders").alias("city_name", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))
     )

@@ -32,7 +32,7 @@ def day_of(time: ColumnOrName) -> Column:
 
 def micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970 on a clock whose days all have 24 hours."""
-    return ((as_column(time) - F.expr(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    return whole_periods(F.expr(_EPOCH), time, MICROSECOND)
 
 
 def period_number(time: ColumnOrName, length: timedelta) -> Column:

@@ -15,7 +15,7 @@ def exact_ratio(dividend: ColumnOrName, divisor: ColumnOrName, data_type: str =
 
 
 def exact_mean(value: ColumnOrName, data_type: str = MEASURE) -> Column:
-    """Aggregate: the mean of the non-null values. ``avg`` would round twice, first to six places."""
+    """Aggregate: the mean of the non-null values. ``avg`` is itself rounded, which can tip a near tie."""
     return exact_ratio(F.sum(value), F.count(value), data_type)
 
 

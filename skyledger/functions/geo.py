@@ -19,12 +19,10 @@ def wrapped_longitude(whole_degrees: Column) -> Column:
 def position(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     """Metres from the Earth's centre along three axes: a frame with no date line and no special poles."""
     north, east = F.radians(latitude), F.radians(longitude)
-    from_axis = F.when(F.abs(latitude) == 90, 0.0).otherwise(EARTH_RADIUS_M * F.cos(north))
-    return F.struct(
-        (from_axis * F.cos(east)).alias("x"),
-        (from_axis * F.sin(east)).alias("y"),
-        (EARTH_RADIUS_M * F.sin(north)).alias("z"),
-    )
+    from_axis = F.when(F.abs(latitude) == 90, 0.0).otherwise(F.cos(north))
+    unit = (from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north))
+    # Adding zero turns -0.0 into 0.0, so that one spot has one representation.
+    return F.struct(*((EARTH_RADIUS_M * part + 0.0).alias(axis) for axis, part in zip(AXES, unit, strict=True)))
 
 
 def length(*components: Column) -> Column:

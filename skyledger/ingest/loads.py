@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest.fetches import first_successes
-from skyledger.ingest.payloads import FAILED, UNUSABLE, flatten_hourly, parse_payloads
+from skyledger.ingest.payloads import FAILED, UNUSABLE, flatten_hourly, parse_payloads, without_copies
 from skyledger.ingest.records import audit_json, is_valid, typed
 from skyledger.schemas import ATTRIBUTES, FIELDS, MEASURES
 from skyledger.sources.scratch import materialize
@@ -24,7 +24,7 @@ def unpack_polls(responses: DataFrame, cities: DataFrame) -> tuple[DataFrame, Da
 
     The reason is null for a sound load. A load's time is that of its last accepted answer.
     """
-    payloads = materialize(parse_payloads(responses.dropDuplicates(["response_id"])).drop("body"))
+    payloads = materialize(parse_payloads(without_copies(responses)).drop("body"))
     fetches = materialize(first_successes(payloads, ~F.col("status").isin(*FAILED)))
     trouble = (
         F.when(F.col("response_id").isNull(), "fetch_failed")

@@ -20,12 +20,17 @@ DEFAULT_TIMEZONE = "UTC"
 FAILED = ("http_error", "not_json")
 UNUSABLE = ("bad_shape", "bad_value")
 
-# The declared layout of an answer. Members are first read as variants, which tell absent from null and mistyped.
+# The declared layout of an answer. It is judged as variants, which tell absent from null and from mistyped.
 _ANSWER = "struct<timezone variant, hourly variant>"
-_HOURLY_ARRAYS = f"struct<{ddl(dict.fromkeys(SERIES, 'array<variant>'))}>"
+_HOURLY_MEMBERS = f"struct<{ddl(dict.fromkeys(SERIES, 'variant'))}>"
 _HOURLY_VALUES = f"struct<time array<string>, {ddl(dict.fromkeys(MEASURES, 'array<double>'))}>"
 
 
+def without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once, however often it was delivered."""
+    return responses.dropDuplicates(["response_id"])
+
+
 def is_http_error() -> Column:
     """Whether the request timed out or was answered with an error status."""
     return F.col("http_status").isNull() | (F.col("http_status") >= FIRST_ERROR_STATUS)
@@ -36,22 +41,28 @@ def with_body_document(responses: DataFrame) -> DataFrame:
     return with_document(responses, F.when(~is_http_error(), F.col("body")))
 
 
-def _status(answer: Column, arrays: Column) -> Column:
-    hours = F.array_size(arrays["time"])
-    lacks_time = arrays.isNotNull() & F.try_variant_get(answer["hourly"], "$.time", "variant").isNull()
-    is_aligned = reduce(and_, (F.array_size(arrays[name]) >= hours for name in MEASURES))
-    numbers = F.concat(*(F.slice(arrays[name], 1, hours) for name in MEASURES))
-    is_well_typed = (
-        (answer["timezone"].isNull() | json_type(answer["timezone"]).isin("string", "null"))
-        & F.forall(arrays["time"], lambda element: json_type(element) == "string")
-        & F.forall(numbers, lambda element: json_type(element).isin("number", "null"))
-    )
+def _starts_with_numbers(array: Column, count: Column) -> Column:
+    """Whether the first elements are numbers or null. The type of the whole array nearly always settles it."""
+    used = F.slice(array.try_cast("array<variant>"), 1, count)
+    is_numeric = F.schema_of_variant(array).rlike("^ARRAY<(BIGINT|DECIMAL|DOUBLE|VOID)")
+    return is_numeric | F.forall(used, lambda element: json_type(element).isin("number", "null"))
+
+
+def _status(answer: Column, series: Column, times: Column) -> Column:
+    hours = F.array_size(times)
+    last_hour = F.concat(F.lit("$["), F.greatest(hours - 1, F.lit(0)), F.lit("]"))
+    is_aligned = [F.try_variant_get(series[name], last_hour, "variant").isNotNull() for name in MEASURES]
+    is_well_typed = [
+        answer["timezone"].isNull() | json_type(answer["timezone"]).isin("string", "null"),
+        F.forall(times, lambda element: json_type(element) == "string"),
+        *(_starts_with_numbers(series[name], hours) for name in MEASURES),
+    ]
     return (
         F.when(is_http_error(), "http_error")
         .when(answer.isNull(), "not_json")
-        .when(answer["hourly"].isNull() | lacks_time | (hours == 0), "empty")
-        .when(~is_aligned.eqNullSafe(True), "bad_shape")
-        .when(~is_well_typed, "bad_value")
+        .when(answer["hourly"].isNull() | (series.isNotNull() & series["time"].isNull()) | (hours == 0), "empty")
+        .when(times.isNull() | ~reduce(and_, is_aligned), "bad_shape")
+        .when(~reduce(and_, is_well_typed), "bad_value")
         .otherwise("ok")
     )
 
@@ -68,19 +79,24 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     * ``bad_value``: a used element or the zone has the wrong JSON type;
     * ``ok``: unknown members and surplus elements do not matter.
     """
-    answer, arrays = F.col("_answer"), F.col("_arrays")
+    answer, series, is_ok = F.col("_answer"), F.col("_series"), F.col("_status") == "ok"
+    declared = F.from_json("body", f"hourly {_HOURLY_VALUES}, unfit string", {"columnNameOfCorruptRecord": "unfit"})
     parsed = (
         with_body_document(responses)
         .withColumn("_answer", F.col("document").try_cast(_ANSWER))
-        .withColumn("_arrays", answer["hourly"].try_cast(_HOURLY_ARRAYS))
-        .withColumn("_status", _status(answer, arrays))
+        .withColumn("_series", answer["hourly"].try_cast(_HOURLY_MEMBERS))
+        .withColumn("_times", series["time"].try_cast("array<variant>"))
+        .withColumn("_status", _status(answer, series, F.col("_times")))
+        .withColumn("_declared", F.when(is_ok, declared))
     )
+    # Reading the text again is several times faster than converting the variant, but fails on a mistyped surplus.
+    hourly = F.when(F.col("_declared.unfit").isNull(), F.col("_declared.hourly"))
     zone = answer["timezone"]
     judged = with_computed_once(
         parsed,
         status=F.col("_status"),
         timezone=F.when(zone.isNull(), DEFAULT_TIMEZONE).otherwise(zone.try_cast("string")),
-        hourly=F.when(F.col("_status") == "ok", answer["hourly"].try_cast(_HOURLY_VALUES)),
+        hourly=hourly.otherwise(answer["hourly"].try_cast(_HOURLY_VALUES)),
     )
     return judged.select(*responses.columns, "status", "timezone", "hourly")
 

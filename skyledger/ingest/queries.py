@@ -15,7 +15,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable answer as flat records, one per hour, before any typing."""
-    parsed = payloads.parse_payloads(inputs.responses(spark, data_dir).dropDuplicates(["response_id"]))
+    parsed = payloads.parse_payloads(payloads.without_copies(inputs.responses(spark, data_dir)))
     flat = payloads.flatten_hourly(parsed, inputs.cities(spark, data_dir))
     return flat.select("response_id", "position", "load_id", *FIELDS)
 

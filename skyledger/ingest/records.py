@@ -1,5 +1,7 @@
 """The rules a flat record must meet to enter the raw table. Parquet enforces none, so they are checked here."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def _received(name: str) -> Column:
     return F.nanvl(name, F.lit(None).cast("double")) if RECORDS[name] == "double" else F.col(name)
 
 
+@cache
 def typed(name: str) -> Column:
     """The field in its stored type, with ties rounded away from zero; null where it cannot be converted."""
     value, data_type = _received(name), FIELD_TYPES[name]
@@ -34,6 +37,7 @@ def typed(name: str) -> Column:
     return value.try_cast(data_type)
 
 
+@cache
 def _fault(name: str) -> Column:
     """Why the field is unacceptable, or null. Measures may be absent; every other field is required."""
     value = _received(name)
@@ -58,6 +62,7 @@ def faults() -> Column:
     return F.filter(F.array(*verdicts), lambda verdict: verdict["reason"].isNotNull())
 
 
+@cache
 def audit_json() -> Column:
     """A record's fields as they arrived, as a JSON object that keeps null members."""
     return F.to_json(F.struct(*(_received(name).alias(name) for name in FIELDS)), {"ignoreNullFields": "false"})

@@ -3,18 +3,31 @@
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import CONDITION_CODES, UNKNOWN_CONDITION, condition_label
-from skyledger.learning.estimators import feature_vector
+from skyledger.learning.estimators import feature_vector, weighted_examples
 from skyledger.schemas import HOUR_KEY
 from skyledger.sources.scratch import materialize
 
 _MEASURES = ("temperature_celsius", "relative_humidity_2m", "precipitation", "rain", "wind_speed_10m")
 
-# Lower than any stored measure, so that a tree can branch on a value being absent.
-_ABSENT = -1000
+# Lower than any feature, so that a tree can branch on a value being absent.
+_ABSENT = -100_000
+
+
+def _features() -> list[Column]:
+    """The measures in steps that matter to the condition, so that like hours fold into one training example."""
+    steps = [
+        F.col("temperature_celsius"),
+        F.col("relative_humidity_2m") * 0.5,
+        F.col("wind_speed_10m") * 0.1,
+        F.col("precipitation") * 10,
+        F.signum("rain"),
+        F.signum(F.col("precipitation") - F.col("rain")),
+    ]
+    return [F.coalesce(F.ceil(value), F.lit(_ABSENT)) for value in steps]
 
 
 def predicted_conditions(readings: DataFrame, cutoff: date, depth: int = 7) -> DataFrame:
@@ -22,20 +35,16 @@ def predicted_conditions(readings: DataFrame, cutoff: date, depth: int = 7) -> D
 
     A decision tree learns from the labelled readings before the cutoff. It never sees a weather code as input.
     """
-    labels = F.lit(list(CONDITION_CODES))
+    labels, features = F.lit(list(CONDITION_CODES)), _features()
     hours = materialize(
         readings.select(*HOUR_KEY, "observation_date", *_MEASURES, condition_label("weather_code").alias("label"))
     )
-    frozen_mm = F.col("precipitation") - F.col("rain")
-    features = feature_vector([F.coalesce(value, F.lit(_ABSENT)) for value in (*_MEASURES, frozen_mm)])
     is_example = (F.col("observation_date") < cutoff) & (F.col("label") != UNKNOWN_CONDITION)
-    examples = hours.where(is_example).select(
-        features.alias("features"), (F.array_position(labels, F.col("label")) - 1).alias("class")
-    )
-    others = hours.where(~is_example).withColumn("features", features)
+    examples = weighted_examples(hours.where(is_example), features, F.array_position(labels, F.col("label")) - 1)
+    others = hours.where(~is_example).withColumn("features", feature_vector(features))
     if examples.isEmpty():
         scored = others.withColumn("prediction", F.lit(0))
     else:
-        tree = DecisionTreeClassifier(labelCol="class", maxDepth=depth, maxBins=128, minInstancesPerNode=5, seed=0)
+        tree = DecisionTreeClassifier(weightCol="weight", maxDepth=depth, maxBins=128, seed=0)
         scored = tree.fit(examples).transform(others)
     return scored.select(*HOUR_KEY, "label", F.get(labels, F.col("prediction").cast("int")).alias("predicted_label"))

@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import materialize
+
 
 def _inputs(features: Sequence[Column]) -> list[Column]:
     """Features are built so that zero is neutral, which is what a missing one becomes."""
@@ -19,8 +21,15 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*_inputs(features)))
 
 
-def _examples(training: DataFrame, features: Sequence[Column], target: Column) -> DataFrame:
-    return training.select(feature_vector(features).alias("features"), target.cast("double").alias("label"))
+def weighted_examples(training: DataFrame, features: Sequence[Column], target: Column) -> DataFrame:
+    """The distinct ``features`` and ``label``, each with its number of rows as ``weight``.
+
+    Measures take few distinct values, so this gives the same fit while an estimator's many passes read far less.
+    """
+    values = [value.alias(f"input_{index}") for index, value in enumerate(_inputs(features))]
+    counted = training.groupBy(*values, target.cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    vector = array_to_vector(F.array(*counted.columns[: len(values)]))
+    return materialize(counted).select(vector.alias("features"), "label", "weight")
 
 
 def _linear_score(model, features: Sequence[Column]) -> Column:
@@ -33,13 +42,14 @@ def fit_ridge(training: DataFrame, features: Sequence[Column], target: Column, p
     """The prediction of a ridge regression, fitted in one pass. With nothing to learn from, it predicts zero."""
     if training.isEmpty():
         return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=penalty).fit(_examples(training, features, target))
-    return _linear_score(model, features)
+    examples = training.select(feature_vector(features).alias("features"), target.cast("double").alias("label"))
+    return _linear_score(LinearRegression(solver="normal", regParam=penalty).fit(examples), features)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], target: Column, penalty: float = 1e-4) -> Column:
     """The probability that ``target`` is true, by logistic regression. With nothing to learn from, it is a half."""
-    if training.isEmpty():
+    examples = weighted_examples(training, features, target)
+    if examples.isEmpty():
         return F.lit(0.5)
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(_examples(training, features, target))
+    model = LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight").fit(examples)
     return 1 / (1 + F.exp(-_linear_score(model, features)))

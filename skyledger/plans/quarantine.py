@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.ingest.payloads import UNUSABLE, hours_offered, parse_payloads
+from skyledger.ingest.payloads import UNUSABLE, hours_offered, parse_payloads, without_copies
 from skyledger.ingest.records import faults, is_valid
 from skyledger.schemas import RECORDS, RESPONSES, Columns
 from skyledger.sources.scratch import materialize
@@ -16,10 +16,9 @@ def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store the malformed answers in ``raw.malformed_responses``; return every answer's status and hours."""
     is_malformed = F.col("status").isin("not_json", *UNUSABLE)
     judged = materialize(
-        parse_payloads(responses)
+        parse_payloads(without_copies(responses))
         .withColumns({"body": F.when(is_malformed, F.col("body")), "hours": hours_offered()})
         .select(*RESPONSES, "status", "hours")
-        .distinct()
     )
     warehouse.create()
     warehouse.table("raw.malformed_responses", {**RESPONSES, "status": "string"}).publish(judged.where(is_malformed))

@@ -68,6 +68,7 @@ def newest_hours(hours: DataFrame, key: str, count: int = RECENT_FACTS) -> DataF
 
 def recent_facts(facts: DataFrame, count: int = RECENT_FACTS) -> DataFrame:
     """The newest facts in order, with their ``position`` and whether they are ``in_preview``."""
+    # The one window over all rows comes after the limit, so it never holds more than ``count`` of them.
     position = F.row_number().over(Window.orderBy(*_newest_first("fact_weather_key")))
     numbered = newest_hours(facts, "fact_weather_key", count).withColumn("position", position)
     return numbered.select("position", (F.col("position") <= PREVIEW_FACTS).alias("in_preview"), *facts.columns)

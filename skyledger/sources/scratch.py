@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns, ddl
-from skyledger.sources.scratch import path_exists, small_frame
+from skyledger.sources.scratch import ensure_folder, path_exists, small_frame
 
 
 def by_day(name: str, time: str) -> dict[str, str]:
@@ -98,11 +98,12 @@ class Table:
         """Create the table in the session's catalog if needed, and bring its list of partitions up to date."""
         columns = {**dict.fromkeys(self.partition_by, "date"), **self.columns}
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        ensure_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {partitioning} LOCATION :path",
             args={"path": self.path},
         )
-        if self.partition_by and path_exists(self.spark, self.path):
+        if self.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest.loads import UPDATED, net_writes
-from skyledger.ingest.payloads import flatten_hourly, parse_payloads
+from skyledger.ingest.payloads import flatten_hourly, parse_payloads, without_copies
 from skyledger.ingest.records import is_valid
 from skyledger.operators.upsert import Pick, fold_writes
 from skyledger.plans.load import reserve_ids
@@ -39,7 +39,7 @@ class ResponseIngest(StreamJob):
         self._traced = replace(warehouse.raw, columns={**RAW, **_SOURCES})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        payloads = materialize(parse_payloads(batch.dropDuplicates(["response_id"])))
+        payloads = materialize(parse_payloads(without_copies(batch)))
         records = flatten_hourly(payloads, self.cities).withColumnRenamed("fetched_at", "loaded_at")
         self.quarantine.replace_partitions(of_batch(self._refused(payloads, records), batch_id))
 

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.statements import statement
-
-TABLES = ("weather_observations", "forecast_records", "forecast_responses", "city_registry", "city_selections")
+from tests.rows import TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -54,3 +53,14 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     actual, expected = result.toArrow(), run_sql(data_dir, statement(name))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def linked_groups(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group_of = {node: {node} for node in nodes}
+    for one, other in edges:
+        smaller, larger = sorted((group_of[one], group_of[other]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return {frozenset(group) for group in group_of.values()}
