@@ -73,12 +73,14 @@ def heat_and_frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse forecasts get the further ahead they are made."""
-    return verification.error_by_lead(as_revisions(inputs.records(spark, data_dir), verification.VERIFIED_MEASURES))
+    revisions = as_revisions(inputs.records.read(spark, data_dir), verification.VERIFIED_MEASURES)
+    return verification.error_by_lead(revisions)
 
 
 def precipitation_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well yesterday's forecast told wet hours from dry ones in each city."""
-    return verification.precipitation_skill(as_revisions(inputs.records(spark, data_dir), ["precipitation"]))
+    revisions = as_revisions(inputs.records.read(spark, data_dir), ["precipitation"])
+    return verification.precipitation_skill(revisions)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +93,13 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str, warehouse: Ware
     warehouse = warehouse or Warehouse.temporary(spark)
     warehouse.create()
     stored = warehouse.table("analytics.coverage_sketches", sketches.COVERAGE_SKETCHES)
-    stored.publish(sketches.coverage_sketches(inputs.observations(spark, data_dir)))
+    stored.publish(sketches.coverage_sketches(inputs.observations.read(spark, data_dir)))
     return sketches.coverage(stored.read())
 
 
 def approx_most_reloaded_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that make up more than about 1% of what the loader is handed."""
-    return sketches.frequent_cities(inputs.records(spark, data_dir))
+    return sketches.frequent_cities(inputs.records.read(spark, data_dir))
 
 
 def approx_analog_days(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 1)) -> DataFrame:

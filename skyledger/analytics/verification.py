@@ -1,4 +1,4 @@
-"""Forecast verification: early revisions of an hour against its final one."""
+"""Forecast verification: early revisions of an hour against its final one. The revisions may include copies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ def lead_days() -> Column:
 
 
 def with_final(revisions: DataFrame) -> DataFrame:
-    """The earlier revisions of every settled hour, with its last revision as the struct ``final``.
+    """The distinct earlier revisions of every settled hour, with its last revision as the struct ``final``.
 
     An hour is settled once a revision has been loaded on its own date or later.
     """
     last = latest_per_key(revisions, HOUR_KEY, REVISION_ORDER).where(lead_days() <= 0)
     values = [name for name in revisions.columns if name not in HOUR_KEY]
     finals = materialize(last.select(*HOUR_KEY, F.struct(*values).alias("final")))
-    return revisions.join(finals, list(HOUR_KEY)).where(F.col("record_id") != F.col("final.record_id"))
+    return revisions.distinct().join(finals, list(HOUR_KEY)).where(F.col("record_id") != F.col("final.record_id"))
 
 
 def error_by_lead(revisions: DataFrame) -> DataFrame:

@@ -10,39 +10,39 @@ from skyledger.sources import inputs
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's fetch ended after up to three recorded attempts, and which loads that aborts."""
-    return fetches.settle_fetches(inputs.responses(spark, data_dir), inputs.cities(spark, data_dir))
+    return fetches.settle_fetches(inputs.responses.read(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
 def flatten_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable answer as flat records, one per hour, before any typing."""
-    parsed = payloads.parse_payloads(payloads.without_copies(inputs.responses(spark, data_dir)))
-    flat = payloads.flatten_hourly(parsed, inputs.cities(spark, data_dir))
+    parsed = payloads.parse_payloads(payloads.without_copies(inputs.responses.read(spark, data_dir)))
+    flat = payloads.flatten_hourly(parsed, inputs.cities.read(spark, data_dir))
     return flat.select("response_id", "position", "load_id", *FIELDS)
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records as the raw table would store them."""
-    return records.conform(inputs.records(spark, data_dir))
+    return records.conform(inputs.records.read(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of the JSON members in the service's answers, to notice when its format changes."""
-    return drift.member_census(inputs.responses(spark, data_dir))
+    return drift.member_census(inputs.responses.read(spark, data_dir))
 
 
 def audit_payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far revisions have moved the stored measures from the audit copy of the first write."""
-    return drift.audit_drift(inputs.observations(spark, data_dir))
+    return drift.audit_drift(inputs.observations.read(spark, data_dir))
 
 
 def raw_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the waiting loads really insert or change, for consumers that react to changes only."""
-    waiting = inputs.records(spark, data_dir)
+    waiting = inputs.records.read(spark, data_dir)
     accepted = loads.accepted_records(waiting, loads.judge_loads(waiting, loads.RECORD_ORDER))
-    existing = current_writes(inputs.observations(spark, data_dir))
+    existing = current_writes(inputs.observations.read(spark, data_dir))
     return revisions.change_feed(existing, loads.net_writes(accepted, loads.RECORD_ORDER))
 
 
 def forecast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every hourly forecast, so that it can be read as it stood at any moment."""
-    return revisions.version_history(revisions.as_revisions(inputs.records(spark, data_dir)))
+    return revisions.version_history(revisions.as_revisions(inputs.records.read(spark, data_dir)))

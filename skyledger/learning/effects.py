@@ -1,12 +1,11 @@
 """Two-way fixed effects: a daily mean as the city's own warmth plus its country's weather on that date.
 
-A city's effect is just its mean residual, so it can be eliminated. That leaves one equation per country and date,
-however many cities there are. Tasks add up their share of those equations and the small system is solved directly,
-which stays exact even where cities barely overlap in time and iterating would crawl.
+Given the effects of one factor, those of the other are plain means. So the factor with more values (the *units*,
+usually cities) is eliminated, which leaves one equation per value of the other (the *levels*, usually dates). Tasks
+add up their share of those equations and the small system is solved directly. That stays exact even where cities
+barely overlap in time and iterating would crawl.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,65 +16,81 @@ from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import materialize
 
 _DAYS_PER_SHARD = 200_000
-_CITIES_AT_ONCE = 4096
+_UNITS_AT_ONCE = 4096
+_EQUATIONS = "country string, level string, other_level string, weight double, total double"
 
 
 def _shard_equations(days: pd.DataFrame) -> pd.DataFrame:
-    """Some cities' share of their country's equations: a ``weight`` per two dates, and a ``total`` per date."""
-    dates, date_index = np.unique(days["day"], return_inverse=True)
-    city_index = pd.factorize(days["city_name"])[0]
-    lengths = np.bincount(city_index)
-    weights = np.diag(np.bincount(date_index).astype(float))
-    for first in range(0, len(lengths), _CITIES_AT_ONCE):
-        some = lengths[first : first + _CITIES_AT_ONCE]
-        rows = (city_index >= first) & (city_index < first + len(some))
-        tracked = np.zeros((len(some), len(dates)))
-        tracked[city_index[rows] - first, date_index[rows]] = 1
-        weights -= tracked.T @ (tracked / some[:, None])
+    """Some units' share of their country's equations: a ``weight`` per two levels, and a ``total`` per level."""
+    level_index, levels = pd.factorize(days["level"], sort=True)
+    unit_index, _ = pd.factorize(days["unit"])
+    unit_sizes = np.bincount(unit_index)
+    weights = np.diag(np.bincount(level_index).astype(float))
+    for first in range(0, len(unit_sizes), _UNITS_AT_ONCE):
+        sizes = unit_sizes[first : first + _UNITS_AT_ONCE]
+        rows = (unit_index >= first) & (unit_index < first + len(sizes))
+        observed = np.zeros((len(sizes), len(levels)))
+        observed[unit_index[rows] - first, level_index[rows]] = 1
+        weights -= observed.T @ (observed / sizes[:, None])
     values = days["value"].to_numpy()
-    totals = np.bincount(date_index, values - (np.bincount(city_index, values) / lengths)[city_index])
+    totals = np.bincount(level_index, values - (np.bincount(unit_index, values) / unit_sizes)[unit_index])
     one, other = np.nonzero(np.triu(weights))
     return pd.DataFrame(
         {
             "country": days["country"].iloc[0],
-            "day": dates[one],
-            "other_day": dates[other],
+            "level": levels[one],
+            "other_level": levels[other],
             "weight": weights[one, other],
             "total": np.where(one == other, totals[one], 0.0),
         }
     )
 
 
-def _date_effects(equations: pd.DataFrame) -> pd.DataFrame:
+def _level_effects(equations: pd.DataFrame) -> pd.DataFrame:
     """One solution of a country's equations. They are singular, but all solutions give the same fitted values."""
-    dates, ends = np.unique(equations[["day", "other_day"]].to_numpy().T, return_inverse=True)
+    ends, levels = pd.factorize(pd.concat([equations["level"], equations["other_level"]]), sort=True)
     one, other = ends.reshape(2, -1)
-    weights = np.zeros((len(dates), len(dates)))
+    weights = np.zeros((len(levels), len(levels)))
     weights[one, other] = weights[other, one] = equations["weight"]
+    totals = np.bincount(one, equations["total"], len(levels))
     # Scaling keeps a date with one city from drowning beside dates with millions.
     scale = np.diag(weights) ** -0.5
-    totals = np.bincount(one, equations["total"], len(dates))
-    effects = scale * (np.linalg.pinv(weights * np.outer(scale, scale), rcond=1e-12, hermitian=True) @ (scale * totals))
-    return pd.DataFrame({"country": equations["country"].iloc[0], "day": dates, "effect": effects})
+    inverse = np.linalg.pinv(weights * np.outer(scale, scale), rcond=1e-12, hermitian=True)
+    effects = scale * (inverse @ (scale * totals))
+    return pd.DataFrame({"country": equations["country"].iloc[0], "level": levels, "effect": effects})
+
+
+def _with_roles(means: DataFrame, days_per_shard: int) -> DataFrame:
+    """Add each day's ``unit``, ``level`` and ``value``, and a ``shard`` that divides its country's units."""
+    countries = means.groupBy("country").agg(
+        (F.approx_count_distinct("city_name") >= F.approx_count_distinct("observation_date")).alias("has_more_cities"),
+        F.ceil(F.count("*") / days_per_shard).alias("shards"),
+    )
+    city, date, has_more_cities = F.col("city_name"), F.col("observation_date").cast("string"), F.col("has_more_cities")
+    roles = {
+        "unit": F.when(has_more_cities, city).otherwise(date),
+        "level": F.when(has_more_cities, date).otherwise(city),
+        "value": F.col("mean_celsius").cast("double"),
+    }
+    days = means.join(materialize(countries), "country").withColumns(roles)
+    return days.withColumn("shard", F.pmod(F.xxhash64("unit"), "shards"))
 
 
 def city_and_day_effects(readings: DataFrame, days_per_shard: int = _DAYS_PER_SHARD) -> DataFrame:
     """Each country, city and date with its daily mean, the least-squares ``fitted_celsius`` and the residual."""
-    numeric = {"day": F.unix_date("observation_date"), "value": F.col("mean_celsius").cast("double")}
-    days = materialize(daily_means(readings, "country").withColumns(numeric))
-    shard = F.pmod(F.xxhash64("city_name"), F.lit(max(math.ceil(days.count() / days_per_shard), 1)))
+    days = _with_roles(materialize(daily_means(readings, "country")), days_per_shard)
     effects = materialize(
-        days.select("country", shard.alias("shard"), "city_name", *numeric)
+        days.select("country", "shard", "unit", "level", "value")
         .groupBy("country", "shard")
-        .applyInPandas(_shard_equations, "country string, day int, other_day int, weight double, total double")
-        .groupBy("country", "day", "other_day")
+        .applyInPandas(_shard_equations, _EQUATIONS)
+        .groupBy("country", "level", "other_level")
         .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
         .groupBy("country")
-        .applyInPandas(_date_effects, "country string, day int, effect double")
+        .applyInPandas(_level_effects, "country string, level string, effect double")
     )
-    # A date on which only one-day cities were tracked has no equation; their own effects absorb it.
-    weather = F.coalesce("effect", F.lit(0.0))
-    warmth = F.avg(F.col("value") - weather).over(Window.partitionBy("country", "city_name"))
-    fitted = days.join(effects, ["country", "day"], "left").withColumn("fitted_celsius", warmth + weather)
+    # A level whose units occur nowhere else has no equation; their own effects absorb it.
+    level_effect = F.coalesce("effect", F.lit(0.0))
+    unit_effect = F.avg(F.col("value") - level_effect).over(Window.partitionBy("country", "unit"))
+    fitted = days.join(effects, ["country", "level"], "left").withColumn("fitted_celsius", unit_effect + level_effect)
     residual = F.col("value") - F.col("fitted_celsius")
     return fitted.select("country", *DAY_KEY, "mean_celsius", "fitted_celsius", residual.alias("residual_celsius"))

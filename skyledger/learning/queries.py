@@ -25,7 +25,7 @@ def learn_precipitation_probability(spark: SparkSession, data_dir: str, cutoff:
 
 def learn_forecast_correction(spark: SparkSession, data_dir: str, cutoff: date = REVISIONS_CUTOFF) -> DataFrame:
     """Early temperature forecasts with their systematic error removed, beside the final value."""
-    revisions = as_revisions(inputs.records(spark, data_dir), forecasts.CORRECTION_FIELDS)
+    revisions = as_revisions(inputs.records.read(spark, data_dir), forecasts.CORRECTION_FIELDS)
     return forecasts.corrected_forecasts(revisions, cutoff)
 
 

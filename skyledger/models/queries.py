@@ -9,7 +9,7 @@ from skyledger.sources import inputs
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged layer: the current write of each city and hour, keyed, trimmed and renamed."""
-    return staging.stage(inputs.observations(spark, data_dir))
+    return staging.stage(inputs.observations.read(spark, data_dir))
 
 
 def enrich_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

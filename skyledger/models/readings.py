@@ -30,7 +30,7 @@ def as_readings(raw: DataFrame) -> DataFrame:
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the landing table in a data folder."""
-    return as_readings(inputs.observations(spark, data_dir))
+    return as_readings(inputs.observations.read(spark, data_dir))
 
 
 def with_temperature(readings: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     reach = F.col("radius") + _ROUNDING_SLACK_M
     candidates = (
         spots.withColumn("cube", F.explode(cubes_around("spot", "spot", reach, _side())))
-        .join(_in_cubes(eligible, levels), ["level", "cube"])
+        # Spark estimates an exploded side at its size before exploding, and would broadcast it on that basis.
+        .join(_in_cubes(eligible, levels).hint("merge"), ["level", "cube"])
         .where(chord_m("spot", "position") <= reach)
         .select("spot", distance_m("spot", "position").alias("distance_m"), F.col("id").alias("neighbour_id"))
     )

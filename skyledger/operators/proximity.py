@@ -57,7 +57,8 @@ def _nearby_boxes(boxes: DataFrame, side: float, reach: float) -> DataFrame:
     )
     filed = boxes.select(F.col("box").alias("other"), cube("box.low", coarse).alias("area"))
     leaders = {"a": F.col("one.leader"), "b": F.col("other.leader")}
-    return seeking.join(filed, "area").withColumns(leaders).where("a < b")
+    # Spark estimates an exploded side at its size before exploding, and would broadcast it on that basis.
+    return seeking.join(filed.hint("merge"), "area").withColumns(leaders).where("a < b")
 
 
 def _links(points: DataFrame, boxes: DataFrame, side: float, reach: float) -> DataFrame:

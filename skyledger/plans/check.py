@@ -31,7 +31,7 @@ def check_layers(warehouse: Warehouse, layers: Tables, run: RunLog) -> DataFrame
     warehouse.create()
     reports = _reports(warehouse)
     reports.replace_partitions(run_checks(layers, CHECKS).withColumn("run_id", F.lit(run.run_id)))
-    reports.register()
+    reports.register([run.run_id])
     report = check_report(warehouse, run)
     failures = "; ".join(failed_checks(report))
     run.record("run", "failed" if failures else "passed", failures)

@@ -95,18 +95,25 @@ def _load(
     report = materialize(_account(verdicts, writes.join(stored, list(HOUR_KEY), "left_anti")))
     if days:
         raw.replace_partitions(upsert(stored, writes, HOUR_KEY, loads.UPDATED))
-        raw.register()
+        raw.register(days)
+    return LoadResult(report, writes.select(*HOUR_KEY), *_file_report(warehouse, report))
 
+
+def _file_report(warehouse: Warehouse, report: DataFrame) -> tuple[int, int]:
+    """Store and log a load report; return the number of records loaded and of loads rejected."""
+    by_reason = report.groupBy("reason").agg(F.count("*"), F.sum("loaded_records")).collect()
+    if not by_reason:
+        log.warning("There was nothing to load.")
+        return 0, 0
     reports = load_reports(warehouse)
     reports.append(report.withColumn("reported_at", F.current_timestamp()))
     reports.register()
-    by_reason = report.groupBy("reason").agg(F.count("*"), F.sum("loaded_records")).collect()
     loaded = sum(count for _, _, count in by_reason)
     rejected = {reason: count for reason, count, _ in by_reason if reason}
-    log.info("Loaded %d records into %s.", loaded, raw.name)
+    log.info("Loaded %d records into %s.", loaded, warehouse.raw.name)
     if rejected:
         log.warning("Rejected loads by reason: %s. See %s.", rejected, reports.name)
-    return LoadResult(report, writes.select(*HOUR_KEY), loaded, sum(rejected.values()))
+    return loaded, sum(rejected.values())
 
 
 def _account(verdicts: DataFrame, new_rows: DataFrame) -> DataFrame:

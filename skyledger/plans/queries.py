@@ -31,7 +31,7 @@ from skyledger.sources.warehouse import Marts, Warehouse
 def seeded_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> Warehouse:
     """The warehouse, with its raw table started from the folder's landing table if it was empty."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    load.seed_raw(warehouse, inputs.observations(spark, data_dir))
+    load.seed_raw(warehouse, inputs.observations.read(spark, data_dir))
     return warehouse
 
 
@@ -45,42 +45,42 @@ def fetch_live_forecasts(
 ) -> DataFrame:
     """Poll the forecast service for every city of the registry, land the attempts as files and return them."""
     landing = landing or f"{scratch_folder(spark)}/responses"
-    return poll_forecasts(spark, landing, service or ForecastService(), inputs.cities(spark, data_dir))
+    return poll_forecasts(spark, landing, service or ForecastService(), inputs.cities.read(spark, data_dir))
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Judge each recorded answer and quarantine the malformed ones; return the verdicts."""
-    return quarantine.screen_responses(warehouse or Warehouse.temporary(spark), inputs.responses(spark, data_dir))
+    return quarantine.screen_responses(warehouse or Warehouse.temporary(spark), inputs.responses.read(spark, data_dir))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Separate the records that would sink their load from the rest; return each record's faults."""
-    return quarantine.screen_records(warehouse or Warehouse.temporary(spark), inputs.records(spark, data_dir))
+    return quarantine.screen_records(warehouse or Warehouse.temporary(spark), inputs.records.read(spark, data_dir))
 
 
 def extract_and_load_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the recorded answers, each load whole or not at all; return the raw table."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse)
-    load.load_responses(warehouse, inputs.responses(spark, data_dir), inputs.cities(spark, data_dir))
+    load.load_responses(warehouse, inputs.responses.read(spark, data_dir), inputs.cities.read(spark, data_dir))
     return warehouse.raw.read()
 
 
 def upsert_raw_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the waiting records, each load whole or not at all; return the raw table."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse)
-    load.load_records(warehouse, inputs.records(spark, data_dir))
+    load.load_records(warehouse, inputs.records.read(spark, data_dir))
     return warehouse.raw.read()
 
 
 def load_into_empty_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Create a warehouse and load the waiting records into it; return what each load inserted and updated."""
-    result = load.load_records(warehouse or Warehouse.temporary(spark), inputs.records(spark, data_dir))
+    result = load.load_records(warehouse or Warehouse.temporary(spark), inputs.records.read(spark, data_dir))
     return result.report.drop("reason")
 
 
 def compact_raw_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rewrite the landing table by date without its superseded writes; return control totals per date."""
-    return compact(warehouse or Warehouse.temporary(spark), inputs.observations(spark, data_dir))
+    return compact(warehouse or Warehouse.temporary(spark), inputs.observations.read(spark, data_dir))
 
 
 def rebuild_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str, warehouse: War
     warehouse = seeded_warehouse(spark, data_dir, warehouse)
     build.build_marts(warehouse)
     before = materialize(warehouse.daily.read())
-    build.update_marts(warehouse, load.load_records(warehouse, inputs.records(spark, data_dir)).written_keys)
+    build.update_marts(warehouse, load.load_records(warehouse, inputs.records.read(spark, data_dir)).written_keys)
     return with_change(warehouse.daily.read(), before, DAY_KEY)
 
 
@@ -111,7 +111,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the recorded answers, rebuild and check; return the daily summary and the number of failed checks."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse)
-    responses, cities = inputs.responses(spark, data_dir), inputs.cities(spark, data_dir)
+    responses, cities = inputs.responses.read(spark, data_dir), inputs.cities.read(spark, data_dir)
     report = refresh(warehouse, partial(load.load_responses, responses=responses, cities=cities))
     return warehouse.daily.read().withColumn("failed_checks", F.lit(len(failed_checks(report))))
 
@@ -122,7 +122,7 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str, warehouse: War
     Returns the final dimension, with the facts and daily rows of each key.
     """
     warehouse = seeded_warehouse(spark, data_dir, warehouse)
-    load_waiting = partial(load.load_records, records=inputs.records(spark, data_dir))
+    load_waiting = partial(load.load_records, records=inputs.records.read(spark, data_dir))
     same_run = partial(refresh, warehouse, load_waiting, RunLog(warehouse).run_id)
     run_until("load", same_run)
     run_until("dimension", same_run)

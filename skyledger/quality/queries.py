@@ -22,7 +22,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_city_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of cities that the dimension lacks or that are no longer polled."""
     layers = suite.layers_of(materialize(stage_observations(spark, data_dir)))
-    return suite.orphan_facts(layers, inputs.cities(spark, data_dir))
+    return suite.orphan_facts(layers, inputs.cities.read(spark, data_dir))
 
 
 def check_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def city_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mapping from every spelling in the landing table to one name per city."""
-    return names.name_variants(inputs.observations(spark, data_dir))
+    return names.name_variants(inputs.observations.read(spark, data_dir))
 
 
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each city's series, as a work list for backfilling."""
-    return series.missing_hours(inputs.observations(spark, data_dir))
+    return series.missing_hours(inputs.observations.read(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed cities are up to date, behind, or have never been loaded."""
-    return landing.freshness(inputs.observations(spark, data_dir), inputs.cities(spark, data_dir))
+    return landing.freshness(inputs.observations.read(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
 def check_physical_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every measure per country, to spot a source that has gone wrong."""
-    return landing.measure_profile(inputs.observations(spark, data_dir))
+    return landing.measure_profile(inputs.observations.read(spark, data_dir))

@@ -16,26 +16,26 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_filter_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names offered by the city filter, in order. Every keyed name reaches the summary, so none is built."""
-    keyed = inputs.observations(spark, data_dir).where(staging.has_key())
+    keyed = inputs.observations.read(spark, data_dir).where(staging.has_key())
     return dashboard.city_names(keyed.select(F.trim("city_name").alias("city_name")))
 
 
 def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature chart of every saved selection: mean temperature by city and day."""
     series = dashboard.temperature_series(build_daily_summary(spark, data_dir))
-    return dashboard.per_selection(series, inputs.selections(spark, data_dir))
+    return dashboard.per_selection(series, inputs.selections.read(spark, data_dir))
 
 
 def precipitation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precipitation chart of every saved selection: total by city."""
     totals = dashboard.precipitation_by_city(build_daily_summary(spark, data_dir))
-    return dashboard.per_selection(totals, inputs.selections(spark, data_dir))
+    return dashboard.per_selection(totals, inputs.selections.read(spark, data_dir))
 
 
 def peak_wind_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wind chart of every saved selection: highest hourly speed by city."""
     peaks = dashboard.peak_wind_by_city(build_daily_summary(spark, data_dir))
-    return dashboard.per_selection(peaks, inputs.selections(spark, data_dir))
+    return dashboard.per_selection(peaks, inputs.selections.read(spark, data_dir))
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

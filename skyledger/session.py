@@ -5,13 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins carry no hints: adaptive execution broadcasts a side after measuring it, and splits skewed partitions.
+    # No join forces a broadcast: Spark decides from measured sizes, and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression dominates the time it takes to declare wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and streams repeat the same plans; with these two, their generated code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,5 +1,7 @@
 """The five input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -10,26 +12,33 @@ def read_parquet(spark: SparkSession, path: str, columns: schemas.Columns) -> Da
     return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table: one row per stored write of a city and hour, so keys may repeat."""
-    return read_parquet(spark, f"{data_dir}/weather_observations.parquet", schemas.RAW)
+@dataclass(frozen=True)
+class InputTable:
+    """A table of the data folder and its declared columns."""
+
+    name: str
+    columns: schemas.Columns
 
+    def path(self, data_dir: str) -> str:
+        """Where the table lies."""
+        return f"{data_dir}/{self.name}.parquet"
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat forecast records waiting for the loader: untyped, unchecked and possibly delivered twice."""
-    return read_parquet(spark, f"{data_dir}/forecast_records.parquet", schemas.RECORDS)
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Scan the table."""
+        return read_parquet(spark, self.path(data_dir), self.columns)
 
 
-def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers of the forecast service, one per request attempt and possibly delivered twice."""
-    return read_parquet(spark, f"{data_dir}/forecast_responses.parquet", schemas.RESPONSES)
+# The landing table: one row per stored write of a city and hour, so keys may repeat.
+observations = InputTable("weather_observations", schemas.RAW)
 
+# Flat forecast records waiting for the loader: untyped, unchecked and possibly delivered twice.
+records = InputTable("forecast_records", schemas.RECORDS)
 
-def cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry of places to poll."""
-    return read_parquet(spark, f"{data_dir}/city_registry.parquet", schemas.CITIES)
+# Answers of the forecast service, one per request attempt and possibly delivered twice.
+responses = InputTable("forecast_responses", schemas.RESPONSES)
 
+# The registry of places to poll.
+cities = InputTable("city_registry", schemas.CITIES)
 
-def selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choices made in the dashboard's city filter."""
-    return read_parquet(spark, f"{data_dir}/city_selections.parquet", schemas.SELECTIONS)
+# Choices made in the dashboard's city filter.
+selections = InputTable("city_selections", schemas.SELECTIONS)

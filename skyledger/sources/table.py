@@ -94,8 +94,24 @@ class Table:
         """Add rows."""
         self._write(rows, "append", "static")
 
-    def register(self) -> None:
-        """Create the table in the session's catalog if needed, and bring its list of partitions up to date."""
+    def register(self, written: Sequence[str] | None = None) -> None:
+        """Create the table in the session's catalog if needed, and bring its list of partitions up to date.
+
+        Naming the ``written`` partitions of a table that is already registered spares listing all its folders.
+        """
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self.name):
+            self._create()
+            written = None
+        if written:
+            (column,) = self.partition_by
+            added = " ".join(f"PARTITION ({column} = '{name}')" for name in written)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+        elif self.partition_by:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        catalog.refreshTable(self.name)
+
+    def _create(self) -> None:
         columns = {**dict.fromkeys(self.partition_by, "date"), **self.columns}
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         ensure_folder(self.spark, self.path)
@@ -103,9 +119,6 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {partitioning} LOCATION :path",
             args={"path": self.path},
         )
-        if self.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         values = {name: f"CAST({name} AS {data_type})" for name, data_type in self.columns.items()}

@@ -5,7 +5,7 @@ two series. A step against most neighbours at once must come from the city itsel
 Menne and Williams, "Homogenization of temperature series via pairwise comparisons", 2009.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.readings import with_temperature
@@ -15,8 +15,8 @@ from skyledger.spatial.places import nearest_cities
 
 # A day with fewer hours has a mean that is biased by the time of day.
 _MIN_HOURS = 20
-# Each side of a break needs this many days, and this many neighbours must see it.
-_MIN_DAYS = 5
+# Each side of a break must outlast one three-day forecast, and this many neighbours must see it.
+_MIN_DAYS = 4
 _MIN_NEIGHBOURS = 2
 # The least variance, in square degrees, that a difference series is assumed to have.
 _VARIANCE_FLOOR = 0.01
@@ -27,17 +27,17 @@ def _pairwise_steps(days: DataFrame, window_days: int) -> DataFrame:
     series = Window.partitionBy("city_id", "index").orderBy(F.unix_date("observation_date"))
     before, after = series.rangeBetween(-window_days, -1), series.rangeBetween(0, window_days - 1)
     difference = F.col("difference")
-
-    def uncertainty(side: WindowSpec) -> Column:
-        size = F.count(difference).over(side)
-        return F.when(size >= _MIN_DAYS, (F.var_samp(difference).over(side) + _VARIANCE_FLOOR) / size)
-
+    days_before, days_after = (F.count(difference).over(side) for side in (before, after))
+    scatter = F.var_pop(difference).over(before) * days_before + F.var_pop(difference).over(after) * days_after
+    pooled_variance = F.try_divide(scatter, days_before + days_after - 2) + _VARIANCE_FLOOR
+    standard_error = F.sqrt(pooled_variance * (1 / days_before + 1 / days_after))
     step = F.avg(difference).over(after) - F.avg(difference).over(before)
+    score = F.when(F.least(days_before, days_after) >= _MIN_DAYS, step / standard_error)
     return (
         days.select("city_id", "observation_date", "own", F.posexplode("nearby").alias("index", "theirs"))
         .withColumn("difference", F.col("own") - F.col("theirs"))
         .where(difference.isNotNull())
-        .withColumns({"step": step, "score": step / F.sqrt(uncertainty(before) + uncertainty(after))})
+        .withColumns({"step": step, "score": score})
         .where(F.col("score").isNotNull())
     )
 

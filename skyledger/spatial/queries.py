@@ -9,32 +9,32 @@ from skyledger.spatial import breaks, grid, neighbours, places, storms
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every listed city."""
-    return places.nearest_cities(inputs.cities(spark, data_dir))
+    return places.nearest_cities(inputs.cities.read(spark, data_dir))
 
 
 def cluster_duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry entries within a kilometre of one another, which one request could serve."""
-    return places.duplicate_locations(inputs.cities(spark, data_dir))
+    return places.duplicate_locations(inputs.cities.read(spark, data_dir))
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours that look wrong beside the surrounding cities, even though they are in range."""
-    return neighbours.disagreeing_hours(read_readings(spark, data_dir), inputs.cities(spark, data_dir))
+    return neighbours.disagreeing_hours(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
 def neighbour_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each neighbour follows a city, and so how well it could fill that city's holes."""
-    return neighbours.agreement(read_readings(spark, data_dir), inputs.cities(spark, data_dir))
+    return neighbours.agreement(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
 def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates from which a city stays warmer or colder than its neighbours suggest, with the correction to apply."""
-    return breaks.series_breaks(read_readings(spark, data_dir), inputs.cities(spark, data_dir))
+    return breaks.series_breaks(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
 def interpolate_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily temperature map on a one-degree grid."""
-    return grid.temperature_grid(read_readings(spark, data_dir), inputs.cities(spark, data_dir))
+    return grid.temperature_grid(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
 def track_precipitation_systems(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from skyledger.functions.clock import day_of, interval
 from skyledger.ingest.failures import OUTAGE_GAP, OUTAGES, RECOVERIES, RECOVERY_TIME, outages, recoveries
 from skyledger.ingest.payloads import is_http_error
 from skyledger.operators.ranking import latest_per_key
-from skyledger.schemas import REQUESTS, RESPONSES
+from skyledger.schemas import REQUESTS
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import by_day
 from skyledger.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ class OutageSessions(StreamJob):
     """
 
     name = "outage_sessions"
-    columns = RESPONSES
+    columns = REQUESTS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -68,7 +68,7 @@ class RetryRecovery(StreamJob):
     """Every failed request with the success that made up for it, revised when a better one lands late."""
 
     name = "retry_recovery"
-    columns = RESPONSES
+    columns = REQUESTS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -7,7 +7,7 @@ from skyledger.functions.clock import DAY, floor_time, interval, period_number,
 from skyledger.functions.weather import PLAUSIBLE_CELSIUS
 from skyledger.ingest.payloads import is_http_error
 from skyledger.ingest.records import is_valid, typed
-from skyledger.schemas import RECORDS, REQUESTS, RESPONSES, Columns
+from skyledger.schemas import RECORDS, REQUESTS, Columns
 from skyledger.sources.service import POLL_INTERVAL
 from skyledger.sources.table import by_month
 from skyledger.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ class FetchHealth(StreamJob):
     """Requests, failures, retries and latency per poll and country."""
 
     name = "fetch_health"
-    columns = RESPONSES
+    columns = REQUESTS
 
     _COUNTS = ("requests", "failures", "timeouts", "retries")
     _SUMS = (*_COUNTS, "timed_requests", "total_elapsed_ms")

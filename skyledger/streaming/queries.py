@@ -21,43 +21,43 @@ from skyledger.streaming.monitors import FetchHealth, QualityMonitor
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, without its audit columns, after the answers have been folded in as they landed."""
-    job = ResponseIngest(seeded_warehouse(spark, data_dir), inputs.cities(spark, data_dir))
-    return job.run(Feed.replaying(inputs.responses(spark, data_dir))).drop("id", "raw_payload")
+    job = ResponseIngest(seeded_warehouse(spark, data_dir), inputs.cities.read(spark, data_dir))
+    return job.run(Feed.replaying(spark, inputs.responses, data_dir)).drop("id", "raw_payload")
 
 
 def stream_upsert_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the latest forecast per hour, from a stream that crashes just after its second batch."""
-    warehouse, feed = Warehouse.temporary(spark), Feed.replaying(inputs.records(spark, data_dir))
+    warehouse, feed = Warehouse.temporary(spark), Feed.replaying(spark, inputs.records, data_dir)
     run_until(1, partial(LatestForecasts(warehouse).run, feed))
     return LatestForecasts(warehouse).run(feed)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current batch by batch while revisions replace its hours."""
-    return LiveDailySummary(Warehouse.temporary(spark)).run(Feed.replaying(inputs.records(spark, data_dir)))
+    return LiveDailySummary(Warehouse.temporary(spark)).run(Feed.replaying(spark, inputs.records, data_dir))
 
 
 def stream_heavy_precipitation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of heavy-precipitation alerts raised and cleared by successive revisions."""
-    return PrecipitationAlerts(Warehouse.temporary(spark)).run(Feed.replaying(inputs.records(spark, data_dir)))
+    return PrecipitationAlerts(Warehouse.temporary(spark)).run(Feed.replaying(spark, inputs.records, data_dir))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of flawed records over a sliding day, to notice when a source degrades."""
-    return QualityMonitor(Warehouse.temporary(spark)).run(Feed.replaying(inputs.records(spark, data_dir)))
+    return QualityMonitor(Warehouse.temporary(spark)).run(Feed.replaying(spark, inputs.records, data_dir))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the service answered, per six-hour poll and country."""
-    job = FetchHealth(Warehouse.temporary(spark), inputs.cities(spark, data_dir))
-    return job.run(Feed.replaying(inputs.responses(spark, data_dir)))
+    job = FetchHealth(Warehouse.temporary(spark), inputs.cities.read(spark, data_dir))
+    return job.run(Feed.replaying(spark, inputs.responses, data_dir))
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which requests for a city kept failing."""
-    return OutageSessions(Warehouse.temporary(spark)).run(Feed.replaying(inputs.responses(spark, data_dir)))
+    return OutageSessions(Warehouse.temporary(spark)).run(Feed.replaying(spark, inputs.responses, data_dir))
 
 
 def stream_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed request and the answer that followed it within five minutes, if any."""
-    return RetryRecovery(Warehouse.temporary(spark)).run(Feed.replaying(inputs.responses(spark, data_dir)))
+    return RetryRecovery(Warehouse.temporary(spark)).run(Feed.replaying(spark, inputs.responses, data_dir))

@@ -52,8 +52,8 @@ def test_the_first_write_gives_attributes_and_audit_copy_and_the_last_gives_meas
 
 
 def test_loading_in_parts_or_twice_gives_the_same_table_with_distinct_ids(spark, warehouse, awkward_dir):
-    seed_raw(warehouse, inputs.observations(spark, awkward_dir))
-    waiting, is_early = inputs.records(spark, awkward_dir), "loaded_at < '2025-03-29 23:41'"
+    seed_raw(warehouse, inputs.observations.read(spark, awkward_dir))
+    waiting, is_early = inputs.records.read(spark, awkward_dir), "loaded_at < '2025-03-29 23:41'"
     load_records(warehouse, waiting.where(is_early))
     load_records(warehouse, waiting.where(f"NOT {is_early}"))
     assert_matches_statement(warehouse.raw.read().drop("id", "raw_payload"), "raw_after_records", awkward_dir)
@@ -140,7 +140,7 @@ def test_the_dashboard_gets_sorted_names_and_a_preview(spark, warehouse):
 
 
 def test_compaction_puts_every_row_in_exactly_one_table(spark, warehouse, awkward_dir):
-    landing = inputs.observations(spark, awkward_dir)
+    landing = inputs.observations.read(spark, awkward_dir)
     totals = compact(warehouse, landing)
     kept, *others = (stored(warehouse, f"raw.{kind}_writes") for kind in ("compacted", "superseded", "unkeyed"))
     assert_same_rows([row for rows in (kept, *others) for row in tuples(rows.select(*RAW))], landing)

@@ -102,7 +102,7 @@ def test_changing_the_future_changes_no_prediction_of_it(spark, awkward_dir, mod
 
 def test_corrections_ignore_the_final_values_they_are_scored_against(spark, awkward_dir):
     cutoff = date(2025, 3, 31)
-    revisions = as_revisions(inputs.records(spark, awkward_dir), forecasts.CORRECTION_FIELDS)
+    revisions = as_revisions(inputs.records.read(spark, awkward_dir), forecasts.CORRECTION_FIELDS)
     is_withheld = (F.to_date("observation_time") >= cutoff) & (F.to_date("loaded_at") >= cutoff)
     flipped = revisions.withColumn("temperature_2m", F.col("temperature_2m") * F.when(is_withheld, -1).otherwise(1))
     honest, tampered = (forecasts.corrected_forecasts(rows, cutoff) for rows in (revisions, flipped))

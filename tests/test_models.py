@@ -63,7 +63,7 @@ def test_facts_that_the_dimension_does_not_cover_are_reported(spark):
 
 
 def test_summary_without_facts_equals_summary_of_facts(spark, awkward_dir):
-    built = suite.layers_of(staging.stage(inputs.observations(spark, awkward_dir)))
+    built = suite.layers_of(staging.stage(inputs.observations.read(spark, awkward_dir)))
     assert_same_rows(marts.daily_summary_of_staged(built["staged"]), marts.daily_summary(built["fact"]))
 
 

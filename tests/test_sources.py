@@ -80,7 +80,7 @@ def test_polling_retries_with_growing_pauses_and_lands_files_that_can_be_loaded(
         [(1, 1, 200), (2, 1, None), (2, 2, 200), (2, 3, 200), (500, 1, None), (500, 2, 200), (500, 3, 503)],
     )
     assert pauses.read_text() == "2 4 "
-    result = load_responses(warehouse, landed, inputs.cities(spark, data_dir))
+    result = load_responses(warehouse, landed, inputs.cities.read(spark, data_dir))
     assert (result.loaded_records, result.rejected_loads) == (2, 1)
 
 
