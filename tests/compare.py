@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB results and with plain Python rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,13 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def linked_groups(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
     """The connected components of a small graph."""
     group_of = {node: {node} for node in nodes}
