@@ -1,7 +1,6 @@
 """Working storage that outlives executors, in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,30 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Make the folder unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+from skyledger.sources.files import new_temporary_folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder.rstrip("/")
+        return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
@@ -41,11 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that every executor can reach. It is removed when the application ends."""
-    path = f"{_shared_folder(spark)}/skyledger-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return new_temporary_folder(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

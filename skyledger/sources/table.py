@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns, ddl
-from skyledger.sources.scratch import ensure_folder, path_exists, small_frame
+from skyledger.sources.files import ensure_folder, path_exists
+from skyledger.sources.scratch import small_frame
 
 
 def by_day(name: str, time: str) -> dict[str, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.schemas import DAY_KEY, HOUR_KEY, Columns
+from skyledger.sources.files import absolute_path
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.table import BY_OBSERVATION_DATE, BY_OBSERVATION_MONTH, Table
 
@@ -42,7 +43,7 @@ class Warehouse:
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
             raise ValueError(f"A namespace prefix may hold only a-z, 0-9 and _, not {prefix!r}.")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute_path(spark, root)
         self.prefix = prefix
         self.staged_view = f"{prefix}staging.stg_weather_observations"
         self.raw = self.table("raw.weather_observations", schemas.RAW, BY_OBSERVATION_DATE, HOUR_KEY)

@@ -1,6 +1,7 @@
 """The city list, the forecast service, tables and databases. Nothing here opens a network connection."""
 
 import io
+import os
 import urllib.error
 from collections import Counter
 from datetime import datetime
@@ -99,6 +100,13 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     assert_same_rows(warehouse.raw.read(), rows)
 
 
+def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "the city's warehouse"), "relative_")
+    warehouse.create()
+    warehouse.raw.publish(frame(spark, RAW, [observation()]))
+    assert spark.table(warehouse.raw.name).count() == 1
+
+
 def test_a_prefix_cannot_smuggle_sql_into_the_catalog(spark, tmp_path):
     with pytest.raises(ValueError, match="prefix"):
         Warehouse(spark, str(tmp_path), "x; DROP")
