@@ -25,6 +25,13 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.conform(inputs.records.read(spark, data_dir))
 
 
+def preview_poll_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the ingest job: each load's records and, if it would be rejected, the reason."""
+    responses, cities = inputs.responses.read(spark, data_dir), inputs.cities.read(spark, data_dir)
+    polled, refusals = loads.unpack_polls(responses, cities)
+    return loads.judge_loads(polled, loads.POLL_ORDER, refusals)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of the JSON members in the service's answers, to notice when its format changes."""
     return drift.member_census(inputs.responses.read(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import marts, staging
-from skyledger.models.readings import attribute_history, read_readings
+from skyledger.models.readings import attribute_history, read_readings, summary_of_readings
 from skyledger.sources import inputs
 
 
@@ -32,6 +32,11 @@ def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_summary_of_staged(stage_observations(spark, data_dir))
 
 
+def clean_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary as it would be without name twins, shared names and impossible temperatures."""
+    return summary_of_readings(read_readings(spark, data_dir))
+
+
 def city_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each city's country, coordinates or zone changed: a dimension that never multiplies hours."""
     return attribute_history(read_readings(spark, data_dir))

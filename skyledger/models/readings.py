@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import exact_mean
 from skyledger.functions.weather import plausible_temperature
-from skyledger.models.staging import current_writes
+from skyledger.models.marts import daily_summary
+from skyledger.models.staging import current_writes, with_staged_measures
 from skyledger.operators.runs import Runs
 from skyledger.schemas import ATTRIBUTES, DAY_KEY, FIELDS
 from skyledger.sources import inputs
@@ -44,6 +45,12 @@ def daily_means(readings: DataFrame, *more_keys: str) -> DataFrame:
     return days.agg(exact_mean("temperature_celsius").alias("mean_celsius"))
 
 
+def summary_of_readings(readings: DataFrame) -> DataFrame:
+    """The daily summary with every hour counted once and implausible temperatures left out."""
+    plausible = readings.withColumn("temperature_2m", F.col("temperature_celsius"))
+    return daily_summary(with_staged_measures(plausible, *DAY_KEY))
+
+
 def attribute_history(readings: DataFrame) -> DataFrame:
     """A versioned city dimension: a new version begins whenever country, coordinates or zone change.
 

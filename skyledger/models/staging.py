@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import weather
+from skyledger.functions import ColumnOrName, weather
 from skyledger.operators.ranking import latest_per_key
 from skyledger.schemas import HOUR_KEY, HOURLY_METRICS, PLACE
 
@@ -54,6 +54,11 @@ def clean(current: DataFrame) -> DataFrame:
     return current.selectExpr(*STAGED_COLUMNS)
 
 
+def with_staged_measures(rows: DataFrame, *kept: ColumnOrName) -> DataFrame:
+    """The ``kept`` columns, followed by the raw measures under their staged names."""
+    return rows.select(*kept, *(F.col(raw).alias(staged) for staged, raw in STAGED_MEASURES.items()))
+
+
 def stage(raw: DataFrame) -> DataFrame:
     """The staged layer of a table that may hold several writes of a key."""
     return clean(current_writes(raw))

@@ -3,6 +3,7 @@
 Each writes to the ``warehouse`` it is given, or to a temporary one, and returns what it stored.
 """
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from skyledger.plans.run_log import RunLog
 from skyledger.quality.suite import layers_of
 from skyledger.schemas import DAILY, DAY_KEY, DIMENSION
 from skyledger.sources import inputs
-from skyledger.sources.database import Database
+from skyledger.sources.database import Database, embedded_database
 from skyledger.sources.scratch import materialize, scratch_folder
 from skyledger.sources.service import ForecastService
 from skyledger.sources.warehouse import Marts, Warehouse
@@ -144,12 +145,12 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
 
     Returns the daily summary as read back, with the facts and dimension rows that the database holds for each row.
     """
-    database = database or Database.embedded(spark)
-    staged = stage_observations(spark, data_dir)
-    dimension = materialize(marts.city_dimension(staged))
-    facts = materialize(marts.hourly_facts(staging.enrich(staged), dimension))
-    serve.export_marts(Marts(dimension, facts, marts.daily_summary(facts)), database)
-    served = serve.import_marts(spark, database)
-    with_facts = _with_count(served.daily, served.facts, list(DAY_KEY), "fact_rows")
-    with_places = _with_count(with_facts, served.dimension, ["city_key"], "dimension_rows")
-    return with_places.select(*DAILY, "fact_rows", "dimension_rows")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        staged = stage_observations(spark, data_dir)
+        dimension = materialize(marts.city_dimension(staged))
+        facts = materialize(marts.hourly_facts(staging.enrich(staged), dimension))
+        serve.export_marts(Marts(dimension, facts, materialize(marts.daily_summary(facts))), target)
+        served = serve.import_marts(spark, target)
+        with_facts = _with_count(served.daily, served.facts, list(DAY_KEY), "fact_rows")
+        with_places = _with_count(with_facts, served.dimension, ["city_key"], "dimension_rows")
+        return materialize(with_places.select(*DAILY, "fact_rows", "dimension_rows"))

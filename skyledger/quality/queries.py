@@ -45,6 +45,11 @@ def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_hours(inputs.observations.read(spark, data_dir))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask the service for to close the holes: a place and a range of dates per request."""
+    return series.backfill_requests(hourly_gaps(spark, data_dir), inputs.cities.read(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed cities are up to date, behind, or have never been loaded."""
     return landing.freshness(inputs.observations.read(spark, data_dir), inputs.cities.read(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, floor_time, interval, whole_periods
+from skyledger.functions.clock import DAY, HOUR, day_of, floor_time, interval, whole_periods
 from skyledger.functions.weather import PLAUSIBLE_CELSIUS
 from skyledger.models.readings import with_temperature
 from skyledger.models.staging import has_key
@@ -26,6 +26,30 @@ def missing_hours(raw: DataFrame) -> DataFrame:
     )
 
 
+def backfill_requests(gaps: DataFrame, cities: DataFrame) -> DataFrame:
+    """The fewest date ranges that cover each listed city's :func:`missing_hours` and no complete day."""
+    first_date = day_of("gap_start")
+    dates = gaps.withColumn("date", F.explode(F.sequence(first_date, day_of("gap_end")))).withColumn(
+        "missing_hours", F.when(F.col("date") == first_date, F.col("missing_hours"))
+    )
+    ranges = Runs(
+        ["city_name"],
+        "date",
+        step=lambda gap: gap <= interval(DAY),
+        totals={"missing_hours": F.sum},
+        tie_break=["gap_start"],
+        block=365 * DAY,
+    )
+    return cities.join(ranges.find(dates), F.trim("name") == F.col("city_name")).select(
+        "city_id",
+        "latitude",
+        "longitude",
+        F.col("run_start").alias("start_date"),
+        F.col("run_end").alias("end_date"),
+        "missing_hours",
+    )
+
+
 def _impossible() -> dict[str, Column]:
     return {
         "temperature_2m": ~F.col("temperature_2m").between(*PLAUSIBLE_CELSIUS),

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.readings import with_temperature
 from skyledger.schemas import DAY_KEY
-from skyledger.spatial.neighbours import SAME_WEATHER_M, side_by_side
-from skyledger.spatial.places import nearest_cities
+from skyledger.spatial.neighbours import close_neighbours, per_neighbour, side_by_side
 
 # A day with fewer hours has a mean that is biased by the time of day.
 _MIN_HOURS = 20
@@ -24,7 +23,7 @@ _VARIANCE_FLOOR = 0.01
 
 def _pairwise_steps(days: DataFrame, window_days: int) -> DataFrame:
     """Per city, neighbour and date: the ``step`` in their mean difference from that date on, and its t ``score``."""
-    series = Window.partitionBy("city_id", "index").orderBy(F.unix_date("observation_date"))
+    series = Window.partitionBy("city_id", "position").orderBy(F.unix_date("observation_date"))
     before, after = series.rangeBetween(-window_days, -1), series.rangeBetween(0, window_days - 1)
     difference = F.col("difference")
     days_before, days_after = (F.count(difference).over(side) for side in (before, after))
@@ -34,7 +33,7 @@ def _pairwise_steps(days: DataFrame, window_days: int) -> DataFrame:
     step = F.avg(difference).over(after) - F.avg(difference).over(before)
     score = F.when(F.least(days_before, days_after) >= _MIN_DAYS, step / standard_error)
     return (
-        days.select("city_id", "observation_date", "own", F.posexplode("nearby").alias("index", "theirs"))
+        per_neighbour(days)
         .withColumn("difference", F.col("own") - F.col("theirs"))
         .where(difference.isNotNull())
         .withColumns({"step": step, "score": score})
@@ -59,9 +58,8 @@ def series_breaks(
         .agg(F.avg("temperature_celsius").cast("double").alias("mean"), F.count("*").alias("hours"))
         .where(F.col("hours") >= _MIN_HOURS)
     )
-    close = nearest_cities(cities).where(F.col("distance_m") <= SAME_WEATHER_M)
     candidates = (
-        _pairwise_steps(side_by_side(means, "observation_date", "mean", cities, close), window_days)
+        _pairwise_steps(side_by_side(means, "observation_date", "mean", cities, close_neighbours(cities)), window_days)
         .groupBy("city_id", F.col("observation_date").alias("break_date"))
         .agg(
             F.count("*").cast("int").alias("neighbours"),

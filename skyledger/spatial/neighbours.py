@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import is_on_the_hour
 from skyledger.functions.decimals import exact_mean
 from skyledger.models.readings import with_temperature
 from skyledger.schemas import HOUR_KEY
@@ -13,8 +14,13 @@ from skyledger.spatial.places import NEIGHBOURS, nearest_cities
 SAME_WEATHER_M = 200_000
 
 
+def close_neighbours(cities: DataFrame) -> DataFrame:
+    """Those of each city's nearest neighbours that share its weather."""
+    return nearest_cities(cities).where(F.col("distance_m") <= SAME_WEATHER_M)
+
+
 def side_by_side(series: DataFrame, time: str, value: str, cities: DataFrame, links: DataFrame) -> DataFrame:
-    """Per city and time at which it has a value: its ``own``, and an array ``nearby`` by neighbour position.
+    """Per city and time, its ``own`` value and an array ``nearby`` by neighbour position; absent values are null.
 
     ``links`` are rows of ``nearest_cities``. A city reads the series of its trimmed name. It is treated as its own
     neighbour at position 0, so one join and one fixed-width aggregation line everything up.
@@ -27,10 +33,15 @@ def side_by_side(series: DataFrame, time: str, value: str, cities: DataFrame, li
         series.join(materialize(sources), "city_name")
         .groupBy("city_id", time)
         .agg(own.alias("own"), F.array(*nearby).alias("nearby"))
-        .where(F.col("own").isNotNull())
     )
 
 
+def per_neighbour(aligned: DataFrame) -> DataFrame:
+    """Rows of :func:`side_by_side`, once for each neighbour ``position`` that has a value, named ``theirs``."""
+    pairs = aligned.select("*", F.posexplode("nearby").alias("index", "theirs")).where(F.col("theirs").isNotNull())
+    return pairs.withColumn("position", F.col("index") + 1).drop("nearby", "index")
+
+
 def _hours_side_by_side(readings: DataFrame, cities: DataFrame, links: DataFrame) -> DataFrame:
     temperatures = with_temperature(readings).select(*HOUR_KEY, "temperature_celsius")
     return side_by_side(temperatures, "observation_time", "temperature_celsius", cities, links)
@@ -45,10 +56,9 @@ def disagreeing_hours(
     readings: DataFrame, cities: DataFrame, min_neighbours: int = 3, tolerance_celsius: int = 8
 ) -> DataFrame:
     """The hours at which a city is more than the tolerance away from the median of enough close neighbours."""
-    close = nearest_cities(cities).where(F.col("distance_m") <= SAME_WEATHER_M)
     values = F.col("values")
     return (
-        _hours_side_by_side(readings, cities, close)
+        _hours_side_by_side(readings, cities, close_neighbours(cities))
         .withColumn("values", F.sort_array(F.array_compact("nearby")))
         .select(
             "city_id",
@@ -68,10 +78,9 @@ def agreement(readings: DataFrame, cities: DataFrame, min_hours: int = 24) -> Da
     # ``corr`` raises when a side is constant.
     correlation = F.try_divide(F.covar_pop("own", "theirs"), F.stddev_pop("own") * F.stddev_pop("theirs"))
     figures = (
-        _hours_side_by_side(readings, cities, links)
-        .select("city_id", "own", F.posexplode("nearby").alias("index", "theirs"))
-        .where(F.col("theirs").isNotNull())
-        .groupBy("city_id", (F.col("index") + 1).alias("position"))
+        per_neighbour(_hours_side_by_side(readings, cities, links))
+        .where(F.col("own").isNotNull())
+        .groupBy("city_id", "position")
         .agg(
             F.count("*").alias("shared_hours"),
             exact_mean(F.col("own") - F.col("theirs"), "decimal(6,2)").alias("mean_difference_celsius"),
@@ -83,3 +92,32 @@ def agreement(readings: DataFrame, cities: DataFrame, min_hours: int = 24) -> Da
         .fillna({"shared_hours": 0})
         .select("city_id", "neighbour_id", "shared_hours", "mean_difference_celsius", "correlation")
     )
+
+
+def borrowed_temperatures(readings: DataFrame, cities: DataFrame, min_hours: int = 24) -> DataFrame:
+    """Estimate the temperatures that a city lacks: the mean of its close neighbours', each moved by its usual offset.
+
+    A neighbour counts only if the two share at least ``min_hours`` temperatures, some before and some after.
+    """
+    aligned = materialize(_hours_side_by_side(readings, cities, close_neighbours(cities)))
+    time, is_missing = F.col("observation_time"), F.col("own").isNull()
+    offsets = (
+        per_neighbour(aligned.where(~is_missing))
+        .groupBy("city_id", "position")
+        .agg(
+            F.count("*").alias("shared_hours"),
+            exact_mean(F.col("own") - F.col("theirs"), "decimal(6,2)").alias("offset"),
+            F.min(time).alias("since"),
+            F.max(time).alias("until"),
+        )
+    )
+    return (
+        per_neighbour(aligned.where(is_missing & is_on_the_hour(time)))
+        .join(offsets, ["city_id", "position"])
+        .where((F.col("shared_hours") >= min_hours) & time.between(F.col("since"), F.col("until")))
+        .groupBy("city_id", time)
+        .agg(
+            exact_mean(F.col("theirs") + F.col("offset")).alias("temperature_celsius"),
+            F.count("*").cast("int").alias("neighbours"),
+        )
+    )

@@ -27,6 +27,11 @@ def neighbour_temperature_correlation(spark: SparkSession, data_dir: str) -> Dat
     return neighbours.agreement(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
+def fill_gaps_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing temperatures estimated from nearby cities, which also works for holes too long to interpolate."""
+    return neighbours.borrowed_temperatures(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
+
+
 def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates from which a city stays warmer or colder than its neighbours suggest, with the correction to apply."""
     return breaks.series_breaks(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))

@@ -1,9 +1,5 @@
 -- For each city and nearest neighbour, the times at which both have a temperature.
-WITH series AS (
-    SELECT city_id, observation_time, celsius
-    FROM $readings JOIN city_registry ON city_name = trim(name, ' ')
-    WHERE celsius IS NOT NULL
-)
+WITH series AS $listed_temperatures
 SELECT links.*, a.observation_time, a.celsius AS own, b.celsius AS theirs
 FROM $nearest_cities AS links
 JOIN series AS a ON a.city_id = links.city_id

@@ -15,7 +15,7 @@ from skyledger.plans.queries import fetch_live_forecasts
 from skyledger.schemas import CITIES, MEASURES, RAW, RESPONSES
 from skyledger.sources import inputs
 from skyledger.sources.cities import city_list
-from skyledger.sources.database import Database
+from skyledger.sources.database import Database, embedded_database
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ForecastService, http_get
 from skyledger.sources.warehouse import Warehouse
@@ -118,12 +118,13 @@ def test_values_survive_the_database_and_writing_twice_doubles_nothing(spark):
         observation(city_name=" Град 港\U0001f327 ", observation_time=datetime(2025, 10, 26, 2, 0, 0, 123456)),
         observation(surface_pressure=-99999.99, ingested_at=None, raw_payload="é" * 40_000),
     ]
-    rows, database = frame(spark, RAW, odd), Database.embedded(spark)
-    database.write(rows.limit(0), "hours")
-    assert database.read(spark, "hours", split_by="id").isEmpty()
-    database.write(rows, "hours")
-    database.write(rows, "hours")
-    assert_same_rows(database.read(spark, "hours", split_by="id"), rows)
+    rows = frame(spark, RAW, odd)
+    with embedded_database(spark) as database:
+        database.write(rows.limit(0), "hours")
+        assert database.read(spark, "hours", split_by="id").isEmpty()
+        database.write(rows, "hours")
+        database.write(rows, "hours")
+        assert_same_rows(database.read(spark, "hours", split_by="id"), rows)
 
 
 def test_postgres_settings_come_from_the_environment_and_hide_the_password():
