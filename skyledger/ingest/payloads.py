@@ -3,7 +3,7 @@
 An answer holds a ``timezone`` and an object ``hourly`` of parallel arrays: ``time`` and one per measure.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +48,9 @@ def _starts_with_numbers(array: Column, count: Column) -> Column:
     return is_numeric | F.forall(used, lambda element: json_type(element).isin("number", "null"))
 
 
-def _status(answer: Column, series: Column, times: Column) -> Column:
+@cache
+def _status() -> Column:
+    answer, series, times = F.col("_answer"), F.col("_series"), F.col("_times")
     hours = F.array_size(times)
     last_hour = F.concat(F.lit("$["), F.greatest(hours - 1, F.lit(0)), F.lit("]"))
     is_aligned = [F.try_variant_get(series[name], last_hour, "variant").isNotNull() for name in MEASURES]
@@ -86,7 +88,7 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
         .withColumn("_answer", F.col("document").try_cast(_ANSWER))
         .withColumn("_series", answer["hourly"].try_cast(_HOURLY_MEMBERS))
         .withColumn("_times", series["time"].try_cast("array<variant>"))
-        .withColumn("_status", _status(answer, series, F.col("_times")))
+        .withColumn("_status", _status())
         .withColumn("_declared", F.when(is_ok, declared))
     )
     # Reading the text again is several times faster than converting the variant, but fails on a mistyped surplus.

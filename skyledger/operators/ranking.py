@@ -26,10 +26,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``position``: 1, 2, 3, ... in an order without ties, without sending all rows through one task.
+    """Add ``position``: 1, 2, 3, ... in the given order, without sending all rows through one task.
 
     The rows are sorted in parallel and stored with the range each fell in. One count per range is enough to turn
-    places within a range into overall positions.
+    places within a range into overall positions. Rows that tie in ``order`` are numbered arbitrarily.
     """
     placed = materialize(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

@@ -9,7 +9,7 @@ from skyledger.functions.keys import city_key
 from skyledger.models.marts import city_dimension, daily_summary, hourly_facts
 from skyledger.models.staging import STAGED_COLUMNS, clean, enrich
 from skyledger.operators.checks import Tables
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.warehouse import Warehouse
 
 _CITY_DAY = ["city_key", "observation_date"]
@@ -72,6 +72,7 @@ def reconcile(layers: Tables) -> DataFrame:
     return counts.join(summarized, "city_key", "full")
 
 
+@scratch_scope()
 def update_marts(warehouse: Warehouse, written_keys: DataFrame) -> None:
     """Bring the published marts up to date with the raw rows that a load wrote, leaving other cities as they are.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.plans.build import BUILD_STEPS, published_layers
 from skyledger.plans.check import check_layers, check_report
 from skyledger.plans.run_log import RunLog
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Warehouse
 
 Step = Callable[[Warehouse], object]
@@ -34,7 +35,8 @@ def refresh(
         if name in finished:
             continue
         try:
-            step(warehouse)
+            with scratch_scope():
+                step(warehouse)
         except Exception as error:
             run.record(name, "broken", f"{type(error).__name__}: {error}")
             raise

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import TOTAL, total_or_zero
@@ -68,10 +68,9 @@ def newest_hours(hours: DataFrame, key: str, count: int = RECENT_FACTS) -> DataF
 
 def recent_facts(facts: DataFrame, count: int = RECENT_FACTS) -> DataFrame:
     """The newest facts in order, with their ``position`` and whether they are ``in_preview``."""
-    # The one window over all rows comes after the limit, so it never holds more than ``count`` of them.
-    position = F.row_number().over(Window.orderBy(*_newest_first("fact_weather_key")))
-    numbered = newest_hours(facts, "fact_weather_key", count).withColumn("position", position)
-    return numbered.select("position", (F.col("position") <= PREVIEW_FACTS).alias("in_preview"), *facts.columns)
+    newest = with_positions(newest_hours(facts, "fact_weather_key", count), _newest_first("fact_weather_key"))
+    position = F.col("position").cast("int")
+    return newest.select(position, (position <= PREVIEW_FACTS).alias("in_preview"), *facts.columns).orderBy("position")
 
 
 def _headline_figures(dimension: DataFrame, daily: DataFrame) -> DataFrame:

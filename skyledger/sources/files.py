@@ -29,10 +29,16 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a fresh name inside ``parent``. That folder alone is removed when the application ends."""
-    path = absolute_path(spark, f"{parent}/skyledger-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a fresh name, made inside ``parent``. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = absolute_path(spark, f"{parent}/skyledger-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -1,14 +1,18 @@
 """Working storage that outlives executors, in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns
-from skyledger.sources.files import new_temporary_folder
+from skyledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,8 +26,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that every executor can reach. It is removed when the application ends."""
-    return new_temporary_folder(spark, _shared_folder(spark))
+    """Make a new, empty folder that every executor can reach.
+
+    It lasts until the enclosing :func:`scratch_scope` ends or, outside any, until the application does.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends. No DataFrame that reads them may leave the block."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

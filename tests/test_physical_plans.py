@@ -7,8 +7,7 @@ import pytest
 from skyledger.analytics.queries import degree_days, rolling_24h_metrics
 from skyledger.ingest.queries import flatten_hourly_payloads
 from skyledger.models.queries import build_daily_summary, stage_observations
-from skyledger.reports.dashboard import select_cities
-from skyledger.reports.queries import recent_observations
+from skyledger.reports.dashboard import newest_hours, select_cities
 from skyledger.sources import inputs
 from tests.compare import physical_plan
 
@@ -37,7 +36,7 @@ def test_a_body_is_parsed_once_however_often_its_status_is_used(spark, data_dir)
 
 
 def test_the_newest_facts_need_no_global_sort(spark, data_dir):
-    plan = physical_plan(recent_observations(spark, data_dir))
+    plan = physical_plan(newest_hours(stage_observations(spark, data_dir), "observation_id"))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 

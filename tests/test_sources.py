@@ -16,7 +16,8 @@ from skyledger.schemas import CITIES, MEASURES, RAW, RESPONSES
 from skyledger.sources import inputs
 from skyledger.sources.cities import city_list
 from skyledger.sources.database import Database, embedded_database
-from skyledger.sources.scratch import materialize
+from skyledger.sources.files import path_exists
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.service import ForecastService, http_get
 from skyledger.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, tuples
@@ -91,6 +92,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert Path(urlsplit(file).path).is_relative_to(urlsplit(shared).path)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize(spark.range(1))
+    after = materialize(spark.range(1))
+    assert [path_exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)] == [True, False, True]
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     rows = frame(spark, RAW, [observation(), observation(observation_time=at(24))])
     warehouse.raw.replace(rows)
