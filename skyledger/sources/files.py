@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Make the folder unless it exists."""
     file_system, location = _locate(spark, path)

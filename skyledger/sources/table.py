@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns, ddl
-from skyledger.sources.files import ensure_folder, path_exists
+from skyledger.sources.files import ensure_folder, matching_paths, path_exists
 from skyledger.sources.scratch import small_frame
 
 
@@ -25,6 +26,10 @@ BY_OBSERVATION_DATE = by_day("observation_date", "observation_time")
 BY_OBSERVATION_MONTH = by_month("observation_month", "observation_date")
 
 
+class PartitionStranded(RuntimeError):
+    """A partition exists only in the staging folder of an interrupted write."""
+
+
 @dataclass(frozen=True)
 class Table:
     """One table of the warehouse. It expects a single writer at a time.
@@ -84,6 +89,7 @@ class Table:
 
         Spark swaps the folders only after every task has succeeded, so failed or repeated tasks change nothing.
         """
+        self._refuse_if_stranded()
         self._write(rows, "overwrite", "dynamic")
 
     def replace_rows(self, rows: DataFrame, scope: DataFrame, partitions: Sequence[str]) -> None:
@@ -112,6 +118,13 @@ class Table:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         catalog.refreshTable(self.name)
 
+    def _refuse_if_stranded(self) -> None:
+        """Stop if a job died between removing a partition and moving its successor in. Going on would lose its rows."""
+        for marker in matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            for folder in matching_paths(self.spark, f"{dirname(marker)}/*=*"):
+                if not path_exists(self.spark, f"{self.path}/{basename(folder)}"):
+                    raise PartitionStranded(f"A write to {self.name} was cut short. Move {folder} into {self.path}.")
+
     def _create(self) -> None:
         columns = {**dict.fromkeys(self.partition_by, "date"), **self.columns}
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""

@@ -4,6 +4,7 @@ import io
 import os
 import urllib.error
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
@@ -19,6 +20,7 @@ from skyledger.sources.database import Database, embedded_database
 from skyledger.sources.files import path_exists
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.service import ForecastService, http_get
+from skyledger.sources.table import PartitionStranded
 from skyledger.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, tuples
 from tests.rows import answer, at, city, frame, observation, write_tables
@@ -109,6 +111,15 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     assert_same_rows(warehouse.raw.read(), rows)
 
 
+def test_a_date_left_behind_by_a_crash_is_not_silently_started_afresh(spark, warehouse):
+    rows = frame(spark, RAW, [observation()])
+    replace(warehouse.raw, path=f"{warehouse.raw.path}/.spark-staging-crashed").replace(rows)
+    with pytest.raises(PartitionStranded, match="observation_date=2025-01-01"):
+        warehouse.raw.replace_partitions(rows)
+    warehouse.raw.append(rows)
+    warehouse.raw.replace_partitions(rows)
+
+
 def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "the city's warehouse"), "relative_")
     warehouse.create()
