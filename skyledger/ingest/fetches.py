@@ -19,15 +19,16 @@ FETCH_KEY = ("load_id", "city_id")
 MAX_ATTEMPTS = len(RETRY_PAUSES_S) + 1
 
 
-def first_successes(attempts: DataFrame, succeeded: Column) -> DataFrame:
-    """Per load and city, the ``attempt``, ``response_id`` and ``fetched_at`` of the first success; nulls if none.
+def first_successes(attempts: DataFrame, succeeded: Column, details: Sequence[str] = ()) -> DataFrame:
+    """Per load and city, the ``attempt``, ``response_id`` and ``details`` of the first success; nulls if none.
 
     If an attempt was answered more than once, the lowest ``response_id`` is its answer.
     """
-    slim = attempts.select(*FETCH_KEY, "attempt", "response_id", "fetched_at", succeeded.alias("succeeded"))
+    reported = ["attempt", "response_id", *details]
+    slim = attempts.select(*FETCH_KEY, *reported, succeeded.alias("succeeded"))
     answers = top_per_key(slim, [*FETCH_KEY, "attempt"], ["response_id"], 1)
     counts = F.col("succeeded") & F.col("attempt").between(1, MAX_ATTEMPTS)
-    first = F.min(F.when(counts, F.struct("attempt", "response_id", "fetched_at")))
+    first = F.min(F.when(counts, F.struct(*reported)))
     return answers.groupBy(*FETCH_KEY).agg(first.alias("first")).select(*FETCH_KEY, "first.*")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest.fetches import first_successes
-from skyledger.ingest.payloads import FAILED, UNUSABLE, flatten_hourly, parse_payloads, without_copies
+from skyledger.ingest.payloads import FAILED, UNUSABLE, flatten_hourly, parse_payloads, with_city, without_copies
 from skyledger.ingest.records import audit_json, is_valid, typed
 from skyledger.schemas import ATTRIBUTES, FIELDS, MEASURES
 from skyledger.sources.scratch import materialize
@@ -22,23 +22,24 @@ UPDATED = (*MEASURES, "ingested_at")
 def unpack_polls(responses: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records in the accepted answers of each load, and one row per load with the ``reason`` to refuse it.
 
-    The reason is null for a sound load. A load's time is that of its last accepted answer.
+    The reason is null for a sound load. A load's time is that of its last accepted answer. All of this is decided
+    on narrow rows, so the hourly arrays take part in a single join.
     """
     payloads = materialize(parse_payloads(without_copies(responses)).drop("body"))
-    fetches = materialize(first_successes(payloads, ~F.col("status").isin(*FAILED)))
+    accepted = first_successes(payloads, ~F.col("status").isin(*FAILED), ["fetched_at", "status"])
+    fetches = materialize(with_city(accepted, cities))
     trouble = (
         F.when(F.col("response_id").isNull(), "fetch_failed")
-        .when(F.col("is_listed").isNull(), "unknown_city")
+        .when(F.col("city").isNull(), "unknown_city")
         .when(F.col("status").isin(*UNUSABLE), F.col("status"))
     )
     loads = materialize(
-        fetches.join(payloads.select("city_id", "response_id", "status"), ["city_id", "response_id"], "left")
-        .join(cities.select("city_id", F.lit(True).alias("is_listed")), "city_id", "left")
-        .groupBy("load_id")
-        .agg(F.max("fetched_at").alias("loaded_at"), F.min(trouble).alias("reason"))
+        fetches.groupBy("load_id").agg(F.max("fetched_at").alias("loaded_at"), F.min(trouble).alias("reason"))
     )
-    load_times = fetches.join(loads, "load_id").select("response_id", "loaded_at")
-    return flatten_hourly(payloads.join(load_times, "response_id"), cities), loads.select("load_id", "reason")
+    context = fetches.join(loads, "load_id").select("response_id", "loaded_at", "city")
+    # The arrays compress so well that Spark would think them small enough to broadcast.
+    records = flatten_hourly(payloads.join(context.hint("merge"), "response_id"))
+    return records, loads.select("load_id", "reason")
 
 
 def judge_loads(records: DataFrame, order: Sequence[str], refusals: DataFrame | None = None) -> DataFrame:

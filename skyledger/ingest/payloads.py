@@ -79,7 +79,7 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     * ``empty``: it names no hours;
     * ``bad_shape``: an array is missing, is something else, or is shorter than ``time``;
     * ``bad_value``: a used element or the zone has the wrong JSON type;
-    * ``ok``: unknown members and surplus elements do not matter.
+    * ``ok``: unknown members do not matter, nor do elements beyond the length of ``time``.
     """
     answer, series, is_ok = F.col("_answer"), F.col("_series"), F.col("_status") == "ok"
     declared = F.from_json("body", f"hourly {_HOURLY_VALUES}, unfit string", {"columnNameOfCorruptRecord": "unfit"})
@@ -108,22 +108,27 @@ def hours_offered() -> Column:
     return F.when(F.col("status") == "empty", 0).otherwise(F.array_size("hourly.time"))
 
 
-def flatten_hourly(payloads: DataFrame, cities: DataFrame) -> DataFrame:
-    """One untyped record per hour of each ``ok`` answer for a listed city, with its ``position`` in the arrays.
+def with_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add ``city``, the registry's name, country and coordinates for each ``city_id``; null if it is not listed.
 
-    Name, country and coordinates come from the registry. The service snaps coordinates to its own grid, so those
-    in the body are ignored. The answer's other columns are passed through.
+    The service snaps coordinates to its own grid, so those in a body are never used.
     """
-    passed = [name for name in payloads.columns if name not in ("body", "status", "hourly")]
-    located = payloads.where(F.col("status") == "ok").join(cities, "city_id")
-    hours = located.select("*", F.posexplode("hourly.time").alias("position", "local_time"))
+    city = F.struct(F.col("name").alias("city_name"), "country", "latitude", "longitude")
+    return rows.join(cities.select("city_id", city.alias("city")), "city_id", "left")
+
+
+def flatten_hourly(payloads: DataFrame) -> DataFrame:
+    """One untyped record per hour of each ``ok`` answer that has a ``city``, with its ``position`` in the arrays.
+
+    The answer's other columns are passed through.
+    """
+    passed = [name for name in payloads.columns if name not in ("body", "status", "hourly", "city")]
+    usable = payloads.where((F.col("status") == "ok") & F.col("city").isNotNull())
+    hours = usable.select("*", F.posexplode("hourly.time").alias("position", "local_time"))
     return hours.select(
         *passed,
         "position",
-        F.col("name").alias("city_name"),
-        "country",
-        "latitude",
-        "longitude",
+        "city.*",
         F.replace("local_time", F.lit("T"), F.lit(" ")).alias("observation_time"),
         *(F.get(f"hourly.{name}", "position").alias(name) for name in MEASURES),
     )

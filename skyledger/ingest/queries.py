@@ -16,7 +16,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable answer as flat records, one per hour, before any typing."""
     parsed = payloads.parse_payloads(payloads.without_copies(inputs.responses.read(spark, data_dir)))
-    flat = payloads.flatten_hourly(parsed, inputs.cities.read(spark, data_dir))
+    flat = payloads.flatten_hourly(payloads.with_city(parsed, inputs.cities.read(spark, data_dir)))
     return flat.select("response_id", "position", "load_id", *FIELDS)
 
 

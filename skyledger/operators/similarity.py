@@ -9,7 +9,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -32,8 +32,10 @@ def _squared_distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each point, the index of the nearest target. A point's own length does not affect which that is."""
+    half_lengths = (targets**2).sum(axis=1) / 2
     parts = _slices(len(points), len(targets))
-    return np.concatenate([_squared_distances(points[part], targets).argmin(axis=1) for part in parts])
+    return np.concatenate([(half_lengths - points[part] @ targets.T).argmin(axis=1) for part in parts])
 
 
 def _cells_within(points: np.ndarray, homes: np.ndarray, radii: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
@@ -71,7 +73,7 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, rows_per_shard: int) ->
 
     shards = materialize(shard_counts(queries, "query").join(shard_counts(corpus, "corpus"), "cell"))
 
-    def tiles(rows: DataFrame, side: str, other: str):
+    def tiles(rows: DataFrame, side: str, other: str) -> GroupedData:
         return (
             rows.join(shards, "cell")
             .withColumn(f"{side}_shard", F.pmod(F.xxhash64("id"), f"{side}_shards"))

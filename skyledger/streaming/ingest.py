@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest.loads import UPDATED, net_writes
-from skyledger.ingest.payloads import flatten_hourly, parse_payloads, without_copies
+from skyledger.ingest.payloads import flatten_hourly, parse_payloads, with_city, without_copies
 from skyledger.ingest.records import is_valid
 from skyledger.operators.upsert import Pick, fold_writes
 from skyledger.plans.load import reserve_ids
@@ -39,11 +39,12 @@ class ResponseIngest(StreamJob):
         self._traced = replace(warehouse.raw, columns={**RAW, **_SOURCES})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        payloads = materialize(parse_payloads(without_copies(batch)))
-        records = flatten_hourly(payloads, self.cities).withColumnRenamed("fetched_at", "loaded_at")
-        self.quarantine.replace_partitions(of_batch(self._refused(payloads, records), batch_id))
+        parsed = parse_payloads(without_copies(batch)).drop("body").withColumnRenamed("fetched_at", "loaded_at")
+        payloads = materialize(with_city(parsed, self.cities))
+        refusals = materialize(_refusals(payloads))
+        self.quarantine.replace_partitions(of_batch(batch.join(refusals, "response_id").distinct(), batch_id))
 
-        usable = records.join(self.quarantine.read([str(batch_id)]), "response_id", "left_anti")
+        usable = flatten_hourly(payloads.join(refusals, "response_id", "left_anti"))
         writes, days = reserve_ids(self.warehouse, net_writes(usable, list(_ORDER)))
         merged = fold_writes(
             self._traced.read(days).unionByName(writes),
@@ -54,16 +55,14 @@ class ResponseIngest(StreamJob):
         )
         self._traced.replace_partitions(merged)
 
-    def _refused(self, payloads: DataFrame, records: DataFrame) -> DataFrame:
-        spoiled = records.where(~is_valid()).select("response_id", F.lit(True).alias("is_spoiled")).distinct()
-        reason = (
-            F.when(F.col("status") != "ok", F.col("status"))
-            .when(F.col("is_listed").isNull(), "unknown_city")
-            .when(F.col("is_spoiled"), "invalid_record")
-        )
-        return (
-            payloads.join(self.cities.select("city_id", F.lit(True).alias("is_listed")), "city_id", "left")
-            .join(spoiled, "response_id", "left")
-            .withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-        )
+
+def _refusals(payloads: DataFrame) -> DataFrame:
+    """The ``response_id`` of each answer that cannot be used, with the ``reason``."""
+    invalid_records = flatten_hourly(payloads).where(~is_valid())
+    spoiled = invalid_records.select("response_id", F.lit(True).alias("is_spoiled")).distinct()
+    reason = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("city").isNull(), "unknown_city")
+        .when(F.col("is_spoiled"), "invalid_record")
+    )
+    return payloads.join(spoiled, "response_id", "left").select("response_id", reason.alias("reason")).dropna()

@@ -3,12 +3,13 @@
 import json
 import math
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from skyledger.ingest import drift, payloads, records
 from skyledger.ingest.fetches import settle_fetches
 from skyledger.ingest.queries import conform_records
-from skyledger.schemas import CITIES, FIELDS, RAW, RECORDS, RESPONSES
+from skyledger.schemas import CITIES, FIELDS, MEASURES, RAW, RECORDS, RESPONSES
 from skyledger.statements import statement
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import answer, city, frame, observation, record, response
@@ -75,6 +76,48 @@ def test_each_body_gets_the_first_status_that_applies(spark):
     assert dict(tuples(parse(spark, *expected).select("body", "status"))) == expected
 
 
+def judge_in_python(body: str) -> tuple[str, dict | None]:
+    try:
+        document = json.loads(body, parse_constant=int, parse_int=float)
+    except ValueError:
+        document = None
+    if not isinstance(document, dict):
+        return "not_json", None
+    hourly = document.get("hourly", {})
+    times = hourly.get("time", []) if isinstance(hourly, dict) else None
+    if times == []:
+        return "empty", None
+    arrays = [hourly.get(name) for name in MEASURES] if isinstance(times, list) else [None]
+    if not all(isinstance(values, list) and len(values) >= len(times) for values in arrays):
+        return "bad_shape", None
+    used = {name: hourly[name][: len(times)] for name in MEASURES}
+    is_well_typed = (
+        isinstance(document.get("timezone"), str | None)
+        and all(isinstance(time, str) for time in times)
+        and all(isinstance(value, float | None) for values in used.values() for value in values)
+    )
+    return ("ok", {"time": times, **used}) if is_well_typed else ("bad_value", None)
+
+
+def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
+    chance, tokens = random.Random(0), re.findall(r'"[^"]*"|\[[^]]*]|\S', SOUND)
+    values = ["null", "true", "[]", "{}", '""', '"1"', "[1]", "[1e999, -0.0]", '[1, 2, "x"]', '["a", "b"]', "[null, 7]"]
+    noise = [*'{}[],:"\\-+.e0 \t\f\0', "NaN", "//", '"time"', '"hourly"', '"rain"']
+
+    def damaged() -> str:
+        parts = list(tokens)
+        parts[chance.randrange(len(parts))] = chance.choice(values + noise)
+        text = "".join(parts) if chance.random() < 0.7 else SOUND
+        cut = chance.randint(0, len(text))
+        return text[:cut] + chance.choice(noise) + text[cut:] if text == SOUND else text
+
+    judged = tuples(parse(spark, *{damaged() for _ in range(5000)}).select("body", "status", "hourly"))
+    assert {status for _, status, _ in judged} == set(BODIES_BY_STATUS)
+    for body, status, hourly in judged:
+        used = hourly and {name: values[: len(hourly["time"])] for name, values in hourly.items()}
+        assert (status, used) == judge_in_python(body), body
+
+
 def test_flattening_takes_the_place_from_the_registry_and_the_rest_from_the_body(spark):
     parsed = parse(
         spark,
@@ -83,7 +126,7 @@ def test_flattening_takes_the_place_from_the_registry_and_the_rest_from_the_body
         answer().replace('"timezone"', '"latitude": 0, "unfit": "x", "zone"').replace('"rain"', '"rain": {}, "rain"'),
         "{}",
     )
-    flat = payloads.flatten_hourly(parsed, frame(spark, CITIES, [city()]))
+    flat = payloads.flatten_hourly(payloads.with_city(parsed, frame(spark, CITIES, [city()])))
     assert_same_rows(
         flat.select("response_id", "position", "latitude", "timezone", "observation_time", "rain"),
         [
