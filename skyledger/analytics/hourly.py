@@ -77,7 +77,8 @@ def _every_hour(hours: DataFrame) -> DataFrame:
     chunks = spans.withColumn("start", F.explode(F.sequence("first", "last", F.lit(_HOURS_PER_CHUNK))))
     chunk_hours = F.sequence("start", F.least(F.col("start") + (_HOURS_PER_CHUNK - 1), "last"))
     # Chunks are tiny until they are expanded, so the number of tasks is taken from the stored series instead.
-    spread = chunks.repartition(max(len(hours.inputFiles()), 1), "city_name", "start")
+    tasks = max(len(hours.inputFiles()), hours.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.repartition(tasks, "city_name", "start")
     return spread.select("city_name", F.explode(chunk_hours).alias("hour"))
 
 

@@ -71,10 +71,11 @@ def net_writes(records: DataFrame, order: Sequence[str]) -> DataFrame:
     or serialized, so that work is done once per key rather than once per revision, and copies are harmless.
     """
     source = F.struct(*order).alias("source")
+    others = [name for name in FIELDS if name != "city_name"]
     folded = records.groupBy("city_name", typed("observation_time").alias("hour")).agg(
-        F.min(F.struct(source, *FIELDS)).alias("first"), F.max(F.struct(source, *MEASURES)).alias("last")
+        F.min(F.struct(source, *others)).alias("first"), F.max(F.struct(source, *MEASURES)).alias("last")
     )
-    inserted = folded.select("hour", "last", "first.*").select(
+    from_first = folded.select("city_name", "hour", "last", "first.*").select(
         "city_name",
         *(typed(name).alias(name) for name in ATTRIBUTES),
         F.col("hour").alias("observation_time"),
@@ -82,5 +83,5 @@ def net_writes(records: DataFrame, order: Sequence[str]) -> DataFrame:
         F.col("source").alias("first_source"),
         "last.*",
     )
-    updates = {"ingested_at": F.col("source.loaded_at"), **{name: typed(name) for name in MEASURES}}
-    return inserted.withColumns(updates).withColumnRenamed("source", "last_source")
+    from_last = {"ingested_at": F.col("source.loaded_at"), **{name: typed(name) for name in MEASURES}}
+    return from_first.withColumns(from_last).withColumnRenamed("source", "last_source")

@@ -121,3 +121,8 @@ DAILY: Columns = {
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for readers and ``CREATE TABLE``."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
+
+def casts(columns: Columns) -> list[str]:
+    """SQL expressions that select the columns in their declared types."""
+    return [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()]

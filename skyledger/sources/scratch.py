@@ -7,9 +7,8 @@ from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.schemas import Columns
+from skyledger.schemas import Columns, casts
 from skyledger.sources.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -58,8 +57,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A DataFrame of rows already in memory. Going through Arrow tells Spark its size and starts no Python task."""
-    if not rows:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
-    table = pa.table(dict(zip(columns, map(list, zip(*rows, strict=True)), strict=True)))
-    return spark.createDataFrame(table).select(*(F.col(name).cast(kind) for name, kind in columns.items()))
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(columns)})
+    return spark.createDataFrame(table).selectExpr(*casts(columns))

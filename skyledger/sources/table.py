@@ -7,7 +7,7 @@ from posixpath import basename, dirname
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import Columns, ddl
+from skyledger.schemas import Columns, casts, ddl
 from skyledger.sources.files import ensure_folder, matching_paths, path_exists
 from skyledger.sources.scratch import small_frame
 
@@ -135,9 +135,9 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
-        values = {name: f"CAST({name} AS {data_type})" for name, data_type in self.columns.items()}
         laid_out = (
-            rows.selectExpr(*(f"{value} AS {name}" for name, value in {**values, **self.partition_by}.items()))
+            rows.selectExpr(*casts(self.columns))
+            .withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
             # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
             .hint("rebalance", *self.partition_by)
         )

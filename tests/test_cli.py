@@ -1,8 +1,11 @@
 """The command line, run against the test session."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
-from skyledger.cli import main
+from skyledger.cli import main, named_queries
 from tests.rows import observation, record, response, write_tables
 
 
@@ -20,3 +23,8 @@ def test_a_query_can_be_stored(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, weather_observations=[observation()]), tmp_path / "names"
     assert main(["query", "city_filter_names", data_dir, "--output", str(output)]) == 0
     assert pq.read_table(output).to_pylist() == [{"city_name": "Avel", "position": 1}]
+
+
+def test_the_catalogue_lists_exactly_the_named_queries():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(named_queries())
