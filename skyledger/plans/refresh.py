@@ -29,7 +29,6 @@ def refresh(
         **BUILD_STEPS,
         "check": lambda built: check_layers(built, published_layers(built), run),
     }
-    warehouse.create()
     finished = run.finished_steps()
     for name, step in steps.items():
         if name in finished:

@@ -27,6 +27,7 @@ class RunLog:
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.run_id):
             raise ValueError(f"A run id may hold only letters, digits and _.-, not {run_id!r}.")
+        warehouse.create()
         self._table = warehouse.table("intermediate.run_log", {**_ENTRY, "recorded_at": "timestamp"}, BY_RUN)
 
     def entries(self) -> DataFrame:
@@ -41,3 +42,4 @@ class RunLog:
         """Add an entry."""
         entry = small_frame(self._table.spark, [(self.run_id, step, status, detail)], _ENTRY)
         self._table.append(entry.withColumn("recorded_at", F.current_timestamp()))
+        self._table.register([self.run_id])

@@ -12,7 +12,6 @@ from skyledger.plans.compact import compact
 from skyledger.plans.drills import run_until
 from skyledger.plans.load import load_records, load_reports, load_responses, seed_raw
 from skyledger.plans.refresh import refresh
-from skyledger.plans.run_log import RunLog
 from skyledger.schemas import CITIES, FIELDS, RAW, RECORDS, RESPONSES
 from skyledger.sources import inputs
 from skyledger.sources.warehouse import NAMESPACES, MartMissing, Warehouse
@@ -124,7 +123,7 @@ def test_a_refresh_stops_at_a_broken_step_and_resumes_after_the_finished_ones(sp
     report = refresh(Warehouse(spark, warehouse.root, f"other_{warehouse.prefix}"), broken, "noon", repeated.append)
     assert repeated == ["facts", "daily", "check"]
     assert tuples(report.where("NOT passed")) == [("fact", "in_range", "temperature_celsius", 1, False)]
-    entries = RunLog(warehouse, "noon").entries().where("status != 'finished'")
+    entries = spark.table(f"other_{warehouse.prefix}intermediate.run_log").where("status != 'finished'")
     assert_same_rows(entries.select("step", "status"), [("load", "broken"), ("run", "failed")])
     assert warehouse.facts.read().count() == 1
 

@@ -10,6 +10,7 @@ from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.plans.load import load_responses
 from skyledger.plans.queries import fetch_live_forecasts
@@ -147,6 +148,20 @@ def test_values_survive_the_database_and_writing_twice_doubles_nothing(spark):
         assert_same_rows(database.read(spark, "hours", split_by="id"), rows)
 
 
+def test_rows_doubled_by_a_repeated_task_are_written_again(spark, monkeypatch):
+    rows, save = frame(spark, RAW, [observation()]), DataFrameWriter.save
+
+    def save_and_repeat_once(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_once)
+    with embedded_database(spark) as database:
+        database.write(rows, "hours")
+        assert_same_rows(database.read(spark, "hours", split_by="id"), rows)
+
+
 def test_postgres_settings_come_from_the_environment_and_hide_the_password():
     # These credentials are made up for the test.
     database = Database.postgres({"POSTGRES_DB": "weather", "POSTGRES_USER": "reader", "POSTGRES_PASSWORD": "made-up"})
