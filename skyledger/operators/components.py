@@ -3,7 +3,8 @@
 In each pass every node is merged into the node with the lowest random rank that it is known to be connected to.
 That shrinks a graph of any shape by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). Each task also resolves whatever its own slice of the edges connects, so when connected nodes have
-similar numbers only the seams between slices are left for the next pass.
+similar numbers only the seams between slices are left for the next pass. The passes end when the remaining edges are
+few enough for one task.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.sources.scratch import materialize
 
 _BATCHES_PER_SLICE = 200
+_EDGES_FOR_ONE_TASK = 500_000
 
 
 def _slice_roots(sources: np.ndarray, targets: np.ndarray, seed: int) -> pd.DataFrame:
@@ -40,10 +42,22 @@ def _task_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataF
         yield _slice_roots(edges["a"].to_numpy(), edges["b"].to_numpy(), seed)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _last_contraction(edges: DataFrame) -> DataFrame:
+    """The final ``root`` of each ``node`` of a graph that has been counted and found to fit one task."""
+
+    def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _task_roots(iter([pd.concat(batches)]), seed=0)
+
+    return _both_ways(edges).coalesce(1).mapInPandas(resolve, "node bigint, root bigint")
+
+
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
     """The ``root`` that each ``node`` merges into. Ranges over both ends spread even a hub over many tasks."""
-    both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    in_slices = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    in_slices = _both_ways(edges).repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     proposed = in_slices.mapInPandas(partial(_task_roots, seed=seed), "node bigint, root bigint")
     return proposed.groupBy("node").agg(F.min("root").alias("root"))
 
@@ -60,16 +74,18 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return merged.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, task_edges: int = _EDGES_FOR_ONE_TASK) -> DataFrame:
     """Add ``component``: a number shared by exactly those rows whose ``node`` a chain of edges connects.
 
     ``edges`` has the bigint columns ``a`` and ``b``, in either direction. A node without edges is its own component.
     """
     contractions = []
     remaining = materialize(edges.select("a", "b").where("a != b"))
-    while not remaining.isEmpty():
+    while (count := remaining.count()) > task_edges:
         contractions.append(materialize(_contraction(remaining, seed=len(contractions))))
         remaining = materialize(_contracted(remaining, contractions[-1]))
+    if count:
+        contractions.append(materialize(_last_contraction(remaining)))
 
     labelled = rows.withColumn("component", F.col(node))
     if not contractions:

@@ -43,14 +43,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of it.
 
     Unlike a cache this survives lost executors and cuts the lineage, and later steps read only the columns they
     need. It also prepares an aggregate for a join with skewed rows: Spark sees its real size, and can split hot
-    keys, which it does not do when the aggregate feeds the join directly.
+    keys, which it does not do when the aggregate feeds the join directly. A ``folder`` made before a
+    :func:`scratch_scope` lets the result outlive that scope.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -103,13 +103,14 @@ def test_fresh_ids_are_distinct_and_independent_of_partitioning(spark):
     assert dict(tuples(with_fresh_ids(rows.repartition(3), ["key"], after=77))) == ids
 
 
-def test_components_of_a_long_scattered_path_a_hub_and_a_random_graph(spark, many_partitions):
+@pytest.mark.parametrize("task_edges", [0, 300, 10_000])
+def test_components_of_a_long_scattered_path_a_hub_and_a_random_graph(spark, many_partitions, task_edges):
     chance = random.Random(0)
     nodes = chance.sample(range(-(2**61), 2**61), 3000)
     path, hub, rest = nodes[:1000], nodes[1000:2000], nodes[2000:]
     edges = list(zip(path, path[1:], strict=False)) + [(hub[0], spoke) for spoke in hub]
     edges += [tuple(chance.choices(rest, k=2)) for _ in range(500)]
-    found = with_component(table(spark, "node", zip(nodes)), "node", table(spark, "a b", edges)).toPandas()
+    found = with_component(table(spark, "node", zip(nodes)), "node", table(spark, "a b", edges), task_edges).toPandas()
     assert set(found.groupby("component")["node"].agg(frozenset)) == linked_groups(nodes, edges)
 
 
