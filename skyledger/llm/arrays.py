@@ -48,6 +48,11 @@ class Ragged:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a two-dimensional array."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def stack(cls, parts: Sequence["Ragged"]) -> "Ragged":
         """The rows of all parts."""

@@ -22,6 +22,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def row_key() -> Column:
+    """Tells documents apart even if their ids repeat or are null. Keys sort by ``doc_id``, with null ids last."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Cut strings or lists into runs of whole rows, each about two million bytes or elements beyond its first row."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
