@@ -86,6 +86,8 @@ def _count(texts: pa.Array) -> pa.Array:
 
 def _measured(documents: DataFrame, carried: Column) -> DataFrame:
     count = chunked_udf(_count, ", ".join(f"{name} bigint" for name in _COUNTS))
+    # Otherwise Spark would copy the call into each filter that it pushes down.
+    count = count.asNondeterministic()
     groups = [F.col(name).cast("string") for name in ("lang", "source")]
     counted = documents.select(carried.alias("row"), *groups, count(whole_text()).alias("counts"))
     return counted.select("row", "lang", "source", "counts.*").withColumn("base_failed", F.expr(_BASE_FAILED))
@@ -121,8 +123,7 @@ def _thresholds(measured: DataFrame, fences: Fences) -> DataFrame:
     return levels.groupBy("lang", "source").agg(*map(limits, SIGNALS))
 
 
-def _judged(documents: DataFrame, carried: Column, fences: Fences) -> DataFrame:
-    measured = materialize(_measured(documents, carried))
+def _judged(measured: DataFrame, fences: Fences) -> DataFrame:
     # Spark broadcasts the stored thresholds if they are small, and otherwise splits the hot sources of the join.
     joined = _join_null_safe(measured, materialize(_thresholds(measured, fences)), ["lang", "source"])
     outside = [
@@ -146,10 +147,13 @@ def quality_verdicts(documents: DataFrame, fences: Fences = Fences()) -> DataFra
     rules; long texts are counted whole. A null language or source is a group like any other. Repeated rows are each
     counted and judged. A value exactly on a threshold passes. An empty table gives no rows.
     """
-    judged = _judged(documents, F.struct("doc_id"), fences)
+    judged = _judged(materialize(_measured(documents, F.struct("doc_id"))), fences)
     return judged.select("row.doc_id", *judged.columns[1:])
 
 
 def keep_good_documents(documents: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """The rows that :func:`quality_verdicts` keeps, with all their columns unchanged, whatever these are called."""
-    return _judged(documents, F.struct("*"), fences).where("kept").select("row.*")
+    """The rows that :func:`quality_verdicts` keeps, with all their columns unchanged, whatever these are called.
+
+    The texts are counted twice, for the sketches and for the filter, which costs less than storing or shuffling them.
+    """
+    return _judged(_measured(documents, F.struct("*")), fences).where("kept").select("row.*")

@@ -9,16 +9,22 @@ import zlib
 from itertools import cycle, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged
+from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.main_text import with_main_text
 from skyledger.llm.mixing import Recipe, plan_mix
+from skyledger.llm.near_duplicates import duplicate_classes
+from skyledger.llm.neighbours import nearest_neighbours
+from skyledger.llm.pii.patterns import PATTERN_KINDS
+from skyledger.llm.pii.tagger import Tagger, with_personal_data
 from skyledger.llm.quality import quality_verdicts
 from skyledger.llm.texts import chunked_udf, whole_text
 from skyledger.llm.token_store import TokenStore
 from skyledger.llm.unigram import PieceModel, with_piece_ids
+from skyledger.llm.urls import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
 from skyledger.sources.scratch import scratch_folder
 
 END_ID = 2
@@ -26,6 +32,14 @@ END_ID = 2
 # Sources weigh 5, 2 and 1 in turn. The mix is half as large again as the corpus, and uses no word more than twice.
 RECIPE = Recipe(lambda sources: list(islice(cycle((5, 2, 1)), len(sources))), volume=1.5, max_epochs=2)
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of the data folder."""
@@ -79,3 +93,38 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     extracted = with_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, on shingles of five words at a similarity of 0.8."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), count=10)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document announces."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what the patterns found, and a list of all spans."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tagged = with_personal_data(documents, Tagger.for_corpus(documents))
+    tagged = tagged.withColumn("base", F.filter("spans", lambda span: span.by_pattern))
+    counts = [F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERN_KINDS]
+    digest = F.sha2(_listed(F.col("base")), 256)
+    return tagged.select("doc_id", *counts, digest.alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: by the rules, or else by how much of its path template looks like spam."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, looks_like_spam())
