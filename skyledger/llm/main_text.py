@@ -12,7 +12,6 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.llm.page_lines import Line, page_lines
 from skyledger.llm.texts import chunked_udf, whole_text

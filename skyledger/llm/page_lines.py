@@ -11,10 +11,19 @@ _EMBEDDED = frozenset("audio canvas iframe object svg video".split())
 _UNSEEN = _EMBEDDED | frozenset("button noscript script select style template textarea title".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BOXES = frozenset("article center div main section td".split())
-_SELF_ENDING = frozenset("dd dt li td th tr".split())
+_ITEMS = frozenset("dd dt li td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FLOW = frozenset("address blockquote br caption details dl figcaption figure hr ol p pre summary table ul".split())
-_BLOCKS = _FURNITURE | _BOXES | _SELF_ENDING | _HEADINGS | _FLOW | {"body"}
+_BLOCKS = _FURNITURE | _BOXES | _ITEMS | _HEADINGS | _FLOW | {"body"}
+
+# The elements whose end tag is optional, with the start tags that imply it.
+_ENDED_BY = {
+    "p": _BLOCKS - {"br"},
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
+}
 
 # Words by which a class, id or role declares an element to be page furniture.
 _FURNITURE_WORDS = frozenset(
@@ -87,8 +96,7 @@ class _Stripper(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            block = self._open[-1].block
-            if (block == "p" and tag != "br") or (block == tag and tag in _SELF_ENDING):
+            while tag in _ENDED_BY.get(block := self._open[-1].block, ()):
                 self.handle_endtag(block)
         elif tag == "a":
             self.handle_endtag("a")
