@@ -48,7 +48,8 @@ def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _descend(shapes: DataFrame, depth: int, tree: Tree) -> DataFrame:
     """Extend the template of each path shape by its branch at ``depth``."""
     shapes = shapes.withColumn("segment", F.coalesce(F.get("segments", depth), F.lit("")))
-    leaning = F.expr(f"if(urls >= {tree.min_urls} AND labelled >= {tree.min_labels}, int(2 * bad > labelled), -1)")
+    can_merge = f"segment != '' AND urls >= {tree.min_urls} AND labelled >= {tree.min_labels}"
+    leaning = F.expr(f"if({can_merge}, int(2 * bad > labelled), -1)")
     branches = materialize(_totals(shapes, [*_NODE, "segment"]).withColumn("leaning", leaning))
     pools = branches.groupBy(*_NODE, "leaning").agg(
         F.try_divide(F.sum("bad"), F.sum("labelled")).alias("rate"),
