@@ -30,7 +30,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind. Every row stays, and ``n_chars`` is counted again."""
-    return mask_personal_data(docs.select(*COLUMNS), Tagger.for_corpus(docs)).withColumn("n_chars", F.length("text"))
+    masked = mask_personal_data(docs.select(*COLUMNS), Tagger.for_corpus(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
