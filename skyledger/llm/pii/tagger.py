@@ -23,8 +23,8 @@ from skyledger.llm.texts import bounded_sample, chunked_udf, whole_text
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _SPANS_TYPE = pa.list_(pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.bool_()), strict=True)))
 
-_MIN_CUE_TEXTS = 5
-_MIN_CUE_SHARE = 0.5
+_MIN_CUE_TEXTS = 8
+_MIN_CUE_SHARE = 0.75
 
 
 def _matches(texts: pa.Array) -> dict[int, list[Span]]:

@@ -22,6 +22,9 @@ from skyledger.llm.texts import WORD, Words
 
 EDGE_KINDS = ADJACENT, REPEATED, SIMILAR = range(3)
 
+# The coarse shapes of words. Only names and numbers run on over several words.
+_CAPITALIZED, _NUMBER, _PUNCTUATED, _MIXED = range(1, 5)
+
 _LINE_END = "\N{PILCROW SIGN}"
 _TOKEN = re.compile(f"{WORD}|\n")
 _OUTER_PUNCTUATION = "!\"#$%&'()*,.:;<>?[]`{|}«»“”‘’"
@@ -32,14 +35,14 @@ _LENGTH_STEPS = (2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 16, 20, 28)
 def _describe(word: str) -> tuple[int, int, str]:
     """A word's coarse and fine shape, and the key that it shares with similar words."""
     if word.isalpha():
-        return 1, int(word.isupper()), word.lower()
+        return _CAPITALIZED, int(word.isupper()), word.lower()
     digits, marks = digits_of(word), "".join(sorted(set(re.findall(r"[\W_]", word))))
     if not any(map(str.isalpha, word)):
-        return 2, zlib.crc32(re.sub("[0-9]", "9", word).encode()), digits[-4:] if len(digits) >= 4 else word
+        return _NUMBER, zlib.crc32(re.sub("[0-9]", "9", word).encode()), digits[-4:] if len(digits) >= 4 else word
     key = re.sub(r"[\W_]", "", word.lstrip("@").partition("@")[0].lower().removesuffix("'s"))
     if not digits and word[0].isupper() and not marks.strip("'-"):
-        return 1, 2, key
-    return 3 + bool(digits), zlib.crc32(marks.encode()), key
+        return _CAPITALIZED, 2, key
+    return _MIXED if digits else _PUNCTUATED, zlib.crc32(marks.encode()), key
 
 
 def _skip_edges(groups: np.ndarray) -> np.ndarray:
@@ -111,8 +114,7 @@ class Tokens:
             return np.where(is_inside, of_word[numbers.values.take(places, mode="clip")], beyond)
 
         spellings = owners * len(vocabulary) + folded.dictionary_encode().indices.to_numpy()[numbers.values]
-        also_plain = pd.Series(np.delete(spellings, nodes))
-        also_plain = pd.Series(spellings[nodes]).isin(also_plain[also_plain.isin(spellings[nodes])]).to_numpy()
+        also_in_lower_case = pd.Series(spellings[nodes]).isin(np.delete(spellings, nodes)).to_numpy()
         groups, _ = pd.factorize(texts * len(vocabulary) + key_of[words])
         coarse, fine, pause, near = coarse_of[words], fine_of[words], beside(-1, pause_of, 2), beside(-1, coarse_of)
         length = np.searchsorted(_LENGTH_STEPS, pc.utf8_length(self.cores).to_numpy()[words], "right")
@@ -126,7 +128,7 @@ class Tokens:
             (share, [fine, length]),
             (share, [pause, near]),
             (share, [pause_of[words], beside(1, coarse_of)]),
-            (also_plain, []),
+            (also_in_lower_case, []),
             (matched[nodes] > 0, [matched[nodes]]),
             (cues[0] > 0, [cues[0], pause]),
             (cues[1] > 0, [cues[1], cues[0], pause, near]),
@@ -135,7 +137,7 @@ class Tokens:
         features = np.array([_hashed(slot, coarse, *parts) for slot, (_, parts) in enumerate(slots)])
         values = np.array([value for value, _ in slots], np.float32)
 
-        after = np.flatnonzero((near == coarse) & (pause == 0))
+        after = np.flatnonzero((near == coarse) & (coarse <= _NUMBER) & (pause == 0))
         skips = _skip_edges(groups)
         skip_kinds = np.where(np.equal(*spellings[nodes[skips]]), REPEATED, SIMILAR)
         kinds = np.append(np.full(len(after), ADJACENT), skip_kinds)
