@@ -25,9 +25,9 @@ def _members(level: str, path: str) -> Column:
 def member_census(responses: DataFrame) -> DataFrame:
     """How often, and from when to when, each member occurred with each JSON type in the well-formed answers."""
     members = F.concat(_members("top", "$"), _members("hourly", "$.hourly"))
-    answers = with_body_document(without_copies(responses)).where(F.col("document").isNotNull())
+    answers = with_body_document(responses).where(F.col("document").isNotNull())
     layouts = materialize(
-        answers.select("fetched_at", members.alias("members"))
+        without_copies(answers.select("response_id", "fetched_at", members.alias("members")))
         .groupBy("members")
         .agg(F.count("*").alias("answers"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName
 
+_SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+# Everything since the last match, read escape by escape, and then a surrogate escape that has no partner.
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
+
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns as the output of a one-row generator.
@@ -19,13 +24,16 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``document``: the text as a variant if it is exactly one well-formed JSON object, else null.
 
     Of repeated members the last counts. Spark offers that only as the session setting
-    ``spark.sql.variant.allowDuplicateKeys``, which this turns on.
+    ``spark.sql.variant.allowDuplicateKeys``, which this turns on. A surrogate escape without its partner reads as
+    U+FFFD. Spark's parser stops at 1,000 levels of nesting, so a deeper text counts as not well-formed.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Names that differ only in lone surrogates would be stored as equal bytes, which a variant cannot hold.
+    mended = F.when(text.contains("\\u"), F.regexp_replace(text, _UP_TO_LONE_SURROGATE, r"$1\\ufffd")).otherwise(text)
     # The parser ignores whatever follows the first value. Putting the text in an array, ahead of a marker that it
     # cannot contain, forces the parser to read all of it.
     marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]"))
+    wrapped = F.concat(F.lit("["), mended, F.lit(","), marker.cast("string"), F.lit("]"))
     parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == marker
     document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))

@@ -15,11 +15,10 @@ FAULTY_RECORDS: Columns = {**RECORDS, "faults": "array<struct<column_name string
 def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store the malformed answers in ``raw.malformed_responses``; return every answer's status and hours."""
     is_malformed = F.col("status").isin("not_json", *UNUSABLE)
-    judged = materialize(
-        parse_payloads(without_copies(responses))
-        .withColumns({"body": F.when(is_malformed, F.col("body")), "hours": hours_offered()})
-        .select(*RESPONSES, "status", "hours")
-    )
+    # Sound bodies are dropped first, so that finding copies does not shuffle them.
+    slim = {"body": F.when(is_malformed, F.col("body")), "hours": hours_offered()}
+    verdicts = parse_payloads(responses).withColumns(slim).select(*RESPONSES, "status", "hours")
+    judged = materialize(without_copies(verdicts))
     warehouse.create()
     warehouse.table("raw.malformed_responses", {**RESPONSES, "status": "string"}).publish(judged.where(is_malformed))
     return judged.select("response_id", "load_id", "city_id", "status", "hours")

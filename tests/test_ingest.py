@@ -16,6 +16,7 @@ from tests.rows import answer, city, frame, observation, record, response
 
 TWO_HOURS = ["2025-01-01T00:00", "2025-01-01T01:00"]
 SOUND = answer(TWO_HOURS)
+WITH_LONE_SURROGATES = r'{"x": {"\ud800": 1, "\ud801": 2}, ' + SOUND[1:]
 
 BODIES_BY_STATUS = {
     "not_json": [
@@ -60,6 +61,7 @@ BODIES_BY_STATUS = {
         SOUND,
         json.dumps(json.loads(SOUND), indent=4),
         '{"hourly": 1, ' + SOUND[1:],
+        WITH_LONE_SURROGATES,
         answer(["whenever"], timezone=None),
         answer(TWO_HOURS, rain=[None, None]),
         answer(TWO_HOURS, rain=[1e300, 10**40, "surplus"]),
@@ -118,6 +120,32 @@ def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
         assert (status, used) == judge_in_python(body), body
 
 
+def test_unknown_members_do_not_matter_whatever_they_escape_or_nest(spark):
+    chance, escapes = random.Random(0), [r"\ud800", r"\uD801", r"\udc00", r"\uDFFF", r"\\", r"\"", r"\u00e9", "ud800"]
+
+    def text() -> str:
+        return '"' + "".join(chance.choices(escapes, k=chance.randrange(4))) + '"'
+
+    members = [f"{text()}: {{{text()}: {text()}, {text()}: 2}}, {text()}: 3" for _ in range(2000)]
+    members += [f'"deep": {opening * 900}1{closing * 900}' for opening, closing in ("[]", ('{"a":', "}"))]
+    members.append('"long": "' + r"\ud83d\ude00\n" * 100_000 + r'\ud800"')
+    judged = parse(spark, *(f"{{{member}, {SOUND[1:]}" for member in members))
+    assert tuples(judged.groupBy("status", "hourly.time").count()) == [("ok", TWO_HOURS, len(members))]
+    too_deep = f'{{"deep": {"[" * 1500}{"]" * 1500}, {SOUND[1:]}'
+    assert tuples(parse(spark, too_deep).select("status")) == [("not_json",)]
+
+
+def test_only_lone_surrogates_are_replaced(spark):
+    body = SOUND.replace("Europe/Paris", r"\ud83d\ude00 \\ud800 \\\ud800 \ude00\ud83d")
+    assert tuples(parse(spark, body).select("timezone")) == [("😀 \\ud800 \\\ufffd \ufffd\ufffd",)]
+
+
+def test_lone_surrogates_stop_neither_drift_report(spark):
+    census = drift.member_census(frame(spark, RESPONSES, [response(body=WITH_LONE_SURROGATES)]))
+    assert tuples(census.where("NOT is_used").select("member", "json_type")) == [("x", "object")]
+    assert drift.audit_drift(frame(spark, RAW, [observation(raw_payload=WITH_LONE_SURROGATES)])).collect()
+
+
 def test_flattening_takes_the_place_from_the_registry_and_the_rest_from_the_body(spark):
     parsed = parse(
         spark,
