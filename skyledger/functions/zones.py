@@ -1,28 +1,31 @@
 """Placing a city's wall-clock time on the UTC axis."""
 
-import zoneinfo
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName, as_column
 from skyledger.functions.clock import DAY, interval
 
-# Files in the zone database that name no place.
-_NOT_ZONES = {"Factory", "localtime"}
+# IANA names that Java does not list but Spark accepts, and the prefix of those that only Java still lists.
+_FIXED_OFFSET_ZONES = ("EST", "HST", "MST")
+_RETIRED_PREFIX = "SystemV/"
 
 
 @cache
-def _zone_names() -> list[str]:
-    return sorted(zoneinfo.available_timezones() - _NOT_ZONES)
+def zone_names() -> list[str]:
+    """The IANA names known to the JVM, whose database also supplies their rules."""
+    java = SparkSession.active()._jvm.java
+    listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    return sorted({*_FIXED_OFFSET_ZONES, *(name for name in listed if not name.startswith(_RETIRED_PREFIX))})
 
 
 def known_zone(zone: ColumnOrName) -> Column:
     """The zone if it is exactly an IANA name, else null. Spark alone would also accept ``+01:00`` or ``PST``."""
     name = as_column(zone)
     # Java knows every IANA name but this alias.
-    return F.when(name == "ROC", "Asia/Taipei").when(name.isin(_zone_names()), name)
+    return F.when(name == "ROC", "Asia/Taipei").when(name.isin(zone_names()), name)
 
 
 def to_utc(time: ColumnOrName, zone: ColumnOrName) -> Column:

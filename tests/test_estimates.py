@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.analytics import queries, sketches
+from skyledger.functions.zones import zone_names
 from skyledger.quality.queries import merge_city_name_variants
 from skyledger.statements import statement
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -104,9 +105,26 @@ def test_utc_times_agree_with_python(spark, any_dir):
 
 
 def test_every_zone_name_can_be_converted(spark, tmp_path):
-    autumn_night, zones = datetime(2025, 10, 26, 2, 30), zoneinfo.available_timezones()
-    rows = [observation(city_name=zone, timezone=zone, observation_time=autumn_night) for zone in zones]
-    assert_utc_times_agree_with_python(spark, write_tables(tmp_path, weather_observations=rows))
+    """Python's zone database may be of another year than the JVM's, so here the JVM's own rules are the measure."""
+    java, nights = spark._jvm.java.time, (datetime(2025, 3, 30, 2, 30), datetime(2025, 10, 26, 2, 30))
+    known = {name: name for name in zone_names()} | {"ROC": "Asia/Taipei"}
+
+    def by_java(time: datetime, zone: str) -> tuple:
+        if zone not in known:
+            return "unknown_zone", None, None
+        rules = java.ZoneId.of(known[zone], java.ZoneId.SHORT_IDS).getRules()
+        offsets = rules.getValidOffsets(java.LocalDateTime.parse(time.isoformat())).toArray()
+        if not offsets:
+            return "skipped", None, None
+        minutes = offsets[0].getTotalSeconds() // 60
+        return "ok" if len(offsets) == 1 else "ambiguous", time - timedelta(minutes=minutes), minutes
+
+    zones = zoneinfo.available_timezones() | known.keys()
+    assert len(zones - known.keys()) < 10 and len(zones - zoneinfo.available_timezones()) < 10
+    rows = [observation(city_name=zone, timezone=zone, observation_time=time) for zone in zones for time in nights]
+    found = queries.utc_hourly_series(spark, write_tables(tmp_path, weather_observations=rows))
+    expected = [(zone, time, zone, *by_java(time, zone)) for zone in zones for time in nights]
+    assert_same_rows((row[:-1] for row in tuples(found)), expected)
 
 
 def test_spellings_are_grouped_as_python_groups_them(spark, any_dir):
