@@ -18,7 +18,7 @@ from skyledger.sources.scratch import materialize
 
 CORRECTION_FIELDS = ("latitude", "longitude", "temperature_2m")
 
-# Larger swings between days, and larger forecast errors, are faults in the data and must not steer a fit.
+# Larger swings between days, and larger forecast errors, are likely faults: such cases are clipped, but kept.
 _LARGEST_SWING_CELSIUS = 15
 _LARGEST_ERROR_CELSIUS = 5
 # A place's own forecast bias gets half its weight once it has this many training cases.
@@ -108,8 +108,9 @@ def corrected_forecasts(revisions: DataFrame, cutoff: date) -> DataFrame:
     error, lead = F.col("final_celsius") - F.col("forecast_celsius"), F.col("lead")
     phase = F.hour("observation_time") * (math.tau / 24)
     features = [lead, lead * F.sin(phase), lead * F.cos(phase)]
-    shared = fit_ridge(training.where(F.abs(error) <= _LARGEST_ERROR_CELSIUS), features, error)
-    biases = training.groupBy(*place).agg((F.sum(error - shared) / (F.count("*") + _PRIOR_CASES)).alias("bias"))
+    shared = fit_ridge(training, features, _clipped(error, _LARGEST_ERROR_CELSIUS))
+    residual = _clipped(error - shared, _LARGEST_ERROR_CELSIUS)
+    biases = training.groupBy(*place).agg((F.sum(residual) / (F.count("*") + _PRIOR_CASES)).alias("bias"))
     corrected = F.col("forecast_celsius") + shared + F.coalesce("bias", F.lit(0.0))
     scored = cases.where(~is_past).join(materialize(biases), place, "left")
     return scored.select(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from skyledger.ingest.revisions import as_revisions
 from skyledger.learning import conditions, effects, forecasts, queries
 from skyledger.models.readings import read_readings
+from skyledger.schemas import RECORDS
 from skyledger.sources import inputs
 from skyledger.statements import statement
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.rows import at, observation, write_tables
+from tests.rows import at, frame, observation, record, write_tables
 
 READINGS = f"({statement('readings')})"
 CUTOFF = queries.READINGS_CUTOFF
@@ -110,6 +111,20 @@ def test_corrections_ignore_the_final_values_they_are_scored_against(spark, awkw
     assert_same_rows(honest.drop("final_celsius"), tampered.drop("final_celsius"))
 
 
+def test_a_spike_takes_part_in_the_fit_but_barely_moves_a_correction(spark):
+    def correction(spike: float) -> float:
+        rows = [
+            record(observation_time=str(at(hour)), loaded_at=at(hour - lead), temperature_2m=celsius)
+            for hour in range(241)
+            for lead, celsius in ((48, 10), (0, spike if hour == 100 else 11))
+        ]
+        revisions = as_revisions(frame(spark, RECORDS, rows), forecasts.CORRECTION_FIELDS)
+        return forecasts.corrected_forecasts(revisions, at(240).date()).first().corrected_celsius
+
+    usual = correction(11)
+    assert usual == pytest.approx(11, abs=0.01) and 0 < abs(correction(59) - usual) < 0.1
+
+
 def test_climate_groups_are_compact_and_stable(spark, data_dir):
     measures = ("celsius", "relative_humidity_2m", "precipitation", "wind_speed_10m")
     means = ", ".join(f"(round(avg({name} * 100)) / 100)::DECIMAL(5, 2)" for name in measures)
