@@ -85,3 +85,16 @@ def compass_sector(degrees: ColumnOrName) -> Column:
     """The nearest of the eight compass sectors."""
     nearest = F.floor(as_column(degrees) * len(SECTORS) / 360 + 0.5)
     return F.get(F.lit(list(SECTORS)), F.pmod(nearest, F.lit(len(SECTORS))).cast("int"))
+
+
+def impossible_measures() -> dict[str, Column]:
+    """For each raw measure that has limits, whether physics or its scale rules its value out."""
+    return {
+        "temperature_2m": ~F.col("temperature_2m").between(*PLAUSIBLE_CELSIUS),
+        "relative_humidity_2m": ~F.col("relative_humidity_2m").between(0, 100),
+        "precipitation": F.col("precipitation") < 0,
+        "rain": (F.col("rain") < 0) | (F.col("rain") > F.col("precipitation")),
+        "weather_code": ~F.col("weather_code").between(0, 99),
+        "wind_speed_10m": F.col("wind_speed_10m") < 0,
+        "wind_direction_10m": ~F.col("wind_direction_10m").between(0, 360),
+    }

@@ -33,7 +33,7 @@ def build_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary as it would be without name twins, shared names and impossible temperatures."""
+    """The daily summary as it would be without name twins, shared names, extra readings and impossible values."""
     return summary_of_readings(read_readings(spark, data_dir))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import exact_mean
-from skyledger.functions.weather import plausible_temperature
+from skyledger.functions.weather import impossible_measures, plausible_temperature
 from skyledger.models.marts import daily_summary
 from skyledger.models.staging import current_writes, with_staged_measures
+from skyledger.operators.ranking import top_per_key
 from skyledger.operators.runs import Runs
 from skyledger.schemas import ATTRIBUTES, DAY_KEY, FIELDS
 from skyledger.sources import inputs
@@ -46,9 +47,10 @@ def daily_means(readings: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def summary_of_readings(readings: DataFrame) -> DataFrame:
-    """The daily summary with every hour counted once and implausible temperatures left out."""
-    plausible = readings.withColumn("temperature_2m", F.col("temperature_celsius"))
-    return daily_summary(with_staged_measures(plausible, *DAY_KEY))
+    """The daily summary of the earliest reading of each clock hour, with impossible values left out."""
+    hourly = top_per_key(readings, [*DAY_KEY, F.hour("observation_time")], ["observation_time"], 1)
+    possible = {name: F.when(broken, None).otherwise(F.col(name)) for name, broken in impossible_measures().items()}
+    return daily_summary(with_staged_measures(hourly.withColumns(possible), *DAY_KEY))
 
 
 def attribute_history(readings: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Diagnostics for hourly series: holes, impossible values, frozen feeds and spikes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, day_of, floor_time, interval, whole_periods
-from skyledger.functions.weather import PLAUSIBLE_CELSIUS
+from skyledger.functions.weather import impossible_measures
 from skyledger.models.readings import with_temperature
 from skyledger.models.staging import has_key
 from skyledger.operators.runs import Runs
@@ -50,21 +50,9 @@ def backfill_requests(gaps: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _impossible() -> dict[str, Column]:
-    return {
-        "temperature_2m": ~F.col("temperature_2m").between(*PLAUSIBLE_CELSIUS),
-        "relative_humidity_2m": ~F.col("relative_humidity_2m").between(0, 100),
-        "precipitation": F.col("precipitation") < 0,
-        "rain": (F.col("rain") < 0) | (F.col("rain") > F.col("precipitation")),
-        "weather_code": ~F.col("weather_code").between(0, 99),
-        "wind_speed_10m": F.col("wind_speed_10m") < 0,
-        "wind_direction_10m": ~F.col("wind_direction_10m").between(0, 360),
-    }
-
-
 def impossible_values(readings: DataFrame) -> DataFrame:
     """One row per reading and measure whose value physics or the measure's scale rules out."""
-    rules = _impossible()
+    rules = impossible_measures()
     offending = [F.when(broken, F.col(name).cast("decimal(12,2)")).alias(name) for name, broken in rules.items()]
     values = readings.select(*HOUR_KEY, *offending).unpivot(list(HOUR_KEY), list(rules), "measure", "value")
     return values.where(F.col("value").isNotNull())

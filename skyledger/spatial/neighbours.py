@@ -75,7 +75,8 @@ def disagreeing_hours(
 def agreement(readings: DataFrame, cities: DataFrame, min_hours: int = 24) -> DataFrame:
     """For each city and neighbour: shared hours, mean difference and, given ``min_hours``, Pearson's correlation."""
     links = nearest_cities(cities)
-    # ``corr`` raises when a side is constant.
+    # ``corr`` raises when a side is constant, and merged partial sums leave such a side a deviation just above zero.
+    both_vary = (F.min("own") < F.max("own")) & (F.min("theirs") < F.max("theirs"))
     correlation = F.try_divide(F.covar_pop("own", "theirs"), F.stddev_pop("own") * F.stddev_pop("theirs"))
     figures = (
         per_neighbour(_hours_side_by_side(readings, cities, links))
@@ -84,7 +85,7 @@ def agreement(readings: DataFrame, cities: DataFrame, min_hours: int = 24) -> Da
         .agg(
             F.count("*").alias("shared_hours"),
             exact_mean(F.col("own") - F.col("theirs"), "decimal(6,2)").alias("mean_difference_celsius"),
-            F.when(F.count("*") >= min_hours, correlation).alias("correlation"),
+            F.when((F.count("*") >= min_hours) & both_vary, correlation).alias("correlation"),
         )
     )
     return (
