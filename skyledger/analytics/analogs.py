@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import is_on_the_hour
 from skyledger.models.readings import with_temperature
-from skyledger.operators.similarity import approximate_nearest
+from skyledger.operators.similarity import approximate_nearest, nearest_in_pivot_tree
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.scratch import materialize
 
@@ -25,11 +25,16 @@ def temperature_curves(readings: DataFrame) -> DataFrame:
     )
 
 
-def analog_days(readings: DataFrame, cutoff: date, tolerance: float = 1.25) -> DataFrame:
-    """For each curve from ``cutoff`` on, an earlier curve at most ``tolerance`` times as far as the nearest."""
+def analog_days(readings: DataFrame, cutoff: date, tolerance: float | None = None) -> DataFrame:
+    """For each curve from ``cutoff`` on, an earlier curve that is nearly always the nearest or close to it.
+
+    A ``tolerance`` guarantees that none is more than that many times as far as the nearest, but scales far worse.
+    """
     curves = materialize(temperature_curves(readings).select(F.struct(*DAY_KEY).alias("id"), "vector"))
     is_past = F.col("id.observation_date") < cutoff
-    return approximate_nearest(curves.where(~is_past), curves.where(is_past), tolerance).select(
+    recent, past = curves.where(~is_past), curves.where(is_past)
+    matches = approximate_nearest(recent, past, tolerance) if tolerance else nearest_in_pivot_tree(recent, past)
+    return matches.select(
         "id.*",
         F.col("match.city_name").alias("analog_city"),
         F.col("match.observation_date").alias("analog_date"),

@@ -7,7 +7,7 @@ from skyledger.functions.clock import DAY, HOUR, MINUTE, is_on_the_hour, period_
 from skyledger.functions.decimals import TOTAL, exact_ratio
 from skyledger.functions.zones import clock_status, known_zone, to_utc
 from skyledger.models.readings import with_temperature
-from skyledger.operators.windows import Span, trailing, value_at, with_spans
+from skyledger.operators.windows import Span, value_at, with_spans, with_trailing
 from skyledger.schemas import HOUR_KEY
 from skyledger.sources.scratch import materialize
 
@@ -16,16 +16,17 @@ _HOURS_PER_CHUNK = 1024
 
 def trailing_day(readings: DataFrame) -> DataFrame:
     """Each reading with the figures of the 24 hours that end with it, and its pressure change over three hours."""
-    spans = {
-        "readings_24h": trailing(F.count("*"), DAY),
-        "min_temperature_24h": trailing(F.min("temperature_celsius"), DAY),
-        "max_temperature_24h": trailing(F.max("temperature_celsius"), DAY),
-        "degrees": trailing(F.sum("temperature_celsius"), DAY),
-        "temperatures": trailing(F.count("temperature_celsius"), DAY),
-        "precipitation_24h": trailing(F.sum("precipitation"), DAY),
-        "earlier_pressure": value_at("surface_pressure", -3 * HOUR),
+    figures = {
+        "readings_24h": (F.count, "observation_time"),
+        "min_temperature_24h": (F.min, "temperature_celsius"),
+        "max_temperature_24h": (F.max, "temperature_celsius"),
+        "degrees": (F.sum, "temperature_celsius"),
+        "temperatures": (F.count, "temperature_celsius"),
+        "precipitation_24h": (F.sum, "precipitation"),
     }
-    return with_spans(readings, ["city_name"], "observation_time", spans).select(
+    needed = readings.select(*HOUR_KEY, "temperature_celsius", "precipitation", "surface_pressure")
+    spans = {"earlier_pressure": value_at("surface_pressure", -3 * HOUR)}
+    return with_trailing(needed, ["city_name"], "observation_time", DAY, figures, spans).select(
         *HOUR_KEY,
         "readings_24h",
         "min_temperature_24h",

@@ -21,6 +21,8 @@ _TOP_LEVEL = math.ceil(math.log2(2 * EARTH_RADIUS_M))
 # Distances are ranked in whole metres, so a point this much further away can still tie.
 _ROUNDING_SLACK_M = 1.001
 
+_POINTS_PER_SHARD = 200_000
+
 
 def _side() -> Column:
     return F.pow(F.lit(2), "level")
@@ -52,6 +54,17 @@ def _search_radii(points: DataFrame, needed: int) -> DataFrame:
     return points.select("position").distinct().join(radii, "position", "left").fillna(within_finest_cube)
 
 
+def _shards_by_level(filed: DataFrame) -> Column:
+    """Into how many shards the cubes of a row's level are dealt, so that even the fullest is no hot key.
+
+    An isolated point searches at a coarse level, where one cube may hold most others. Only a bounded number of points
+    can be that isolated around any cube, so the comparisons stay linear and need only be spread over tasks.
+    """
+    fullest = filed.groupBy("level", "cube").count().groupBy("level").max("count")
+    shards = {level: math.ceil(points / _POINTS_PER_SHARD) for level, points in fullest.collect()}
+    return F.get(F.lit([shards.get(level, 1) for level in range(_TOP_LEVEL + 1)]), "level")
+
+
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """The ``count`` nearest other points of each ``id``: ``rank`` from 1, ``neighbour_id`` and ``distance_m``.
 
@@ -61,13 +74,15 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     # Of the points at one spot only the lowest ids can be anyone's neighbour, and all share one search.
     eligible = materialize(top_per_key(points, ["position"], ["id"], needed, "_rank").select("id", "position"))
     spots = materialize(_search_radii(eligible, needed).withColumnRenamed("position", "spot"))
-    levels = [level for (level,) in spots.select("level").distinct().collect()]
+    filed = _in_cubes(eligible, [level for (level,) in spots.select("level").distinct().collect()])
+    shards = _shards_by_level(filed)
 
     reach = F.col("radius") + _ROUNDING_SLACK_M
     candidates = (
         spots.withColumn("cube", F.explode(cubes_around("spot", "spot", reach, _side())))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         # Spark estimates an exploded side at its size before exploding, and would broadcast it on that basis.
-        .join(_in_cubes(eligible, levels).hint("merge"), ["level", "cube"])
+        .join(filed.withColumn("shard", F.pmod(F.hash("id"), shards)).hint("merge"), ["level", "cube", "shard"])
         .where(chord_m("spot", "position") <= reach)
         .select("spot", distance_m("spot", "position").alias("distance_m"), F.col("id").alias("neighbour_id"))
     )

@@ -1,7 +1,8 @@
-"""Approximate nearest vectors, with a guaranteed bound on how much nearer the best match could be.
+"""Approximate nearest vectors, among the Voronoi cells of sampled pivots.
 
-The corpus is divided into the Voronoi cells of sampled pivots. A query searches its own cell first, and then only
-the cells whose boundary is so close that they could hold a clearly better match.
+:func:`approximate_nearest` guarantees a bound for every query, at a cost that grows like N^1.5. A query searches its
+own cell first, and then only the cells whose boundary is so close that they could hold a clearly better match.
+:func:`nearest_in_pivot_tree` guarantees none, but its cost grows like N log N.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from skyledger.operators.ranking import top_per_key
 from skyledger.sources.scratch import materialize
 
 # The pivots are broadcast, so their number is bounded. Beyond it cells grow, and are split into more shards.
@@ -55,18 +57,20 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def _best_matches(queries: pa.Table, corpus: pa.Table) -> pa.Table:
-    best, distances = np.empty(0, np.int64), np.empty(0)
+def _best_matches(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
+    asking, best, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if queries.num_rows and corpus.num_rows:
-        points, targets = _matrix(queries), _matrix(corpus)
-        best = _nearest(points, targets)
-        distances = np.linalg.norm(points - targets[best], axis=1)
-    answered = queries.select(["id", "vector", "cell"]).slice(0, len(best))
+        points, targets, count = _matrix(queries), _matrix(corpus), min(count, corpus.num_rows)
+        parts = (_squared_distances(points[part], targets) for part in _slices(len(points), len(targets)))
+        best = np.concatenate([squared.argpartition(count - 1, axis=1)[:, :count].ravel() for squared in parts])
+        asking = np.repeat(np.arange(len(points)), count)
+        distances = np.linalg.norm(points[asking] - targets[best], axis=1)
+    answered = queries.select(["id", "vector", "cell"]).take(asking)
     return answered.append_column("match", corpus["id"].take(best)).append_column("distance", pa.array(distances))
 
 
-def _search_cells(queries: DataFrame, corpus: DataFrame, rows_per_shard: int) -> DataFrame:
-    """The best match of each query in each shard of its ``cell``. Both sides are sharded, so no task is unbounded."""
+def _search_cells(queries: DataFrame, corpus: DataFrame, rows_per_shard: int, count: int = 1) -> DataFrame:
+    """Each query's best matches in each shard of its ``cell``. Both sides are sharded, so no task is unbounded."""
 
     def shard_counts(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_shard).alias(f"{side}_shards"))
@@ -85,7 +89,7 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, rows_per_shard: int) ->
     found = [StructField("match", corpus.schema["id"].dataType), StructField("distance", DoubleType())]
     schema = StructType([*queries.select("id", "vector", "cell").schema, *found])
     paired = tiles(queries, "query", "corpus").cogroup(tiles(corpus, "corpus", "query"))
-    return paired.applyInArrow(_best_matches, schema)
+    return paired.applyInArrow(lambda asking, offered: _best_matches(asking, offered, count), schema)
 
 
 def approximate_nearest(
@@ -124,3 +128,28 @@ def approximate_nearest(
     second = _search_cells(first.select("id", "vector", F.explode("rivals").alias("cell")), indexed, rows_per_shard)
     candidates = first.drop("rivals").unionByName(second)
     return candidates.groupBy("id").agg(F.min(F.struct("distance", "match")).alias("best")).select("id", "best.*")
+
+
+def nearest_in_pivot_tree(queries: DataFrame, corpus: DataFrame, fan_out: int = 64, beam: int = 16) -> DataFrame:
+    """For each query ``id``, a near corpus id as ``match`` and their Euclidean ``distance``.
+
+    Each level of the tree is a sample of the corpus, ``fan_out`` times as large as the level above, and every row
+    hangs under its nearest pivot. A query follows its ``beam`` nearest pivots down, so on each level it meets about
+    ``beam * fan_out`` vectors, whatever the size of the corpus. A corpus no larger than that is searched exactly.
+    """
+    rows = materialize(corpus.groupBy("vector").agg(F.min("id").alias("id")))
+    size = rows.count()
+    rows, asking = (side.withColumn("cell", F.lit(0).cast("bigint")) for side in (rows, queries))
+    under_match = ["id", "vector", F.xxhash64("match").alias("cell")]
+    for level in range(math.ceil(math.log(max(size / beam, 1), fan_out)) - 1, 0, -1):
+        # A pivot stays one on all lower levels, so no cell is left without any.
+        is_sampled = F.pmod(F.xxhash64("id"), F.lit(fan_out**level)) == 0
+        pivots = rows.where(is_sampled)
+        if pivots.isEmpty():
+            continue
+        near = _search_cells(asking, pivots, _ROWS_PER_SHARD // beam, beam)
+        asking = materialize(top_per_key(near, ["id"], ["distance", "match"], beam).select(*under_match))
+        others = _search_cells(rows.where(~is_sampled), pivots, _ROWS_PER_SHARD).select(*under_match)
+        rows = materialize(others.unionByName(pivots.withColumn("cell", F.xxhash64("id"))))
+    best = F.min(F.struct("distance", "match")).alias("best")
+    return _search_cells(asking, rows, _ROWS_PER_SHARD).groupBy("id").agg(best).select("id", "best.*")

@@ -4,7 +4,7 @@ A series is cut into blocks of time. Each block also borrows the rows just outsi
 see, so blocks are independent and results are exact.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from skyledger.functions import ColumnOrName
 from skyledger.functions.clock import MICROSECOND, WEEK, micros
 
 _NO_TIME = timedelta(0)
+_PERIODS_PER_BLOCK = 7
 
 
 class Span(NamedTuple):
@@ -55,14 +56,60 @@ def in_blocks(
     )
 
 
-def with_spans(rows: DataFrame, keys: Sequence[str], time: str, spans: Mapping[str, Span]) -> DataFrame:
-    """Add one column per span, computed among the rows that share ``keys``."""
-    before = max(_NO_TIME, *(-span.start for span in spans.values()))
-    after = max(_NO_TIME, *(span.end for span in spans.values()))
+def _over_blocks(keys: Sequence[str], spans: Mapping[str, Span]) -> dict[str, Column]:
     series = Window.partitionBy(*keys, "block").orderBy("micros")
-    figures = {
+    return {
         name: span.aggregate.over(series.rangeBetween(span.start // MICROSECOND, span.end // MICROSECOND))
         for name, span in spans.items()
     }
+
+
+def with_spans(rows: DataFrame, keys: Sequence[str], time: str, spans: Mapping[str, Span]) -> DataFrame:
+    """Add one column per span, computed among the rows that share ``keys``."""
+    before = max(_NO_TIME, *(-span.start for span in spans.values()))
+    after = max(_NO_TIME, *(span.end for span in spans.values()))
     blocks = in_blocks(rows, time, WEEK, before, after)
-    return blocks.withColumns(figures).where("is_own").drop("block", "micros", "is_own")
+    return blocks.withColumns(_over_blocks(keys, spans)).where("is_own").drop("block", "micros", "is_own")
+
+
+def _sum_of(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+# How an aggregate's results for two parts of a period give its result for the whole.
+_MERGES = {F.count: _sum_of, F.sum: _sum_of, F.min: F.least, F.max: F.greatest}
+
+
+def with_trailing(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    length: timedelta,
+    figures: Mapping[str, tuple[Callable[[Column], Column], str]],
+    spans: Mapping[str, Span] | None = None,
+) -> DataFrame:
+    """Add figures, each a count, sum, min or max of a column over the row and those less than ``length`` before it.
+
+    Spark computes a sliding frame anew for every row. Here time is cut into periods of that length instead, so a row's
+    frame is the start of its own period and the end of the one before: two running aggregates, however dense the rows.
+    ``spans`` that reach no further back than ``length`` can share the shuffle.
+    """
+    width = length // MICROSECOND
+    blocks = in_blocks(rows, time, _PERIODS_PER_BLOCK * length, length).withColumns(_over_blocks(keys, spans or {}))
+    periods = blocks.withColumn("is_carried", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "phase": F.pmod("micros", F.lit(width)),
+            "period": F.expr(f"micros - pmod(micros, {width}) + if(is_carried, {width}, 0)"),
+        }
+    )
+    in_period = Window.partitionBy(*keys, "block", "period")
+    so_far = in_period.orderBy("phase").rangeBetween(Window.unboundedPreceding, 0)
+    still_inside = in_period.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def figure(aggregate: Callable[[Column], Column], name: str) -> Column:
+        own, carried = (aggregate(F.when(F.col("is_carried") == side, F.col(name))) for side in (False, True))
+        return _MERGES[aggregate](own.over(so_far), carried.over(still_inside))
+
+    inside = periods.where((F.col("period") - F.col("block")).between(0, (_PERIODS_PER_BLOCK - 1) * width))
+    computed = inside.withColumns({name: figure(*definition) for name, definition in figures.items()})
+    return computed.where("NOT is_carried").select(*rows.columns, *figures, *(spans or ()))

@@ -14,9 +14,9 @@ from skyledger.functions.clock import DAY, HOUR, MINUTE, interval
 from skyledger.operators.components import with_component
 from skyledger.operators.ranking import with_positions
 from skyledger.operators.runs import Runs
-from skyledger.operators.similarity import approximate_nearest
+from skyledger.operators.similarity import approximate_nearest, nearest_in_pivot_tree
 from skyledger.operators.upsert import upsert, with_fresh_ids
-from skyledger.operators.windows import trailing, value_at, with_spans
+from skyledger.operators.windows import trailing, value_at, with_spans, with_trailing
 from tests.compare import assert_same_rows, linked_groups, tuples
 from tests.rows import at
 
@@ -126,3 +126,28 @@ def test_no_match_is_further_than_the_tolerance_allows(spark, tolerance):
         distances = np.linalg.norm(corpus - queries[row.id], axis=1)
         assert math.isclose(row.distance, distances[row.match])
         assert row.distance <= tolerance * distances.min() + 1e-9
+
+
+def test_a_deep_pivot_tree_finds_nearly_best_matches_even_in_noise(spark, many_partitions):
+    chance = np.random.default_rng(0)
+    corpus, queries = np.vstack([chance.normal(size=(8000, 24)), np.ones((4000, 24))]), chance.normal(size=(200, 24))
+    sides = [table(spark, "id vector", enumerate(vectors.tolist())) for vectors in (queries, corpus)]
+    found = nearest_in_pivot_tree(*sides, fan_out=16).toPandas().sort_values("id")
+    distances = np.array([np.linalg.norm(corpus - query, axis=1) for query in queries])
+    assert found.distance.tolist() == pytest.approx(distances[np.arange(200), found.match])
+    assert np.mean(found.distance <= 1.25 * distances.min(axis=1)) >= 0.95
+
+
+def test_trailing_figures_equal_sliding_frames(spark, many_partitions):
+    chance = random.Random(0)
+    rows = [(key, at(chance.randrange(-900, 900) / 2), chance.choice([None, *range(50)])) for key in "ab" * 400]
+    rows, aggregates = table(spark, "key time value", rows), (F.count, F.sum, F.min, F.max)
+    figures = {aggregate.__name__: (aggregate, "value") for aggregate in aggregates}
+    spans = {aggregate.__name__: trailing(aggregate("value"), DAY) for aggregate in aggregates}
+    assert_same_rows(with_trailing(rows, ["key"], "time", DAY, figures), with_spans(rows, ["key"], "time", spans))
+
+
+def test_trailing_figures_cope_with_a_reading_every_second(spark):
+    rows = spark.range(200_000).selectExpr("id", "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS time")
+    found = with_trailing(rows, [], "time", DAY, {"oldest": (F.min, "id")})
+    assert found.where("oldest = greatest(id - 86399, 0)").count() == 200_000

@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from skyledger.operators import nearest
 from skyledger.spatial import queries
 from skyledger.statements import statement
 from tests.compare import assert_matches_statement, assert_same_rows, linked_groups, run_sql
@@ -37,6 +38,13 @@ def test_grid_searches_equal_comparing_all_pairs(spark, tmp_path, name, places):
     assert_matches_statement(getattr(queries, name)(spark, folder), name, folder)
 
 
+def test_sharding_full_cubes_changes_no_neighbour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nearest, "_POINTS_PER_SHARD", 20)
+    cities = [city(latitude=north, longitude=east) for north, east in uneven_map()]
+    folder = write_tables(tmp_path, city_registry=cities)
+    assert_matches_statement(queries.nearest_cities(spark, folder), "nearest_cities", folder)
+
+
 def test_storm_systems_equal_a_flood_fill(spark, any_dir):
     by_cell = {}
     for row in run_sql(any_dir, f"FROM ({statement('readings')}) WHERE precipitation > 5").to_pylist():
