@@ -12,14 +12,14 @@ from skyledger import schemas
 from skyledger.operators.checks import ChecksFailed, enforce
 from skyledger.plans import build, load, serve
 from skyledger.plans.check import check_layers
-from skyledger.plans.poll import poll_forecasts
+from skyledger.plans.poll import FetchesFailed, poll_forecasts
 from skyledger.plans.refresh import refresh
 from skyledger.plans.run_log import RunLog
 from skyledger.session import create_session
 from skyledger.sources.cities import city_list
 from skyledger.sources.database import Database
 from skyledger.sources.inputs import read_parquet
-from skyledger.sources.service import FORECAST_URL, ForecastService
+from skyledger.sources.service import ATTEMPTS, FORECAST_URL, ForecastService
 from skyledger.sources.warehouse import MartMissing, Warehouse
 from skyledger.streaming.failures import OutageSessions, RetryRecovery
 from skyledger.streaming.forecasts import LatestForecasts, LiveDailySummary, PrecipitationAlerts
@@ -59,7 +59,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    if args.city_buckets:
+        warehouse.split_raw(args.city_buckets)
+    return warehouse
 
 
 def _cities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -69,13 +72,19 @@ def _cities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load_input(warehouse: Warehouse, args: argparse.Namespace) -> load.LoadResult:
     spark = warehouse.spark
     if args.records:
-        return load.load_records(warehouse, read_parquet(spark, args.records, schemas.RECORDS))
-    return load.load_responses(warehouse, read_parquet(spark, args.responses, schemas.RESPONSES), _cities(spark, args))
+        result = load.load_records(warehouse, read_parquet(spark, args.records, schemas.RECORDS))
+    else:
+        responses = read_parquet(spark, args.responses, schemas.RESPONSES)
+        result = load.load_responses(warehouse, responses, _cities(spark, args), args.attempts)
+    if result.rejected_loads and not result.loaded_records:
+        raise load.NothingLoaded(f"No record was loaded, and {result.rejected_loads} loads were rejected.")
+    return result
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ask the forecast service about every city and land its answers."""
-    poll_forecasts(spark, args.landing, ForecastService(url=args.url, tasks=args.tasks), _cities(spark, args))
+    """Ask the forecast service about every city and land its answers; the exit status is 1 if any fetch fails."""
+    service = ForecastService(url=args.url, attempts=args.attempts, tasks=args.tasks)
+    poll_forecasts(spark, args.landing, service, _cities(spark, args), must_succeed=True)
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +93,7 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert answers or flat records into the raw table."""
+    """Upsert answers or flat records into the raw table; the exit status is 1 if all loads are rejected."""
     warehouse = _warehouse(spark, args)
     result = _load_input(warehouse, args)
     if args.update_marts:
@@ -121,7 +130,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the files that have landed since the stream last ran."""
     job, warehouse = _STREAMS[args.name], _warehouse(spark, args)
     stream = job(warehouse, _cities(spark, args)) if job in _STREAMS_WITH_CITIES else job(warehouse)
-    stream.run(Feed(args.landing, args.files_per_batch))
+    stream.run(Feed(args.landing, args.bytes_per_batch))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,9 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="root folder of the warehouse")
     warehouse.add_argument("--prefix", default="", help="put before the names of its namespaces in the catalog")
+    warehouse.add_argument("--city-buckets", type=int, help="folders per date, if the raw table is yet to be created")
     cities = argparse.ArgumentParser(add_help=False)
     cities.add_argument("--cities", help="Parquet registry of places; the built-in list by default")
-    waiting = argparse.ArgumentParser(add_help=False)
+    attempts = argparse.ArgumentParser(add_help=False)
+    attempts.add_argument("--attempts", type=int, default=ATTEMPTS, help="how often a poll tries each city")
+    waiting = argparse.ArgumentParser(add_help=False, parents=[attempts])
     source = waiting.add_mutually_exclusive_group(required=True)
     source.add_argument("--responses", help="Parquet answers of the service, as landed by poll")
     source.add_argument("--records", help="Parquet flat records")
@@ -152,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    poll = add("poll", _poll, cities)
+    poll = add("poll", _poll, cities, attempts)
     poll.add_argument("landing", help="folder to which the answers are added")
     poll.add_argument("--url", default=FORECAST_URL, help="endpoint of the forecast service")
     poll.add_argument("--tasks", type=int, default=ForecastService.tasks, help="tasks that send requests at once")
@@ -168,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, warehouse, cities)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("landing", help="folder in which the Parquet files land")
-    stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    stream.add_argument("--bytes-per-batch", type=int, default=Feed.bytes_per_batch)
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder that holds the input tables")
@@ -183,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or create_session(), args)
-    except (ChecksFailed, MartMissing) as problem:
+    except (ChecksFailed, FetchesFailed, MartMissing, load.NothingLoaded) as problem:
         log.error("%s: %s", type(problem).__name__, problem)
         return 1
     return 0

@@ -16,6 +16,11 @@ def wrapped_longitude(whole_degrees: Column) -> Column:
     return F.pmod(whole_degrees.cast("int") + 180, F.lit(360)) - 180
 
 
+def is_on_earth(latitude: str, longitude: str) -> Column:
+    """Whether two columns of degrees name a possible place."""
+    return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
+
+
 def position(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     """Metres from the Earth's centre along three axes: a frame with no date line and no special poles."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -13,38 +13,42 @@ from skyledger.ingest.payloads import with_body_document
 from skyledger.operators.ranking import top_per_key
 from skyledger.sources.cities import City, city_list
 from skyledger.sources.scratch import materialize
-from skyledger.sources.service import RETRY_PAUSES_S
+from skyledger.sources.service import ATTEMPTS, pauses_s
 
 FETCH_KEY = ("load_id", "city_id")
-MAX_ATTEMPTS = len(RETRY_PAUSES_S) + 1
 
 
-def first_successes(attempts: DataFrame, succeeded: Column, details: Sequence[str] = ()) -> DataFrame:
+def first_successes(
+    attempts: DataFrame, succeeded: Column, details: Sequence[str] = (), allowed: int = ATTEMPTS
+) -> DataFrame:
     """Per load and city, the ``attempt``, ``response_id`` and ``details`` of the first success; nulls if none.
 
-    If an attempt was answered more than once, the lowest ``response_id`` is its answer.
+    If an attempt was answered more than once, the lowest ``response_id`` is its answer. Only the first ``allowed``
+    attempts count.
     """
     reported = ["attempt", "response_id", *details]
     slim = attempts.select(*FETCH_KEY, *reported, succeeded.alias("succeeded"))
     answers = top_per_key(slim, [*FETCH_KEY, "attempt"], ["response_id"], 1)
-    counts = F.col("succeeded") & F.col("attempt").between(1, MAX_ATTEMPTS)
+    counts = F.col("succeeded") & F.col("attempt").between(1, allowed)
     first = F.min(F.when(counts, F.struct(*reported)))
     return answers.groupBy(*FETCH_KEY).agg(first.alias("first")).select(*FETCH_KEY, "first.*")
 
 
-def settle_fetches(responses: DataFrame, cities: DataFrame | Sequence[City] | None = None) -> DataFrame:
+def settle_fetches(
+    responses: DataFrame, cities: DataFrame | Sequence[City] | None = None, allowed: int = ATTEMPTS
+) -> DataFrame:
     """The outcome of every fetch: attempts used, seconds waited, the accepted body, and whether its load aborts.
 
     ``responses`` is the source of answers. ``cities`` only supplies names, and defaults to the built-in list.
     Outcomes are decided on narrow rows, and only the accepted bodies are joined back.
     """
-    fetches = materialize(first_successes(with_body_document(responses), F.col("document").isNotNull()))
+    fetches = materialize(first_successes(with_body_document(responses), F.col("document").isNotNull(), (), allowed))
     succeeded = F.col("response_id").isNotNull()
     loads = materialize(fetches.groupBy("load_id").agg(F.bool_or(~succeeded).alias("load_aborted")))
     names = city_list(responses.sparkSession, cities).select("city_id", F.col("name").alias("city_name"))
     bodies = responses.select(*FETCH_KEY, "response_id", "body").dropDuplicates([*FETCH_KEY, "response_id"])
-    attempts = F.coalesce("attempt", F.lit(MAX_ATTEMPTS))
-    waited_before_attempt = F.lit(list(accumulate(RETRY_PAUSES_S, initial=0)))
+    attempts = F.coalesce("attempt", F.lit(allowed))
+    waited_before_attempt = F.lit(list(accumulate(pauses_s(allowed))))
     return (
         fetches.join(loads, "load_id")
         .join(names, "city_id", "left")

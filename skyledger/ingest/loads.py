@@ -10,6 +10,7 @@ from skyledger.ingest.payloads import FAILED, UNUSABLE, flatten_hourly, parse_pa
 from skyledger.ingest.records import audit_json, is_valid, typed
 from skyledger.schemas import ATTRIBUTES, FIELDS, MEASURES
 from skyledger.sources.scratch import materialize
+from skyledger.sources.service import ATTEMPTS
 
 # The order in which records apply. Each list also identifies a record, so rows equal in it are copies.
 RECORD_ORDER = ("loaded_at", "record_id", "load_id")
@@ -19,14 +20,14 @@ POLL_ORDER = ("loaded_at", "load_id", "city_id", "position")
 UPDATED = (*MEASURES, "ingested_at")
 
 
-def unpack_polls(responses: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
+def unpack_polls(responses: DataFrame, cities: DataFrame, attempts: int = ATTEMPTS) -> tuple[DataFrame, DataFrame]:
     """The records in the accepted answers of each load, and one row per load with the ``reason`` to refuse it.
 
     The reason is null for a sound load. A load's time is that of its last accepted answer. All of this is decided
     on narrow rows, so the hourly arrays take part in a single join.
     """
     payloads = materialize(parse_payloads(without_copies(responses)).drop("body"))
-    accepted = first_successes(payloads, ~F.col("status").isin(*FAILED), ["fetched_at", "status"])
+    accepted = first_successes(payloads, ~F.col("status").isin(*FAILED), ["fetched_at", "status"], attempts)
     fetches = materialize(with_city(accepted, cities))
     trouble = (
         F.when(F.col("response_id").isNull(), "fetch_failed")
@@ -45,7 +46,7 @@ def unpack_polls(responses: DataFrame, cities: DataFrame) -> tuple[DataFrame, Da
 def judge_loads(records: DataFrame, order: Sequence[str], refusals: DataFrame | None = None) -> DataFrame:
     """Per load, its distinct ``records``, its ``invalid_records``, and the ``reason`` to reject it, if any.
 
-    ``refusals`` adds loads and reasons known from elsewhere, such as a failed fetch.
+    ``refusals`` lists all loads, even those without records, with reasons known from elsewhere, such as a failed fetch.
     """
     judged = records.select(*order, is_valid().alias("is_valid")).distinct()
     loads = judged.groupBy("load_id").agg(
@@ -54,7 +55,7 @@ def judge_loads(records: DataFrame, order: Sequence[str], refusals: DataFrame |
     reason = F.when(F.col("invalid_records") > 0, "invalid_record")
     if refusals is None:
         return materialize(loads.withColumn("reason", reason))
-    with_refused = loads.join(refusals, "load_id", "full").fillna(0)
+    with_refused = loads.join(refusals, "load_id", "right").fillna(0)
     return materialize(with_refused.withColumn("reason", F.coalesce("reason", reason)))
 
 
@@ -64,24 +65,30 @@ def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def net_writes(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """What applying valid records in ``order`` amounts to: one raw row, without an id, per city and hour.
+    """What applying valid records in ``order`` amounts to, per city and hour.
 
-    The first record gives the attributes and the audit copy; the last gives the measures and the ingest time.
-    ``first_source`` and ``last_source`` hold their places in the order. Records are folded before they are typed
-    or serialized, so that work is done once per key rather than once per revision, and copies are harmless.
+    The last record gives the measures and the ingest time, and the ``first`` is kept as it came. ``first_source`` and
+    ``last_source`` hold their places in the order. Records are folded before they are typed, so that work is done once
+    per key rather than once per revision, and copies are harmless.
     """
     source = F.struct(*order).alias("source")
     others = [name for name in FIELDS if name != "city_name"]
     folded = records.groupBy("city_name", typed("observation_time").alias("hour")).agg(
         F.min(F.struct(source, *others)).alias("first"), F.max(F.struct(source, *MEASURES)).alias("last")
     )
-    from_first = folded.select("city_name", "hour", "last", "first.*").select(
+    return folded.select("city_name", "hour", "first", "last.*").select(
         "city_name",
-        *(typed(name).alias(name) for name in ATTRIBUTES),
         F.col("hour").alias("observation_time"),
-        audit_json().alias("raw_payload"),
-        F.col("source").alias("first_source"),
-        "last.*",
+        *(typed(name).alias(name) for name in MEASURES),
+        F.col("source.loaded_at").alias("ingested_at"),
+        "first",
+        F.col("first.source").alias("first_source"),
+        F.col("source").alias("last_source"),
     )
-    from_last = {"ingested_at": F.col("source.loaded_at"), **{name: typed(name) for name in MEASURES}}
-    return from_first.withColumns(from_last).withColumnRenamed("source", "last_source")
+
+
+def with_first_write(writes: DataFrame) -> DataFrame:
+    """Replace the ``first`` record of :func:`net_writes` by what a new row takes from it: attributes and audit copy."""
+    unpacked = writes.select(F.struct(*writes.drop("first").columns).alias("write"), "city_name", "first.*")
+    attributes = (typed(name).alias(name) for name in ATTRIBUTES)
+    return unpacked.select("write.*", *attributes, audit_json().alias("raw_payload"))

@@ -1,5 +1,6 @@
 """The rules a flat record must meet to enter the raw table. Parquet enforces none, so they are checked here."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +52,9 @@ def _fault(name: str) -> Column:
     return fault if name in MEASURES else F.when(value.isNull(), "missing").otherwise(fault)
 
 
-def is_valid() -> Column:
-    """Whether a record meets every rule."""
-    return F.coalesce(*(_fault(name) for name in FIELDS)).isNull()
+def is_valid(fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a record meets every rule for these fields."""
+    return F.coalesce(*map(_fault, fields)).isNull()
 
 
 def faults() -> Column:

@@ -22,16 +22,29 @@ _AVERAGED = (
 )
 
 
-def city_dimension(staged: DataFrame) -> DataFrame:
-    """One row per distinct name, country, coordinates and zone, with its key and the span it was tracked for."""
-    spans = staged.groupBy(*PLACE).agg(
-        F.count_distinct("observation_date").alias("total_days_tracked"),
+def place_days(staged: DataFrame) -> DataFrame:
+    """The first and latest time of each place and date: all that the dimension needs to know of the hours."""
+    return staged.groupBy(*PLACE, "observation_date").agg(
         F.min("observation_time").alias("first_observation_at"),
         F.max("observation_time").alias("latest_observation_at"),
     )
+
+
+def dimension_of_days(days: DataFrame) -> DataFrame:
+    """The :func:`city_dimension`, from :func:`place_days`."""
+    spans = days.groupBy(*PLACE).agg(
+        F.count("observation_date").alias("total_days_tracked"),
+        F.min("first_observation_at").alias("first_observation_at"),
+        F.max("latest_observation_at").alias("latest_observation_at"),
+    )
     return spans.withColumn("city_key", city_key("city_name")).select(*DIMENSION)
 
 
+def city_dimension(staged: DataFrame) -> DataFrame:
+    """One row per distinct name, country, coordinates and zone, with its key and the span it was tracked for."""
+    return dimension_of_days(place_days(staged))
+
+
 def hourly_facts(enriched: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every enriched hour, once per dimension row of its name; ``city_key`` is null if there is none."""
     keys = dimension.select(folded_name("city_name").alias("folded_name"), "city_key")

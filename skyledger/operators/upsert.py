@@ -1,6 +1,6 @@
 """Insert-or-update on immutable data, where the first write fixes some columns and the last write the others."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,21 +31,33 @@ def fold_writes(
     return folded.select("*", "_first.*", "_last.*").drop("_first", "_last")
 
 
-def upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
+def upsert(
+    existing: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    updated: Sequence[str] | Mapping[str, Column],
+    inserts: DataFrame | None = None,
+) -> DataFrame:
     """``existing`` with the batch's new keys inserted and, on matching keys, the ``updated`` columns replaced.
 
     Both sides hold one row per non-null key; :func:`fold_writes` brings a batch into that shape. A null in the
-    batch replaces a stored value. The result has the columns of ``existing``.
+    batch replaces a stored value. ``updated`` may give each column a condition on the rows ``old`` and ``new``. A
+    caller who has already found the new rows passes them as ``inserts``. The result has the columns of ``existing``.
+
+    Updates are a left join, so Spark broadcasts a small batch and does not shuffle the stored rows for it.
     """
-    old = existing.withColumn("_present", F.lit(True)).alias("old")
-    new = batch.withColumn("_present", F.lit(True)).alias("new")
+    conditions = updated if isinstance(updated, Mapping) else dict.fromkeys(updated, F.lit(True))
 
     def merged(name: str) -> Column:
-        preferred, other = ("new", "old") if name in updated else ("old", "new")
-        chosen = F.when(F.col(f"{preferred}._present"), F.col(f"{preferred}.{name}"))
-        return chosen.otherwise(F.col(f"{other}.{name}")).alias(name)
-
-    return old.join(new, list(keys), "full").select(*(c if c in keys else merged(c) for c in existing.columns))
+        if name not in conditions:
+            return F.col(f"old.{name}")
+        is_replaced = F.col("new._present") & conditions[name]
+        return F.when(is_replaced, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+
+    if inserts is None:
+        inserts = batch.join(existing, list(keys), "left_anti")
+    matched = existing.alias("old").join(batch.withColumn("_present", F.lit(True)).alias("new"), list(keys), "left")
+    return matched.select(*map(merged, existing.columns)).unionByName(inserts.select(*existing.columns))
 
 
 def with_change(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import total
 from skyledger.functions.keys import city_key
-from skyledger.models.marts import city_dimension, daily_summary, hourly_facts
+from skyledger.models.marts import daily_summary, dimension_of_days, hourly_facts, place_days
 from skyledger.models.staging import STAGED_COLUMNS, clean, enrich
 from skyledger.operators.checks import Tables
+from skyledger.schemas import DIMENSION
 from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.table import BY_OBSERVATION_MONTH, Table
 from skyledger.sources.warehouse import Warehouse
 
 _CITY_DAY = ["city_key", "observation_date"]
@@ -24,9 +26,22 @@ def publish_staged(warehouse: Warehouse) -> None:
     )
 
 
+def _place_days(warehouse: Warehouse) -> Table:
+    """A row per place and date, from which an update recounts the dimension without reading other dates' hours."""
+    columns = {name: kind for name, kind in DIMENSION.items() if name != "total_days_tracked"}
+    columns["observation_date"] = "date"
+    return warehouse.table("intermediate.place_days", columns, BY_OBSERVATION_MONTH, _CITY_DAY)
+
+
+def _keyed_days(staged: DataFrame) -> DataFrame:
+    return place_days(staged).withColumn("city_key", city_key("city_name"))
+
+
 def publish_dimension(warehouse: Warehouse) -> None:
     """Replace the city dimension."""
-    warehouse.dimension.publish(city_dimension(clean(warehouse.raw.read())))
+    days = _place_days(warehouse)
+    days.replace(_keyed_days(clean(warehouse.raw.read())))
+    warehouse.dimension.publish(dimension_of_days(days.read()))
 
 
 def publish_facts(warehouse: Warehouse) -> None:
@@ -79,29 +94,39 @@ def update_marts(warehouse: Warehouse, written_keys: DataFrame) -> None:
     Only the days that were written are recomputed, unless a key gained a place: that multiplies its older facts
     too, so all its days are. The dimension is written last, which makes an interrupted update safe to repeat.
     """
-    marts = warehouse.read_marts()
+    for table in warehouse.mart_tables:
+        table.finish_swap()
+    marts, by_place = warehouse.read_marts(), _place_days(warehouse)
     written_days = written_keys.select("city_name", day_of("observation_time").alias("observation_date")).distinct()
     touched = materialize(written_days.select(city_key("city_name").alias("city_key"), "observation_date"))
-    touched_keys = touched.select("city_key").distinct()
+    if not (touched_dates := _dates_of(touched)):
+        return
 
-    places = materialize(city_dimension(_staged_within(warehouse.raw.read(), touched_keys)))
+    if by_place.is_published():
+        fresh_days = _keyed_days(_staged_within(warehouse.raw.read(touched_dates), touched))
+        by_place.replace_rows(fresh_days, touched, by_place.partitions_of(touched))
+    else:
+        by_place.replace(_keyed_days(clean(warehouse.raw.read())))
+    places = materialize(dimension_of_days(by_place.read().join(touched, "city_key", "left_semi")))
     recounted = places.groupBy("city_key").count().subtract(marts.dimension.groupBy("city_key").count())
     multiplied = marts.daily.join(recounted, "city_key", "left_semi").select(*_CITY_DAY)
     scope = materialize(touched.unionByName(multiplied).distinct())
 
-    days = warehouse.facts.partitions_of(scope.withColumnRenamed("observation_date", "observation_time"))
-    if not days:
-        return
+    days = _dates_of(scope)
     warehouse.facts.replace_rows(
         hourly_facts(enrich(_staged_within(warehouse.raw.read(days), scope)), places), scope, days
     )
     new_facts = warehouse.facts.read(days).join(scope, _CITY_DAY, "left_semi")
     warehouse.daily.replace_rows(daily_summary(new_facts), scope, warehouse.daily.partitions_of(scope))
-    warehouse.dimension.replace(materialize(marts.dimension.join(places, "city_key", "left_anti")).unionByName(places))
+    warehouse.dimension.replace(marts.dimension.join(places, "city_key", "left_anti").unionByName(places))
     warehouse.create()
     for table in warehouse.mart_tables:
         table.register()
 
 
+def _dates_of(city_days: DataFrame) -> list[str]:
+    return [date for (date,) in city_days.select(F.col("observation_date").cast("string")).distinct().collect()]
+
+
 def _staged_within(raw: DataFrame, scope: DataFrame) -> DataFrame:
     return clean(raw).withColumn("city_key", city_key("city_name")).join(scope, scope.columns, "left_semi")

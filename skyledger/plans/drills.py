@@ -7,6 +7,10 @@ class PlannedStop(RuntimeError):
     """Ends a job abruptly, as a crash would."""
 
 
+class DrillMissed(RuntimeError):
+    """A job ran to its end without reaching the point at which it was to be stopped."""
+
+
 def run_until(point: object, job: Callable[[Callable[[object], None]], object]) -> None:
     """Run ``job``, which reports its progress to the callback it is given, and stop it when it reports ``point``."""
     stopped = False
@@ -23,3 +27,5 @@ def run_until(point: object, job: Callable[[Callable[[object], None]], object])
         # A stream wraps whatever its batches raise in an exception of its own, so the type says nothing.
         if not stopped:
             raise
+    if not stopped:
+        raise DrillMissed(f"The job ended without reaching {point!r}.")

@@ -1,17 +1,19 @@
 """The load job: validate loads and upsert the sound ones into the raw table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest import loads
 from skyledger.models.staging import current_writes
 from skyledger.operators.upsert import upsert, with_fresh_ids
-from skyledger.schemas import HOUR_KEY, Columns
+from skyledger.schemas import HOUR_KEY, RAW, Columns, ddl
 from skyledger.sources.scratch import materialize, small_frame
+from skyledger.sources.service import ATTEMPTS
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -28,6 +30,18 @@ LOAD_REPORT: Columns = {
     "updated": "bigint",
 }
 
+# Two columns of the raw files that readers do not see, and that every rewrite keeps: the places, in this order, of the
+# records that gave a row its attributes and its measures. They let a stream tell whether a late answer is news.
+SOURCE_ORDER: Columns = {"loaded_at": "timestamp_ntz", "response_id": "bigint", "position": "int"}
+_SOURCE = f"struct<{ddl(SOURCE_ORDER)}>"
+SOURCES: Columns = dict.fromkeys(("first_source", "last_source"), _SOURCE)
+
+_ROWS_PER_FOLDER = 1_000_000
+
+
+class NothingLoaded(RuntimeError):
+    """Every load that had records to offer was rejected."""
+
 
 class LoadResult(NamedTuple):
     """What a load job did: a :data:`LOAD_REPORT` row per load, the keys it wrote, and two totals."""
@@ -48,28 +62,53 @@ def _id_marks(warehouse: Warehouse) -> Table:
     return warehouse.table("intermediate.id_marks", {"id": "bigint"})
 
 
+def _mark_id(warehouse: Warehouse, highest: int) -> None:
+    marks = _id_marks(warehouse)
+    marks.append(small_frame(warehouse.spark, [(highest,)], marks.columns))
+
+
 def seed_raw(warehouse: Warehouse, landing: DataFrame) -> None:
-    """Start the raw table from the current writes of a landing table. A raw table that has rows is left alone."""
+    """Start the raw table from the current writes of a landing table. A raw table that has rows is left alone.
+
+    A new table gets as many buckets of cities as keep the folders of its fullest date at about a million rows.
+    """
+    is_empty = warehouse.raw.read().isEmpty()
+    if is_empty:
+        dates = landing.groupBy(warehouse.raw.partition()).agg(F.count("*"), F.zeroifnull(F.max("id"))).collect()
+        warehouse.split_raw(max((rows for _, rows, _ in dates), default=0) // _ROWS_PER_FOLDER + 1)
     warehouse.create()
-    if warehouse.raw.read().isEmpty():
-        _id_marks(warehouse).append(landing.select(F.max("id").alias("id")))
+    if is_empty:
+        _mark_id(warehouse, max((highest for _, _, highest in dates), default=0))
         warehouse.raw.publish(current_writes(landing))
 
 
-def reserve_ids(warehouse: Warehouse, writes: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Store the writes with an unused id each, and return them with the raw partitions they belong to.
-
-    An id is spent even if its key turns out to exist, so ids have gaps but are never handed out twice.
-    """
-    marks = _id_marks(warehouse)
-    last_id = marks.read().select(F.max("id")).first()[0]
+def _with_reserved_ids(warehouse: Warehouse, new_keys: DataFrame) -> DataFrame:
+    """Store new rows with an unused id each. The ids are spent before the rows land, so none is handed out twice."""
+    last_id = _id_marks(warehouse).read().select(F.max("id")).first()[0]
     if last_id is None:
         last_id = warehouse.raw.read().select(F.max("id")).first()[0] or 0
-    numbered = materialize(with_fresh_ids(writes, HOUR_KEY, last_id))
-    highest_by_day = dict(numbered.groupBy(warehouse.raw.partition()).agg(F.max("id")).collect())
-    if highest_by_day:
-        marks.append(small_frame(warehouse.spark, [(max(highest_by_day.values()),)], marks.columns))
-    return numbered, list(highest_by_day)
+    numbered = materialize(with_fresh_ids(new_keys, HOUR_KEY, last_id))
+    if (highest := numbered.select(F.max("id")).first()[0]) is not None:
+        _mark_id(warehouse, highest)
+    return numbered
+
+
+def apply_writes(warehouse: Warehouse, writes: DataFrame, updated: Sequence[str] | Mapping[str, Column]) -> DataFrame:
+    """Upsert stored net writes, whose sources have the type in :data:`SOURCES`, and return those that were new.
+
+    Only the folders that hold their keys are read and rewritten, and only new keys get an id and an audit copy.
+    """
+    warehouse.create()
+    raw = replace(warehouse.raw, columns={**RAW, **SOURCES})
+    folders = [name for (name,) in writes.select(raw.folder()).distinct().collect()]
+    if not folders:
+        return writes
+    stored = raw.read(folders)
+    inserts = _with_reserved_ids(warehouse, writes.join(stored, list(HOUR_KEY), "left_anti"))
+    batch, new_rows = loads.with_first_write(writes), loads.with_first_write(inserts)
+    raw.replace_partitions(upsert(stored, batch, HOUR_KEY, updated, new_rows))
+    warehouse.raw.register(folders)
+    return inserts
 
 
 def load_records(warehouse: Warehouse, records: DataFrame) -> LoadResult:
@@ -77,25 +116,26 @@ def load_records(warehouse: Warehouse, records: DataFrame) -> LoadResult:
     return _load(warehouse, records, loads.RECORD_ORDER)
 
 
-def load_responses(warehouse: Warehouse, responses: DataFrame, cities: DataFrame) -> LoadResult:
+def load_responses(
+    warehouse: Warehouse, responses: DataFrame, cities: DataFrame, attempts: int = ATTEMPTS
+) -> LoadResult:
     """Upsert polled answers. A failed fetch, an unlisted city or an unusable body also rejects the load."""
-    records, refusals = loads.unpack_polls(responses, cities)
+    records, refusals = loads.unpack_polls(responses, cities, attempts)
     return _load(warehouse, records, loads.POLL_ORDER, refusals)
 
 
 def _load(
     warehouse: Warehouse, records: DataFrame, order: Sequence[str], refusals: DataFrame | None = None
 ) -> LoadResult:
-    """Judge all loads, then rewrite only the dates that the accepted ones touch."""
-    warehouse.create()
-    raw = warehouse.raw
+    """Judge all loads, then rewrite only the folders that the accepted ones touch."""
     verdicts = loads.judge_loads(records, order, refusals)
-    writes, days = reserve_ids(warehouse, loads.net_writes(loads.accepted_records(records, verdicts), order))
-    stored = raw.read(days)
-    report = materialize(_account(verdicts, writes.join(stored, list(HOUR_KEY), "left_anti")))
-    if days:
-        raw.replace_partitions(upsert(stored, writes, HOUR_KEY, loads.UPDATED))
-        raw.register(days)
+    sources = {
+        "load_id": F.col("first_source.load_id"),
+        "first_source": F.lit(None).cast(_SOURCE),
+        "last_source": F.expr("struct(ingested_at, NULL, NULL)").cast(_SOURCE),
+    }
+    writes = materialize(loads.net_writes(loads.accepted_records(records, verdicts), order).withColumns(sources))
+    report = materialize(_account(verdicts, apply_writes(warehouse, writes, loads.UPDATED)))
     return LoadResult(report, writes.select(*HOUR_KEY), *_file_report(warehouse, report))
 
 
@@ -118,7 +158,7 @@ def _file_report(warehouse: Warehouse, report: DataFrame) -> tuple[int, int]:
 
 def _account(verdicts: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The load report. A new key counts as inserted by the load of its first record; all else is an update."""
-    inserts = new_rows.groupBy("first_source.load_id").agg(F.count("*").alias("inserted"))
+    inserts = new_rows.groupBy("load_id").agg(F.count("*").alias("inserted"))
     is_loaded = F.col("reason").isNull()
     return (
         verdicts.join(inserts, "load_id", "left")

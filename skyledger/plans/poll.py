@@ -1,16 +1,39 @@
 """The poll job: ask the service about every listed city and land what it answers."""
 
+import logging
 import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.geo import is_on_earth
+from skyledger.ingest.payloads import with_body_document
+from skyledger.ingest.records import is_valid
 from skyledger.schemas import RESPONSES
 from skyledger.sources.cities import City, city_list
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ForecastService
 
+log = logging.getLogger(__name__)
+
+
+class FetchesFailed(RuntimeError):
+    """The service gave no usable answer for some cities, even at the last attempt."""
+
+
+def _log_failures(attempts: DataFrame, last_attempt: int) -> int:
+    """Log the failed attempts by number and status; return how many sound cities failed for good."""
+    failed = with_body_document(attempts).where(F.col("document").isNull())
+    counts = failed.groupBy("attempt", "http_status", "can_load").agg(F.count("*"), F.min("city_id"))
+    lost = 0
+    for attempt, status, can_load, count, example in counts.orderBy("attempt", "http_status").collect():
+        outcome = "no answer" if status is None else f"status {status}"
+        log.warning("Attempt %d failed with %s for %d cities, such as city %s.", attempt, outcome, count, example)
+        if can_load and attempt == last_attempt:
+            lost += count
+    return lost
+
 
 def poll_forecasts(
     spark: SparkSession,
@@ -18,16 +41,21 @@ def poll_forecasts(
     service: ForecastService,
     cities: DataFrame | Sequence[City] | None = None,
     cities_per_load: int = 50,
+    must_succeed: bool = False,
 ) -> DataFrame:
     """Append one row per request attempt to the Parquet folder ``landing``, and return those rows.
 
-    Cities with consecutive ids form a load. One failed city aborts its load, so loads are kept short.
+    Cities with consecutive ids form a load. One failed city aborts its load, so loads are kept short, and a city whose
+    name, country or coordinates could never be loaded gets a load of its own. With ``must_succeed``,
+    :class:`FetchesFailed` is raised, after landing, if any other city got no usable answer.
     """
-    poll = F.lit(time.time_ns())
-    ids = {
-        "response_id": F.xxhash64(poll, "city_id", "attempt"),
-        "load_id": F.xxhash64(poll, F.floor(F.col("city_id") / cities_per_load)),
-    }
-    attempts = materialize(service.fetch(city_list(spark, cities)).withColumns(ids).select(*RESPONSES))
-    attempts.write.mode("append").parquet(landing)
-    return attempts
+    cities, poll = city_list(spark, cities), F.lit(time.time_ns())
+    can_load = is_valid(["city_name", "country", "latitude", "longitude"]) & is_on_earth("latitude", "longitude")
+    soundness = cities.withColumnRenamed("name", "city_name").select("city_id", can_load.alias("can_load"))
+    number = F.when(F.col("can_load"), F.floor(F.col("city_id") / cities_per_load)).otherwise(F.col("city_id"))
+    ids = {"response_id": F.xxhash64(poll, "city_id", "attempt"), "load_id": F.xxhash64(poll, "can_load", number)}
+    attempts = materialize(service.fetch(cities)).join(soundness, "city_id", "left").withColumns(ids)
+    attempts.select(*RESPONSES).write.mode("append").parquet(landing)
+    if (lost := _log_failures(attempts, service.attempts)) and must_succeed:
+        raise FetchesFailed(f"{lost} cities got no usable answer in {service.attempts} attempts.")
+    return attempts.select(*RESPONSES)

@@ -20,7 +20,7 @@ from skyledger.plans.drills import run_until
 from skyledger.plans.poll import poll_forecasts
 from skyledger.plans.refresh import refresh
 from skyledger.plans.run_log import RunLog
-from skyledger.quality.suite import layers_of
+from skyledger.quality.suite import stored_layers_of
 from skyledger.schemas import DAILY, DAY_KEY, DIMENSION
 from skyledger.sources import inputs
 from skyledger.sources.database import Database, embedded_database
@@ -106,7 +106,7 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str, warehouse: War
 def run_quality_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the layers that the landing table gives, before anything is published; return the stored report."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    return check_layers(warehouse, layers_of(materialize(stage_observations(spark, data_dir))), RunLog(warehouse))
+    return check_layers(warehouse, stored_layers_of(stage_observations(spark, data_dir)), RunLog(warehouse))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -6,22 +6,21 @@ from skyledger.models.queries import stage_observations
 from skyledger.models.readings import read_readings
 from skyledger.quality import landing, names, series, suite
 from skyledger.sources import inputs
-from skyledger.sources.scratch import materialize
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys that make a uniqueness check fail."""
-    return suite.repeated_keys(suite.layers_of(materialize(stage_observations(spark, data_dir))))
+    return suite.repeated_keys(suite.stored_layers_of(stage_observations(spark, data_dir)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns that make a completeness check fail."""
-    return suite.missing_values(suite.layers_of(materialize(stage_observations(spark, data_dir))))
+    return suite.missing_values(suite.stored_layers_of(stage_observations(spark, data_dir)))
 
 
 def check_city_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts of cities that the dimension lacks or that are no longer polled."""
-    layers = suite.layers_of(materialize(stage_observations(spark, data_dir)))
+    layers = suite.stored_layers_of(stage_observations(spark, data_dir))
     return suite.orphan_facts(layers, inputs.cities.read(spark, data_dir))
 
 

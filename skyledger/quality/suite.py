@@ -9,6 +9,7 @@ from skyledger.functions.keys import city_key
 from skyledger.functions.weather import PLAUSIBLE_CELSIUS
 from skyledger.models import marts, staging
 from skyledger.operators.checks import Check, InRange, NotNull, Relationship, Tables, Unique
+from skyledger.schemas import PLACE
 from skyledger.sources.scratch import materialize
 
 # The key of each checked layer, and the other columns that must always have a value.
@@ -27,6 +28,9 @@ PLAUSIBLE_TEMPERATURE = InRange("fact", "temperature_celsius", *PLAUSIBLE_CELSIU
 
 CHECKS: tuple[Check, ...] = (*UNIQUE_KEYS, *COMPLETE_COLUMNS, KNOWN_CITY, PLAUSIBLE_TEMPERATURE)
 
+# The staged columns from which everything that is checked derives.
+_CHECKED_COLUMNS = ("observation_id", *PLACE, "observation_time", "observation_date", "temperature_celsius")
+
 
 def layers_of(staged: DataFrame) -> Tables:
     """The four checked layers, derived from staged hours instead of read from a warehouse."""
@@ -39,6 +43,12 @@ def layers_of(staged: DataFrame) -> Tables:
     }
 
 
+def stored_layers_of(staged: DataFrame) -> Tables:
+    """:func:`layers_of` for checks that read the hours many times. The measures that no check looks at are null."""
+    unchecked = {name: F.lit(None).cast(kind) for name, kind in staged.dtypes if name not in _CHECKED_COLUMNS}
+    return layers_of(materialize(staged.select(*_CHECKED_COLUMNS)).withColumns(unchecked))
+
+
 def repeated_keys(layers: Tables) -> DataFrame:
     """Each key value that occurs more than once in its layer, with its number of rows."""
     parts = [

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import TOTAL, total_or_zero
@@ -16,6 +16,8 @@ PREVIEW_FACTS = 100
 
 PANELS: Columns = {"panel": "string", "city_name": "string", "observation_date": "date", "value": TOTAL}
 
+_LANES = 256
+
 
 def select_cities(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The rows of the cities named exactly; all rows for ``None``, and none for an empty list."""
@@ -25,11 +27,12 @@ def select_cities(rows: DataFrame, names: Sequence[str] | None = None) -> DataFr
 def per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
     """:func:`select_cities` for a whole table of selections: each row, once per ``selection_id`` that picks it."""
     named = selections.select("selection_id", F.explode(F.array_distinct("city_names")).alias("pick")).dropna()
-    unrestricted = selections.where(F.col("city_names").isNull()).select("selection_id")
-    picks = named.unionByName(unrestricted, allowMissingColumns=True)
-    # A row answers to its own name and to the null pick, which stands for all cities.
-    offered = rows.withColumn("offer", F.explode(F.array("city_name", F.lit(None))))
-    return offered.join(picks, F.col("offer").eqNullSafe(F.col("pick"))).select("selection_id", *rows.columns)
+    lanes = F.explode(F.sequence(F.lit(1), F.lit(_LANES))).alias("lane")
+    unrestricted = selections.where(F.col("city_names").isNull()).select("selection_id", F.lit("").alias("pick"), lanes)
+    picks = named.withColumn("lane", F.lit(0)).unionByName(unrestricted)
+    # A row answers to its own name in lane 0, and to "all cities" in one of many lanes, so that no join key is hot.
+    offers = F.expr(f"stack(2, city_name, 0, '', pmod(hash(city_name), {_LANES}) + 1) AS (pick, lane)")
+    return rows.select("*", offers).join(picks, ["pick", "lane"]).select("selection_id", *rows.columns)
 
 
 def city_names(rows: DataFrame) -> DataFrame:
@@ -68,9 +71,9 @@ def newest_hours(hours: DataFrame, key: str, count: int = RECENT_FACTS) -> DataF
 
 def recent_facts(facts: DataFrame, count: int = RECENT_FACTS) -> DataFrame:
     """The newest facts in order, with their ``position`` and whether they are ``in_preview``."""
-    newest = with_positions(newest_hours(facts, "fact_weather_key", count), _newest_first("fact_weather_key"))
-    position = F.col("position").cast("int")
-    return newest.select(position, (position <= PREVIEW_FACTS).alias("in_preview"), *facts.columns).orderBy("position")
+    position = F.row_number().over(Window.orderBy(*_newest_first("fact_weather_key")))
+    newest = newest_hours(facts, "fact_weather_key", count).withColumn("position", position)
+    return newest.select("position", (F.col("position") <= PREVIEW_FACTS).alias("in_preview"), *facts.columns)
 
 
 def _headline_figures(dimension: DataFrame, daily: DataFrame) -> DataFrame:

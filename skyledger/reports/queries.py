@@ -1,49 +1,60 @@
-"""The dashboard's figures, computed straight from the tables of a data folder."""
+"""The dashboard's figures: from the published marts of a ``warehouse``, or without one from the landing table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.models import marts, staging
 from skyledger.models.queries import build_city_dimension, build_daily_summary, stage_observations
+from skyledger.plans.serve import newest_fact_dates
 from skyledger.reports import dashboard
 from skyledger.sources import inputs
+from skyledger.sources.warehouse import Warehouse
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    return warehouse.read_marts().daily if warehouse else build_daily_summary(spark, data_dir)
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The numbers on the dashboard's four cards, and the true number of facts."""
-    return dashboard.kpis(build_city_dimension(spark, data_dir), build_daily_summary(spark, data_dir))
+    dimension = warehouse.read_marts().dimension if warehouse else build_city_dimension(spark, data_dir)
+    return dashboard.kpis(dimension, _daily(spark, data_dir, warehouse))
 
 
-def city_filter_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_filter_names(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The names offered by the city filter, in order. Every keyed name reaches the summary, so none is built."""
+    if warehouse:
+        return dashboard.city_names(warehouse.read_marts().dimension)
     keyed = inputs.observations.read(spark, data_dir).where(staging.has_key())
     return dashboard.city_names(keyed.select(F.trim("city_name").alias("city_name")))
 
 
-def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_series(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The temperature chart of every saved selection: mean temperature by city and day."""
-    series = dashboard.temperature_series(build_daily_summary(spark, data_dir))
+    series = dashboard.temperature_series(_daily(spark, data_dir, warehouse))
     return dashboard.per_selection(series, inputs.selections.read(spark, data_dir))
 
 
-def precipitation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def precipitation_by_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The precipitation chart of every saved selection: total by city."""
-    totals = dashboard.precipitation_by_city(build_daily_summary(spark, data_dir))
+    totals = dashboard.precipitation_by_city(_daily(spark, data_dir, warehouse))
     return dashboard.per_selection(totals, inputs.selections.read(spark, data_dir))
 
 
-def peak_wind_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_wind_by_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The wind chart of every saved selection: highest hourly speed by city."""
-    peaks = dashboard.peak_wind_by_city(build_daily_summary(spark, data_dir))
+    peaks = dashboard.peak_wind_by_city(_daily(spark, data_dir, warehouse))
     return dashboard.per_selection(peaks, inputs.selections.read(spark, data_dir))
 
 
-def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The daily summary numbered for paging, newest date first."""
-    return dashboard.daily_report(build_daily_summary(spark, data_dir))
+    return dashboard.daily_report(_daily(spark, data_dir, warehouse))
 
 
-def recent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_observations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The newest facts over all cities. Every hour gives at least one fact, so only the newest hours are joined."""
+    if warehouse:
+        return dashboard.recent_facts(newest_fact_dates(warehouse))
     newest = dashboard.newest_hours(stage_observations(spark, data_dir), "observation_id")
     return dashboard.recent_facts(marts.hourly_facts(staging.enrich(newest), build_city_dimension(spark, data_dir)))

@@ -29,6 +29,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, location = _locate(spark, path)
+    if path_exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}.")
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Make the folder unless it exists."""
     file_system, location = _locate(spark, path)

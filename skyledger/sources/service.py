@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.schemas import MEASURES, RESPONSES, ddl
 
-# The public forecast endpoint, how often it is meant to be polled, and the pauses before each further attempt.
+# The public forecast endpoint, how often it is meant to be polled, and how often a city is tried by default.
 FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 POLL_INTERVAL = timedelta(hours=6)
-RETRY_PAUSES_S = (2, 4)
+ATTEMPTS = 3
 
 FIRST_ERROR_STATUS = 400
 
@@ -29,6 +29,13 @@ _ATTEMPT = {name: RESPONSES[name] for name in ("city_id", "attempt", *_ANSWER)}
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 
+def pauses_s(attempts: int) -> list[int]:
+    """The seconds to wait before each attempt: none, then 2, 4, 8 and so on."""
+    if attempts < 1:
+        raise ValueError("A fetch needs at least one attempt.")
+    return [0, *(2**failures for failures in range(1, attempts))]
+
+
 def http_get(url: str, timeout_s: float) -> tuple[int | None, str | None]:
     """Status and body of a GET request; two ``None`` if it timed out or the connection failed."""
     try:
@@ -59,6 +66,7 @@ class ForecastService:
     url: str = FORECAST_URL
     forecast_days: int = 3
     timeout_s: float = 15
+    attempts: int = ATTEMPTS
     tasks: int = 4
     requests_per_task: int = 4
     transport: Transport = http_get
@@ -87,7 +95,7 @@ class ForecastService:
         """Try a whole batch, then only its failures, so that a pause is taken once per batch and not per city."""
         with ThreadPoolExecutor(self.requests_per_task) as pool:
             for waiting in batches:
-                for attempt, pause_s in enumerate((0, *RETRY_PAUSES_S), 1):
+                for attempt, pause_s in enumerate(pauses_s(self.attempts), 1):
                     if waiting.empty:
                         break
                     if pause_s:

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from posixpath import basename, dirname
+from posixpath import dirname, relpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Columns, casts, ddl
-from skyledger.sources.files import ensure_folder, matching_paths, path_exists
+from skyledger.sources.files import ensure_folder, matching_paths, path_exists, rename
 from skyledger.sources.scratch import small_frame
 
 
@@ -22,6 +22,11 @@ def by_month(name: str, time: str) -> dict[str, str]:
     return {name: f"trunc(date({time}), 'month')"}
 
 
+def by_hash(name: str, key: str, buckets: int) -> dict[str, str]:
+    """A partition column ``name`` that deals the values of ``key`` into buckets; no column if there is just one."""
+    return {name: f"pmod(hash({key}), {buckets})"} if buckets > 1 else {}
+
+
 BY_OBSERVATION_DATE = by_day("observation_date", "observation_time")
 BY_OBSERVATION_MONTH = by_month("observation_month", "observation_date")
 
@@ -40,7 +45,7 @@ class Table:
         path: The folder that holds its files.
         columns: What is written and read; any other column is dropped.
         partition_by: Partition columns, each with the SQL expression that gives its value. One that is not among
-            ``columns`` is a date and shows only in the folder names and the catalog.
+            ``columns`` shows only in the folder names and the catalog.
         sort_by: The order within files, which makes them compress well and lets readers skip row groups.
     """
 
@@ -59,12 +64,17 @@ class Table:
         """The name of the top-level partition that a row belongs to."""
         return F.expr(next(iter(self.partition_by.values()))).cast("string")
 
+    def folder(self) -> Column:
+        """The name of the innermost partition that a row belongs to, such as ``2025-01-01/city_bucket=3``."""
+        _, *inner = (F.expr(f"concat('{name}=', {value})") for name, value in self.partition_by.items())
+        return F.concat_ws("/", self.partition(), *inner)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The top-level partitions that the rows belong to. The list grows with the calendar, not with the rows."""
         return [name for (name,) in rows.select(self.partition()).distinct().collect()]
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or the named top-level partitions without listing the others. Empty if nothing is stored."""
+        """The whole table, or the named partitions without listing the others. Empty if nothing is stored."""
         if partitions is None:
             folders = [self.path]
         else:
@@ -76,8 +86,25 @@ class Table:
         return reader.parquet(*stored).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all contents. ``rows`` must not read this table."""
-        self._write(rows, "overwrite", "static")
+        """Replace all contents. ``rows`` may read them if they are published.
+
+        A published table stays in place until its successor is complete, in a spare folder beside it. The two folders
+        then trade names, and the former contents remain in the spare until the next time.
+        """
+        self.finish_swap()
+        if not self.is_published():
+            self._write(rows, "overwrite", "static")
+            return
+        self._write(rows, "overwrite", "static", f"{self.path}.spare")
+        rename(self.spark, self.path, f"{self.path}.leaving")
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Complete the trade of folders that a :meth:`replace` began, if there is one."""
+        if path_exists(self.spark, f"{self.path}.leaving"):
+            if not path_exists(self.spark, self.path):
+                rename(self.spark, f"{self.path}.spare", self.path)
+            rename(self.spark, f"{self.path}.leaving", f"{self.path}.spare")
 
     def publish(self, rows: DataFrame) -> None:
         """:meth:`replace` the contents and :meth:`register` the table."""
@@ -111,8 +138,8 @@ class Table:
             self._create()
             written = None
         if written:
-            (column,) = self.partition_by
-            added = " ".join(f"PARTITION ({column} = '{name}')" for name in written)
+            paths = (f"{next(iter(self.partition_by))}={name}" for name in written)
+            added = " ".join("PARTITION ({}')".format(path.replace("=", "='").replace("/", "', ")) for path in paths)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
         elif self.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -121,12 +148,13 @@ class Table:
     def _refuse_if_stranded(self) -> None:
         """Stop if a job died between removing a partition and moving its successor in. Going on would lose its rows."""
         for marker in matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            for folder in matching_paths(self.spark, f"{dirname(marker)}/*=*"):
-                if not path_exists(self.spark, f"{self.path}/{basename(folder)}"):
-                    raise PartitionStranded(f"A write to {self.name} was cut short. Move {folder} into {self.path}.")
+            for folder in matching_paths(self.spark, dirname(marker) + "/*=*" * len(self.partition_by)):
+                if not path_exists(self.spark, home := f"{self.path}/{relpath(folder, dirname(marker))}"):
+                    raise PartitionStranded(f"A write to {self.name} was cut short. Move {folder} to {home}.")
 
     def _create(self) -> None:
-        columns = {**dict.fromkeys(self.partition_by, "date"), **self.columns}
+        derived = [f"{value} AS {name}" for name, value in self.partition_by.items() if name not in self.columns]
+        columns = {**dict(self.read([]).selectExpr(*derived).dtypes if derived else ()), **self.columns}
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         ensure_folder(self.spark, self.path)
         self.spark.sql(
@@ -134,7 +162,7 @@ class Table:
             args={"path": self.path},
         )
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, path: str | None = None) -> None:
         laid_out = (
             rows.selectExpr(*casts(self.columns))
             .withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
@@ -144,4 +172,4 @@ class Table:
         if self.sort_by:
             laid_out = laid_out.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = laid_out.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(path or self.path)

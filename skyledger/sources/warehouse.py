@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.schemas import DAY_KEY, HOUR_KEY, Columns
-from skyledger.sources.files import absolute_path
+from skyledger.sources.files import absolute_path, ensure_folder, matching_paths, path_exists
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.table import BY_OBSERVATION_DATE, BY_OBSERVATION_MONTH, Table
+from skyledger.sources.table import BY_OBSERVATION_DATE, BY_OBSERVATION_MONTH, Table, by_hash
 
 NAMESPACES = ("raw", "staging", "intermediate", "analytics")
 
@@ -46,12 +46,28 @@ class Warehouse:
         self.root = absolute_path(spark, root)
         self.prefix = prefix
         self.staged_view = f"{prefix}staging.stg_weather_observations"
-        self.raw = self.table("raw.weather_observations", schemas.RAW, BY_OBSERVATION_DATE, HOUR_KEY)
+        self._bucket_marker = f"{self.root}/intermediate/raw_layout/city_buckets="
+        self._has_namespaces = False
         self.dimension = self.table(f"analytics.{DIMENSION_TABLE}", schemas.DIMENSION)
         self.facts = self.table(f"analytics.{FACT_TABLE}", schemas.FACTS, BY_OBSERVATION_DATE, HOUR_KEY)
         # A month of daily rows is about as large as a day of hourly rows.
         self.daily = self.table(f"analytics.{DAILY_TABLE}", schemas.DAILY, BY_OBSERVATION_MONTH, DAY_KEY)
 
+    @property
+    def raw(self) -> Table:
+        """The raw table, by date and, if :meth:`split_raw` was asked to, by buckets of cities within each date."""
+        counts = [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self._bucket_marker}*")]
+        layout = {**BY_OBSERVATION_DATE, **by_hash("city_bucket", "city_name", max(counts, default=1))}
+        return self.table("raw.weather_observations", schemas.RAW, layout, HOUR_KEY)
+
+    def split_raw(self, city_buckets: int) -> None:
+        """Give each date of the raw table that many folders, so that a late hour rewrites only its city's folder.
+
+        The layout is fixed when the table is created; afterwards this does nothing.
+        """
+        if not path_exists(self.spark, self.raw.path):
+            ensure_folder(self.spark, f"{self._bucket_marker}{city_buckets}")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse whose files last as long as the application."""
@@ -66,11 +82,12 @@ class Warehouse:
 
     def create(self) -> None:
         """Create whatever is missing of the namespaces and the raw table. Stored rows are never touched."""
-        for namespace in NAMESPACES:
+        for namespace in () if self._has_namespaces else NAMESPACES:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.prefix}{namespace} LOCATION :path",
                 args={"path": f"{self.root}/{namespace}"},
             )
+        self._has_namespaces = True
         if not self.spark.catalog.tableExists(self.raw.name):
             self.raw.register()
 

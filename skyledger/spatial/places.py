@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import position
+from skyledger.functions.geo import is_on_earth, position
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.proximity import clusters_within
 
@@ -12,8 +12,7 @@ NEIGHBOURS = 5
 
 def located(cities: DataFrame) -> DataFrame:
     """The cities with possible coordinates, and their ``position``."""
-    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    return cities.where(on_earth).withColumn("position", position("latitude", "longitude"))
+    return cities.where(is_on_earth("latitude", "longitude")).withColumn("position", position("latitude", "longitude"))
 
 
 def _points(cities: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Streams that follow failed requests to the forecast service."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_of, interval
+from skyledger.functions.clock import DAY, day_of, interval
 from skyledger.ingest.failures import OUTAGE_GAP, OUTAGES, RECOVERIES, RECOVERY_TIME, outages, recoveries
 from skyledger.ingest.payloads import is_http_error
 from skyledger.operators.ranking import latest_per_key
 from skyledger.schemas import REQUESTS
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, small_frame
 from skyledger.sources.table import by_day
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.job import StreamJob
@@ -43,6 +45,14 @@ class OutageSessions(StreamJob):
             "analytics.outages", {**OUTAGES, "is_current": "boolean"}, by_day("first_failure_date", "first_failure_at")
         )
         self._journal = Journal(warehouse, self.name, REQUESTS, "response_id", "fetched_at")
+        self._ends = warehouse.table("intermediate.outage_ends", {"partition": "string", "until": "timestamp_ntz"})
+
+    def outages_near(self, days: list[str]) -> DataFrame:
+        """The stored outages of just those partitions that a failure on one of these days could extend."""
+        since = datetime.fromisoformat(min(days)) - OUTAGE_GAP
+        until = datetime.fromisoformat(max(days)) + DAY + OUTAGE_GAP
+        near = self._ends.read().where(f"until >= TIMESTAMP_NTZ '{since}' AND partition <= '{until.date()}'")
+        return self.table.read([name for (name,) in near.select("partition").distinct().collect()])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, days = self._journal.admit(batch.where(is_http_error()), batch_id)
@@ -50,7 +60,7 @@ class OutageSessions(StreamJob):
             return
         gap, first, last = interval(OUTAGE_GAP), F.col("first_failure_at"), F.col("last_failure_at")
         fresh = _spans(arrived, F.col("fetched_at"), F.col("fetched_at"))
-        recent = self.table.read().where(last >= F.lit(min(days)).cast("timestamp_ntz") - gap)
+        recent = self.outages_near(days)
         affected = recent.join(fresh, "city_id").where((last >= F.col("since") - gap) & (first <= F.col("until") + gap))
         spans = materialize(_spans(fresh.unionByName(_spans(affected, first, last)), F.col("since"), F.col("until")))
 
@@ -58,7 +68,9 @@ class OutageSessions(StreamJob):
         withdrawn = affected.select(*OUTAGES, F.lit(False).alias("is_current"))
         key = ["city_id", "first_failure_at"]
         changes = materialize(latest_per_key(redone.unionByName(withdrawn), key, ["is_current"]))
-        self.table.replace_rows(changes, changes.select(*key), self.table.partitions_of(changes))
+        ends = changes.groupBy(self.table.partition()).agg(F.max(last).cast("string")).collect()
+        self._ends.append(small_frame(self.warehouse.spark, ends, self._ends.columns))
+        self.table.replace_rows(changes, changes.select(*key), [name for name, _ in ends])
 
     def result(self) -> DataFrame:
         return self.table.read().where("is_current").select(*OUTAGES)

@@ -1,31 +1,24 @@
 """Streaming ingestion: answers go into the raw table as they land, each judged on its own."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest.loads import UPDATED, net_writes
 from skyledger.ingest.payloads import flatten_hourly, parse_payloads, with_city, without_copies
 from skyledger.ingest.records import is_valid
-from skyledger.operators.upsert import Pick, fold_writes
-from skyledger.plans.load import reserve_ids
-from skyledger.schemas import ATTRIBUTES, HOUR_KEY, RAW, RESPONSES, Columns, ddl
+from skyledger.plans.load import SOURCE_ORDER, apply_writes
+from skyledger.schemas import ATTRIBUTES, RESPONSES
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.state import BATCH, BY_BATCH, of_batch
 
-_ORDER: Columns = {"loaded_at": "timestamp_ntz", "response_id": "bigint", "position": "int"}
-_SOURCES: Columns = dict.fromkeys(("first_source", "last_source"), f"struct<{ddl(_ORDER)}>")
-
 
 class ResponseIngest(StreamJob):
     """Upserts usable answers into the raw table and puts the others in ``raw.refused_responses``.
 
-    Answers apply in the order they were fetched, whatever the order they land in. For that the stream stores two
-    extra columns in the raw files, which other readers do not see: the places in that order of the records that
-    gave a row its attributes and its measures. Rows without them, such as those of a batch load, come first.
+    Answers apply in the order they were fetched, whatever the order they land in. Seeded rows come before all answers.
+    A row that a batch load inserted keeps its attributes, and its measures give way only to answers fetched since.
     """
 
     name = "response_ingest"
@@ -36,7 +29,6 @@ class ResponseIngest(StreamJob):
         self.cities = cities
         self.table = warehouse.raw
         self.quarantine = warehouse.table("raw.refused_responses", {**RESPONSES, "reason": "string", **BATCH}, BY_BATCH)
-        self._traced = replace(warehouse.raw, columns={**RAW, **_SOURCES})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_payloads(without_copies(batch)).drop("body").withColumnRenamed("fetched_at", "loaded_at")
@@ -45,15 +37,12 @@ class ResponseIngest(StreamJob):
         self.quarantine.replace_partitions(of_batch(batch.join(refusals, "response_id").distinct(), batch_id))
 
         usable = flatten_hourly(payloads.join(refusals, "response_id", "left_anti"))
-        writes, days = reserve_ids(self.warehouse, net_writes(usable, list(_ORDER)))
-        merged = fold_writes(
-            self._traced.read(days).unionByName(writes),
-            HOUR_KEY,
-            first=Pick([*ATTRIBUTES, "raw_payload", "first_source"], order=["first_source"]),
-            last=Pick([*UPDATED, "last_source"], order=["last_source"]),
-            extra=[F.min("id").alias("id")],
-        )
-        self._traced.replace_partitions(merged)
+        # A row with no first source was not inserted by a stream, and one with no last source has never been updated.
+        is_earlier = F.expr("new.first_source < old.first_source")
+        is_later = F.expr("old.last_source IS NULL OR new.last_source > old.last_source")
+        updated = dict.fromkeys([*ATTRIBUTES, "raw_payload", "first_source"], is_earlier)
+        updated |= dict.fromkeys([*UPDATED, "last_source"], is_later)
+        apply_writes(self.warehouse, materialize(net_writes(usable, list(SOURCE_ORDER))), updated)
 
 
 def _refusals(payloads: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the latest forecast per hour, from a stream that crashes just after its second batch."""
     warehouse, feed = Warehouse.temporary(spark), Feed.replaying(spark, inputs.records, data_dir)
-    run_until(1, partial(LatestForecasts(warehouse).run, feed))
+    has_second_batch = inputs.records.read(spark, data_dir).limit(2).count() == 2
+    if has_second_batch:
+        run_until(1, partial(LatestForecasts(warehouse).run, feed))
     return LatestForecasts(warehouse).run(feed)
 
 

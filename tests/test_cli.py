@@ -19,6 +19,13 @@ def test_exit_statuses_follow_the_state_of_the_warehouse(warehouse, tmp_path):
     assert main(["check", *target]) == 1
 
 
+def test_a_scheduler_sees_a_failed_poll_and_a_load_that_loaded_nothing(warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    assert main(["poll", landing, "--url", "unsupported://forecast.invalid", "--attempts", "1"]) == 1
+    assert pq.read_table(landing)["http_status"].to_pylist() == [None] * 7
+    assert main(["load", warehouse.root, "--prefix", warehouse.prefix, "--responses", landing]) == 1
+
+
 def test_a_query_can_be_stored(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, weather_observations=[observation()]), tmp_path / "names"
     assert main(["query", "city_filter_names", data_dir, "--output", str(output)]) == 0

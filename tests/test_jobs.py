@@ -7,13 +7,15 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from skyledger.plans import build, quarantine, queries, serve
+from skyledger.plans import build, load, quarantine, queries, serve
 from skyledger.plans.compact import compact
-from skyledger.plans.drills import run_until
+from skyledger.plans.drills import DrillMissed, run_until
 from skyledger.plans.load import load_records, load_reports, load_responses, seed_raw
 from skyledger.plans.refresh import refresh
+from skyledger.reports import queries as reports
 from skyledger.schemas import CITIES, FIELDS, RAW, RECORDS, RESPONSES
 from skyledger.sources import inputs
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import NAMESPACES, MartMissing, Warehouse
 from skyledger.statements import statement
 from tests.compare import assert_matches_statement, assert_same_rows, run_sql, tuples
@@ -74,6 +76,25 @@ def test_only_the_dates_of_accepted_loads_are_rewritten(spark, warehouse):
     assert (result.loaded_records, result.rejected_loads) == (1, 1)
 
 
+def test_one_late_hour_leaves_the_other_buckets_of_its_date_untouched(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(load, "_ROWS_PER_FOLDER", 10)
+    seed_raw(warehouse, frame(spark, RAW, [observation(city_name=f"City {number}") for number in range(35)]))
+    files = set(warehouse.raw.read().inputFiles())
+
+    reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
+    late_and_new = [record(city_name="City 7", rain=4), record(observation_time="2025-01-02 00:00", rain=5)]
+    load_records(reopened, frame(spark, RECORDS, late_and_new))
+    assert len(files) == 4 and len(files & set(reopened.raw.read().inputFiles())) == 3
+    assert tuples(stored(warehouse, "raw.weather_observations").selectExpr("count(*)", "sum(rain)")) == [(36, 9)]
+
+
+def test_buckets_do_not_change_what_a_load_gives(spark, warehouse, awkward_dir):
+    warehouse.split_raw(3)
+    raw = queries.upsert_raw_records(spark, awkward_dir, warehouse)
+    assert all("city_bucket=" in file for file in raw.inputFiles())
+    assert_matches_statement(raw.drop("id", "raw_payload"), "raw_after_records", awkward_dir)
+
+
 def test_each_rejected_poll_is_reported_with_its_reason(spark, warehouse):
     troubles = {
         None: {"body": "{}"},
@@ -90,14 +111,19 @@ def test_each_rejected_poll_is_reported_with_its_reason(spark, warehouse):
     assert warehouse.raw.read().count() == 1
 
 
-def test_updated_marts_equal_a_rebuild_and_spare_untouched_dates(spark, warehouse):
+def test_updated_marts_equal_a_rebuild_and_spare_untouched_dates(spark, warehouse, monkeypatch):
     history = [observation(observation_time=at(-24)), observation(city_name="Borne", observation_time=at(-48))]
     seed_raw(warehouse, frame(spark, RAW, [*history, observation(city_name="Cap")]))
     build.build_marts(warehouse)
     files = set(warehouse.facts.read().inputFiles())
 
     new_twin_and_new_day = frame(spark, RECORDS, [record(city_name="AVEL"), record(city_name="Borne")])
-    build.update_marts(warehouse, load_records(warehouse, new_twin_and_new_day).written_keys)
+    written, reads, read = load_records(warehouse, new_twin_and_new_day).written_keys, [], Table.read
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda table, dates=None: reads.append((table.name, dates)) or read(table, dates))
+        build.update_marts(warehouse, written)
+    raw_dates = {date for name, dates in reads if name == warehouse.raw.name for date in dates or ["all"]}
+    assert raw_dates == {"2024-12-31", "2025-01-01"}
     (untouched,) = files & set(warehouse.facts.read().inputFiles())
     assert "observation_date=2024-12-30" in untouched
     assert stored(warehouse, "analytics.fact_weather_observations").count() == 7
@@ -138,6 +164,27 @@ def test_the_dashboard_gets_sorted_names_and_a_preview(spark, warehouse):
     assert_same_rows(preview, [(n + 1, at(59 - n // 2)) for n in range(100)])
 
 
+def test_the_newest_facts_are_read_from_as_few_dates_as_hold_them(spark, warehouse):
+    seed_raw(warehouse, frame(spark, RAW, [observation(observation_time=at(hour)) for hour in range(96)]))
+    build.build_marts(warehouse)
+    assert [serve.newest_fact_dates(warehouse, count).count() for count in (1, 24, 25, 1000)] == [24, 24, 48, 96]
+
+
+def test_reports_from_published_marts_equal_those_from_the_landing_table(spark, warehouse, awkward_dir):
+    queries.publish_dashboard_data(spark, awkward_dir, warehouse)
+    charts = ("temperature_series", "precipitation_by_city", "peak_wind_by_city")
+    for name in ("dashboard_kpis", "city_filter_names", *charts, "daily_report", "recent_observations"):
+        assert_matches_statement(getattr(reports, name)(spark, awkward_dir, warehouse), name, awkward_dir)
+    assert_matches_statement(stored(warehouse, "analytics.dashboard_daily_report"), "daily_report", awkward_dir)
+    recent = reports.recent_observations(spark, awkward_dir).drop("in_preview")
+    assert_same_rows(stored(warehouse, "analytics.dashboard_recent_facts"), recent)
+
+
+def test_a_drill_fails_if_the_job_is_never_stopped():
+    with pytest.raises(DrillMissed, match="facts"):
+        run_until("facts", lambda on_progress: on_progress("load"))
+
+
 def test_compaction_puts_every_row_in_exactly_one_table(spark, warehouse, awkward_dir):
     landing = inputs.observations.read(spark, awkward_dir)
     totals = compact(warehouse, landing)

@@ -12,13 +12,15 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from skyledger.ingest.fetches import settle_fetches
 from skyledger.plans.load import load_responses
+from skyledger.plans.poll import FetchesFailed, poll_forecasts
 from skyledger.plans.queries import fetch_live_forecasts
 from skyledger.schemas import CITIES, MEASURES, RAW, RESPONSES
-from skyledger.sources import inputs
+from skyledger.sources import inputs, table
 from skyledger.sources.cities import city_list
 from skyledger.sources.database import Database, embedded_database
-from skyledger.sources.files import path_exists
+from skyledger.sources.files import path_exists, rename
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.service import ForecastService, http_get
 from skyledger.sources.table import PartitionStranded
@@ -89,6 +91,27 @@ def test_polling_retries_with_growing_pauses_and_lands_files_that_can_be_loaded(
     assert (result.loaded_records, result.rejected_loads) == (2, 1)
 
 
+def test_a_city_that_can_never_load_costs_no_other_city_its_load(spark, warehouse, tmp_path):
+    body, hopeless = answer(), [city(latitude=None), city(latitude=91), city(name=None), city(country="x" * 101)]
+    cities = frame(spark, CITIES, [city(), *hopeless, city(name="Borne")])
+
+    def answers_places_on_earth(url, timeout_s):
+        return (200, body) if float(dict(parse_qsl(urlsplit(url).query))["latitude"]) <= 90 else (400, "{}")
+
+    service = ForecastService(transport=answers_places_on_earth, attempts=1)
+    result = load_responses(warehouse, poll_forecasts(spark, str(tmp_path), service, cities, must_succeed=True), cities)
+    assert (result.loaded_records, result.rejected_loads) == (2, 4)
+
+
+def test_a_failed_poll_lands_and_logs_every_allowed_attempt_and_then_raises(spark, tmp_path, caplog):
+    service = ForecastService(attempts=5, transport=lambda url, timeout_s: (None, None), sleep=lambda seconds: None)
+    with pytest.raises(FetchesFailed, match="7 cities got no usable answer in 5 attempts"):
+        poll_forecasts(spark, str(tmp_path), service, must_succeed=True)
+    assert "Attempt 4 failed with no answer for 7 cities" in caplog.text
+    settled = settle_fetches(inputs.read_parquet(spark, str(tmp_path), RESPONSES), allowed=5)
+    assert_same_rows(settled.select("attempts", "waited_seconds"), [(5, 2 + 4 + 8 + 16)] * 7)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -112,6 +135,38 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     assert_same_rows(warehouse.raw.read(), rows)
 
 
+def test_a_published_table_survives_a_failed_replacement(spark, warehouse):
+    numbers = warehouse.table("analytics.numbers", {"id": "bigint"})
+    for size in (1, 2, 3):
+        numbers.replace(spark.range(size))
+    with pytest.raises(Exception, match="made up for the test"):
+        numbers.replace(numbers.read().where("id = 1 OR raise_error('made up for the test') IS NULL"))
+    assert numbers.is_published() and numbers.read().count() == 3
+
+
+@pytest.mark.parametrize("renames_done", [1, 2])
+def test_an_interrupted_swap_is_finished_by_the_next_writer(spark, warehouse, monkeypatch, renames_done):
+    numbers, allowed = warehouse.table("analytics.numbers", {"id": "bigint"}), [rename] * renames_done
+    numbers.replace(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(table, "rename", lambda *paths: allowed.pop()(*paths))
+        numbers.replace(spark.range(2))
+    numbers.finish_swap()
+    numbers.replace(numbers.read().unionAll(spark.range(1)))
+    assert numbers.read().count() == 3
+
+
+def test_a_jvm_whose_clocks_change_may_not_write_to_a_database(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        with pytest.raises(RuntimeError, match="Europe/Paris"):
+            Database("jdbc:unused").write(spark.range(1), "numbers")
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_date_left_behind_by_a_crash_is_not_silently_started_afresh(spark, warehouse):
     rows = frame(spark, RAW, [observation()])
     replace(warehouse.raw, path=f"{warehouse.raw.path}/.spark-staging-crashed").replace(rows)
