@@ -1,11 +1,12 @@
 """Token ids from a file of the ``tokenizers`` library, without added special tokens."""
 
-import json
-from itertools import chain
+import os
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.arrays import Ragged, offsets_of
 from skyledger.llm.word_cache import WordCache
@@ -16,16 +17,17 @@ _PUNCTUATION = b"\n!,.:;?"
 _WORDS_PER_PHRASE = 64
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether a token starts, whatever the context, at each space before a word and each mark after a letter."""
-    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
@@ -33,10 +35,12 @@ class BytePairEncoder:
     """Gives the same ids as the library does for whole texts, but where possible asks it only about unseen words."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core, and each thread of the library would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if _is_plain_byte_level(json.loads(definition)) else None
+        self._cache = WordCache(self._encode_words) if _is_plain_byte_level(self._tokenizer) else None
 
         # In a byte-level vocabulary each character of a token stands for one byte of text.
         vocabulary = self._tokenizer.get_vocab()
@@ -64,8 +68,9 @@ class BytePairEncoder:
         return flags[: len(data.values)]
 
     def _ask(self, texts: pa.Array) -> Ragged:
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        ids = [np.array(encoding.ids, np.int32) for (encoding,) in encodings]
+        return Ragged(np.concatenate(ids), offsets_of(list(map(len, ids))))
 
     def _encode_words(self, spellings: pa.Array) -> Ragged:
         """A word with a leading space can follow any other, so the library gets phrases, which cost it less."""

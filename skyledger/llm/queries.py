@@ -5,14 +5,11 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``embeddin
 """
 
 import os
-import zlib
 from itertools import cycle, islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import Ragged
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.main_text import with_main_text
 from skyledger.llm.mixing import Recipe, plan_mix
@@ -21,7 +18,7 @@ from skyledger.llm.neighbours import nearest_neighbours
 from skyledger.llm.pii.patterns import PATTERN_KINDS
 from skyledger.llm.pii.tagger import Tagger, with_personal_data
 from skyledger.llm.quality import quality_verdicts
-from skyledger.llm.texts import chunked_udf, whole_text
+from skyledger.llm.texts import whole_text
 from skyledger.llm.token_store import TokenStore
 from skyledger.llm.unigram import PieceModel, with_piece_ids
 from skyledger.llm.urls import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
@@ -50,17 +47,12 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _checksums(lists: pa.Array) -> pa.Array:
-    ids = Ragged.of_lists(lists)
-    return pa.array([zlib.crc32(ids[row].astype("<u4")) for row in range(len(ids))], pa.int64())
-
-
 def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a temporary token store and read it back: each one's place, length and checksum."""
     store = TokenStore(spark, scratch_folder(spark))
     store.write(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
-    checksum = chunked_udf(_checksums, "bigint")(F.col("ids")).alias("ids_crc32")
-    return store.documents().select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksum)
+    stored = store.documents(as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def verified_piece_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

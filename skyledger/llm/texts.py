@@ -14,7 +14,7 @@ from skyledger.llm.arrays import Ragged, offsets_of, runs, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_CHUNK_SIZE = 2**21
+_CHUNK_SIZE = 2**20
 
 
 def whole_text(name: str = "text") -> Column:
@@ -28,7 +28,7 @@ def row_key() -> Column:
 
 
 def chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut strings or lists into runs of whole rows, each about two million bytes or elements beyond its first row."""
+    """Cut strings or lists into runs of whole rows, each about a million bytes or elements beyond its first row."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     return runs(np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // _CHUNK_SIZE)
 

@@ -101,13 +101,15 @@ def _write_part(batches: Iterable[pa.RecordBatch], folder: str, **encoding) -> I
         written += len(tokens.values)
 
 
-def _read_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(batches: Iterable[pa.RecordBatch], as_bytes: bool) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         shard = Shard(entry["path"])
         for first, stop in runs(shard.offsets[1:] // _TOKENS_PER_BATCH):
             doc_ids, tokens = shard.documents(first, stop)
-            columns = [doc_ids, entry["start"] + shard.offsets[first:stop], tokens.to_lists()]
-            yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+            packed = Ragged(tokens.values.astype("<i4", copy=False).view(np.uint8), 4 * tokens.offsets)
+            ids = packed.to_binary().cast(pa.binary()) if as_bytes else tokens.to_lists()
+            starts = entry["start"] + shard.offsets[first:stop]
+            yield pa.record_batch([doc_ids, starts, ids], ["doc_id", "start", "ids"])
 
 
 def _read_positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ class TokenStore:
     spark: SparkSession
     folder: str
 
-    def write(self, documents: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: int = 2**22) -> None:
+    def write(self, documents: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: int = 2**21) -> None:
         """Tokenize each whole ``text``, append ``end_id``, and store the ids in ascending order of ``doc_id``.
 
         A null or empty text is just the end id. A document is never split, so shards may exceed ``shard_tokens``.
@@ -157,11 +159,15 @@ class TokenStore:
             "n_tokens",
         )
 
-    def documents(self) -> DataFrame:
-        """Each stored document's ``doc_id``, the ``start`` of its tokens in the stream, and its ``ids``."""
+    def documents(self, as_bytes: bool = False) -> DataFrame:
+        """Each stored document's ``doc_id``, the ``start`` of its tokens in the stream, and its ``ids``.
+
+        The ids are an array, or ``as_bytes`` little-endian 32-bit integers.
+        """
         shards = self.shards().select("path", "start")
         tasks = max(shards.count() // 4, self.spark.sparkContext.defaultParallelism)
-        return shards.repartition(tasks).mapInArrow(_read_documents, "doc_id bigint, start bigint, ids array<int>")
+        schema = f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}"
+        return shards.repartition(tasks).mapInArrow(partial(_read_documents, as_bytes=as_bytes), schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The token ``id`` at each ``position`` of the stream. Null positions and those outside it give no row."""
