@@ -6,6 +6,7 @@ to zero where it ends. The text between the strongest surge and its dive is the
 continue it in the same place of the layout, as after an advert or under the next subheading.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -13,9 +14,14 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.llm.page_lines import Line, page_lines
+from skyledger.llm.page_lines import HEADINGS, Box, Line, page_lines
 from skyledger.llm.texts import chunked_udf, whole_text
 
+# How readers' comments are headed, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\W\d]*+(?:readers?'? )?(?:comments?|responses|leave a \w+|kommentare|commentaires|comentarios)[\W\d]*"
+)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -32,17 +38,24 @@ class _Stretch:
     lines: list[Line]
     peak: int
 
-    def strength(self) -> int:
-        is_announced = self.lines[0].article or any(line.is_title for line in self.lines)
-        return sum(line.weight for line in self.lines) * (3 if is_announced else 1)
+    @property
+    def box(self) -> Box:
+        return self.lines[0].box
+
+    def has_title(self) -> bool:
+        return any(line.tag == "h1" for line in self.lines)
 
 
 def _column(lines: list[Line], gap: int) -> list[Line | None]:
-    """The lines with blanks between boxes. If an article holds a title, everything outside it is blank as well."""
-    titled = {line.article for line in lines if line.is_title and line.article}
+    """The lines up to the readers' comments, with blanks between boxes, and only those of a titled article if any."""
+    titled = {line.article for line in lines if line.tag == "h1" and line.article}
+    lines = [line for line in lines if not titled or line.article in titled]
+    title = next((place for place, line in enumerate(lines) if line.tag == "h1"), 0)
+    opens_comments = (line.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(line.text) for line in lines)
+    stop = next((place for place, opens in enumerate(opens_comments) if opens and place > title + 1), None)
     column = []
-    for _, in_box in groupby(lines, lambda line: (line.box, line.article)):
-        column += [None] * gap + [line for line in in_box if not titled or line.article in titled]
+    for _, in_box in groupby(lines[:stop], lambda line: (line.box, line.article)):
+        column += [*[None] * gap, *in_box]
     return column
 
 
@@ -58,11 +71,33 @@ def _stretches(column: list[Line | None], window: int) -> list[_Stretch]:
     return stretches
 
 
-def _continues(body: Line, other: Line, surges: bool) -> bool:
-    if body.article or other.article:
-        return other.article is body.article
-    is_inside = body.box.parent is not None and body.box.start <= other.box.start and other.box.stop <= body.box.stop
-    return other.box is body.box or (surges and (is_inside or other.box.style == body.box.style))
+def _body(stretches: list[_Stretch], surge: int) -> int:
+    """The place of the heaviest stretch that surges. One that an article element or a title announces counts triple."""
+
+    def strength(place: int) -> int:
+        stretch = stretches[place]
+        follows_title = place > 0 and stretches[place - 1].lines[-1].tag == "h1"
+        is_announced = stretch.lines[0].article or stretch.has_title() or follows_title
+        return sum(line.weight for line in stretch.lines) * (3 if is_announced else 1)
+
+    return max((place for place, stretch in enumerate(stretches) if stretch.peak >= surge), key=strength)
+
+
+def _with_continuations(stretches: list[_Stretch], body: int, surge: int) -> list[int]:
+    """The places of the body and of the stretches that belong to the same text, with any tables between them."""
+    box, article = stretches[body].box, stretches[body].lines[0].article
+    if article and article.tag == "article":
+        return [place for place, stretch in enumerate(stretches) if stretch.lines[0].article is article]
+
+    def continues(stretch: _Stretch) -> bool:
+        other = stretch.box
+        is_twin = (other.parent, other.tag, other.style) == (box.parent, box.tag, box.style)
+        is_part = (is_twin and bool(box.style)) or (other.tag == "section" and (is_twin or other.parent is box))
+        is_opening = other is box.parent and other.parent is not None and stretch.has_title()
+        return other is box or is_opening or (is_part and stretch.peak >= surge)
+
+    parts = {place for place, stretch in enumerate(stretches) if continues(stretch)}
+    return [place for place in range(min(parts), max(parts) + 1) if place in parts or stretches[place].box.tag == "td"]
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
@@ -71,14 +106,11 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     if not stretches:
         return ""
     surge = min(blocks.surge, max(stretch.peak for stretch in stretches))
-    body = max((stretch for stretch in stretches if stretch.peak >= surge), key=_Stretch.strength)
-    kept = [_continues(body.lines[0], stretch.lines[0], stretch.peak >= surge) for stretch in stretches]
-    if (first := kept.index(True)) and stretches[first - 1].lines[-1].is_title:
-        headline = [stretches[first - 1].lines[-1]]
-    else:
-        headline = []
-    lines = [line for stretch, is_kept in zip(stretches, kept, strict=True) if is_kept for line in stretch.lines]
-    return "\n".join(line.text for line in (lines if any(line.is_title for line in lines) else headline + lines))
+    kept = _with_continuations(stretches, _body(stretches, surge), surge)
+    lines = [line for place in kept for line in stretches[place].lines]
+    if kept[0] > 0 and all(line.tag != "h1" for line in lines):
+        lines = [line for line in stretches[kept[0] - 1].lines[-1:] if line.tag == "h1"] + lines
+    return "\n".join(line.text for line in lines)
 
 
 def _extract(pages: pa.Array, blocks: LineBlocks) -> pa.Array:

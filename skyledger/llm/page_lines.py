@@ -12,9 +12,9 @@ _UNSEEN = _EMBEDDED | frozenset("button noscript script select style template te
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BOXES = frozenset("article center div main section td".split())
 _ITEMS = frozenset("dd dt li td th tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FLOW = frozenset("address blockquote br caption details dl figcaption figure hr ol p pre summary table ul".split())
-_BLOCKS = _FURNITURE | _BOXES | _ITEMS | _HEADINGS | _FLOW | {"body"}
+_BLOCKS = _FURNITURE | _BOXES | _ITEMS | HEADINGS | _FLOW | {"body"}
 
 # The elements whose end tag is optional, with the start tags that imply it.
 _ENDED_BY = {
@@ -38,13 +38,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# An element that seems to be furniture but holds a title and more characters than this may be wrapping the page.
+_LONGEST_MASTHEAD = 300
+
 
 @dataclass(eq=False)
 class Box:
-    """A layout element, which holds the lines from ``start`` up to ``stop``. Boxes styled alike share a ``style``."""
+    """A layout element, which holds the lines from ``start`` up to ``stop``. ``style`` is its class and id."""
 
+    tag: str = ""
+    style: str = ""
     parent: "Box | None" = None
-    style: int = 0
     start: int = 0
     stop: int = 0
 
@@ -55,11 +59,20 @@ class Line:
 
     text: str
     weight: int
-    is_title: bool
+    tag: str
     box: Box
     article: Box | None
 
 
+@dataclass(eq=False)
+class _Furniture:
+    """An element whose text is left out, known by its position in the source."""
+
+    position: tuple[int, int]
+    characters: int = 0
+    has_title: bool = False
+
+
 @dataclass
 class _Open:
     """An open element, with what its contents inherit."""
@@ -68,7 +81,7 @@ class _Open:
     block: str
     box: Box
     article: Box | None = None
-    is_furniture: bool = False
+    furniture: _Furniture | None = None
     is_unseen: bool = False
 
 
@@ -85,9 +98,11 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class _Stripper(HTMLParser):
-    def __init__(self):
+    def __init__(self, spared: _Furniture | None = None):
         super().__init__()
         self.lines: list[Line] = []
+        self.furniture: list[_Furniture] = []
+        self._spared = spared and spared.position
         self._open = [_Open("", "", Box())]
         self._depths = Counter()
         self._pieces: list[str] = []
@@ -108,19 +123,19 @@ class _Stripper(HTMLParser):
         parent = self._open[-1]
         box, article = parent.box, parent.article
         if tag in _BOXES:
-            box = Box(box, hash((box.style, tag, attributes.get("class"))), len(self.lines))
+            box = Box(tag, (attributes.get("class") or "") + (attributes.get("id") or ""), box, len(self.lines))
         if tag == "main" or (tag == "article" and not self._depths["article"]):
             article = box
-        is_headline = tag in _HEADINGS and parent.tag == "header" and self._depths["article"] > 0
+        furniture = parent.furniture
         if tag in ("html", "body", "main"):
-            is_furniture = False
-        elif is_headline:
-            is_furniture = self._open[-2].is_furniture
-        else:
-            is_furniture = parent.is_furniture or tag in _FURNITURE
-            is_furniture = is_furniture or (tag not in _HEADINGS and _is_named_furniture(attributes))
+            furniture = None
+        elif tag in HEADINGS:
+            if parent.tag == "header" and self._depths["article"]:
+                furniture = self._open[-2].furniture
+        elif (tag in _FURNITURE or _is_named_furniture(attributes)) and self.getpos() != self._spared:
+            self.furniture.append(furniture := _Furniture(self.getpos()))
         is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
-        return _Open(tag, tag if tag in _BLOCKS else parent.block, box, article, is_furniture, is_unseen)
+        return _Open(tag, tag if tag in _BLOCKS else parent.block, box, article, furniture, is_unseen)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -131,17 +146,24 @@ class _Stripper(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not (element.is_furniture or element.is_unseen):
-            self._pieces.append(data)
-            if self._depths["a"] and element.block not in _HEADINGS:
-                # Menus separate their links by up to three characters, such as " | ".
-                self._linked += len(data.strip()) + 3
-
-    def close(self) -> None:
-        super().close()
+        if element.is_unseen:
+            return
+        if element.furniture:
+            element.furniture.characters += 0 if self._depths["a"] else len(data.strip())
+            element.furniture.has_title |= element.block == "h1"
+            return
+        self._pieces.append(data)
+        if self._depths["a"] and element.block != "h1":
+            # Menus separate their links by up to three characters, such as " | ".
+            self._linked += len(data.strip()) + 3
+
+    def strip(self, html: str) -> list[Line]:
+        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
+        self.close()
         self._end_line()
         while self._open:
             self._pop()
+        return self.lines
 
     def _pop(self) -> str:
         element = self._open.pop()
@@ -153,17 +175,31 @@ class _Stripper(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1]
             weight = max(len(text) - self._linked, 0)
-            self.lines.append(Line(text, weight, element.block == "h1", element.box, element.article))
+            self.lines.append(Line(text, weight, element.block, element.box, element.article))
         self._pieces, self._linked = [], 0
 
 
+def _dissolve_paragraph_boxes(lines: list[Line]) -> None:
+    """A box around a single line is merely its paragraph, unless it is a stranger among plainly marked paragraphs."""
+    homes, plain, boxed = [], Counter(), Counter()
+    for line in lines:
+        home = line.box
+        while home.parent and home.stop - home.start <= 1:
+            home = home.parent
+        homes.append(home)
+        (plain if home is line.box else boxed)[home] += line.weight
+    for line, home in zip(lines, homes, strict=True):
+        if boxed[home] > plain[home]:
+            line.box = home
+
+
 def page_lines(html: str) -> list[Line]:
     """The visible blocks of a page, in order, without those that the markup itself declares to be furniture."""
     stripper = _Stripper()
-    stripper.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
-    stripper.close()
-    for line in stripper.lines:
-        # A box around a single line is merely that line's paragraph.
-        while line.box.parent and line.box.stop - line.box.start <= 1:
-            line.box = line.box.parent
-    return stripper.lines
+    lines = stripper.strip(html)
+    least = max(sum(line.weight for line in lines), _LONGEST_MASTHEAD)
+    wrappers = [element for element in stripper.furniture if element.has_title and element.characters > least]
+    if wrappers and all(line.tag != "h1" for line in lines):
+        lines = _Stripper(spared=wrappers[0]).strip(html)
+    _dissolve_paragraph_boxes(lines)
+    return lines
