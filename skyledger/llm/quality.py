@@ -37,11 +37,11 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.6, two_sided=True),
-    Signal("symbols", "n_symbols / n_words", 0.04),
-    Signal("upper_case", "n_upper_words / n_words", 0.06),
-    Signal("letterless_words", "n_letterless_words / n_words", 0.06),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.12),
+    Signal("word_length", "try_divide(word_chars, n_words)", 0.6, two_sided=True),
+    Signal("symbols", "try_divide(n_symbols, n_words)", 0.04),
+    Signal("upper_case", "try_divide(n_upper_words, n_words)", 0.06),
+    Signal("letterless_words", "try_divide(n_letterless_words, n_words)", 0.06),
+    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.12),
 )
 
 
