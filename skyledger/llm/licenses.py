@@ -7,6 +7,7 @@ the wanted probability. A collision tells where the notice would lie; the share
 its containment, decides. Windows meet the index in the task that read them, so texts are not shuffled.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.license_notices import NOTICES, RESTRICTED, Notice
 from skyledger.llm.texts import row_key, whole_text
-from skyledger.sources.scratch import small_frame
 
 _SHINGLE_WORDS = 3
 
@@ -68,8 +68,9 @@ def _banded(rows: DataFrame, size: int, scan: Scan, bands: int) -> DataFrame:
 
 
 def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
-    columns = {"notice": "int", **dict.fromkeys(Notice._fields, "string")}
-    numbered = small_frame(spark, [(number, *notice) for number, notice in enumerate(notices)], columns)
+    listed = json.dumps([{"notice": number, **notice._asdict()} for number, notice in enumerate(notices)])
+    schema = "array<struct<notice: int, license: string, family: string, terms: string, text: string>>"
+    numbered = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), schema)))
     return _shingled(numbered, "notice", "license", "family", "terms")
 
 
