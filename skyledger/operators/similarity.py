@@ -141,10 +141,11 @@ def nearest_in_pivot_tree(queries: DataFrame, corpus: DataFrame, fan_out: int =
     size = rows.count()
     rows, asking = (side.withColumn("cell", F.lit(0).cast("bigint")) for side in (rows, queries))
     under_match = ["id", "vector", F.xxhash64("match").alias("cell")]
-    for level in range(math.ceil(math.log(max(size / beam, 1), fan_out)) - 1, 0, -1):
+    height = math.ceil(math.log(size, fan_out)) if size > beam * fan_out else 1
+    for level in reversed(range(1, height)):
         # A pivot stays one on all lower levels, so no cell is left without any.
         is_sampled = F.pmod(F.xxhash64("id"), F.lit(fan_out**level)) == 0
-        pivots = rows.where(is_sampled)
+        pivots = materialize(rows.where(is_sampled))
         if pivots.isEmpty():
             continue
         near = _search_cells(asking, pivots, _ROWS_PER_SHARD // beam, beam)
