@@ -86,8 +86,8 @@ def precipitation_probability(readings: DataFrame, cutoff: date) -> DataFrame:
 def corrected_forecasts(revisions: DataFrame, cutoff: date) -> DataFrame:
     """Correct the early temperature forecasts for hours from ``cutoff`` on.
 
-    The error is modelled as a part that grows with lead time and follows the time of day, plus a bias of each
-    place. ``revisions`` must have the :data:`CORRECTION_FIELDS`.
+    The error is modelled as a part that grows with lead time and follows the time of day, plus each place's median
+    remainder, which no single spike can move. ``revisions`` must have the :data:`CORRECTION_FIELDS`.
     """
     place = ["city_name", "latitude", "longitude"]
     cases = materialize(
@@ -109,8 +109,8 @@ def corrected_forecasts(revisions: DataFrame, cutoff: date) -> DataFrame:
     phase = F.hour("observation_time") * (math.tau / 24)
     features = [lead, lead * F.sin(phase), lead * F.cos(phase)]
     shared = fit_ridge(training, features, _clipped(error, _LARGEST_ERROR_CELSIUS))
-    residual = _clipped(error - shared, _LARGEST_ERROR_CELSIUS)
-    biases = training.groupBy(*place).agg((F.sum(residual) / (F.count("*") + _PRIOR_CASES)).alias("bias"))
+    bias = F.percentile_approx(error - shared, 0.5) * F.count("*") / (F.count("*") + _PRIOR_CASES)
+    biases = training.groupBy(*place).agg(bias.alias("bias"))
     corrected = F.col("forecast_celsius") + shared + F.coalesce("bias", F.lit(0.0))
     scored = cases.where(~is_past).join(materialize(biases), place, "left")
     return scored.select(
