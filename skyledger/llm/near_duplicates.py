@@ -60,6 +60,11 @@ def _sketch(texts: pa.Array, likeness: Likeness) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["digest", "size", "buckets"])
 
 
+def _growing(table: DataFrame) -> DataFrame:
+    """Marks a join side that grows with the corpus: it is never broadcast, so the plan is the same at every size."""
+    return table.hint("merge")
+
+
 def _stars(nodes: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket, with the leader of that bucket as its ``star``.
 
@@ -68,7 +73,7 @@ def _stars(nodes: DataFrame) -> DataFrame:
     filed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(filed.groupBy("bucket").count().where("count > 1"))
     company = F.sum("count").over(Window.partitionBy("node"))
-    members = materialize(filed.join(shared, "bucket").select("bucket", "node", company.alias("company")))
+    members = materialize(filed.join(_growing(shared), "bucket").select("bucket", "node", company.alias("company")))
     leaders = top_per_key(members, ["bucket"], [F.desc("company"), "node"], 1).selectExpr("bucket", "node AS star")
     return members.join(materialize(leaders), "bucket").select("star", "node").distinct()
 
@@ -109,7 +114,7 @@ def _links(sides: DataFrame, texts: DataFrame, likeness: Likeness, tile_size: in
 
     own_block = F.expr("pmod(xxhash64(node), ceil(if(is_pivot, pivots, members)))")
     other_block = F.expr("explode(sequence(0L, ceil(if(is_pivot, members, pivots)) - 1))")
-    dealt = materialize(sides.join(loads, "star")).join(texts, "node")
+    dealt = sides.join(loads, "star").join(_growing(texts), "node")
     dealt = dealt.select("*", own_block.alias("own"), other_block.alias("other"))
     tile = F.expr("if(is_pivot, xxhash64(star, own, other), xxhash64(star, other, own))")
     # Most tiles hold two texts, so they travel to Python in bundles.
@@ -138,8 +143,8 @@ def _able_to_link(nodes: DataFrame, likeness: Likeness) -> DataFrame:
                 yield pa.record_batch(columns, ["node", "label", "shingle", "weight"])
 
     shingles = nodes.mapInArrow(list_shingles, "node bigint, label bigint, shingle bigint, weight double")
-    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
-    shared = shingles.join(materialize(spread.where("is_shared").select("shingle")), "shingle", "left_semi")
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared")).where("is_shared")
+    shared = shingles.join(_growing(materialize(spread.select("shingle"))), "shingle", "left_semi")
     shares = shared.groupBy("node").agg(F.sum("weight").alias("share"))
     return shares.where(F.col("share") >= likeness.threshold - _BOUND_ROUNDING).select("node")
 
@@ -147,7 +152,7 @@ def _able_to_link(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 def _labelled_nodes(documents: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """A ``label`` for each ``node`` that shares a bucket; equal labels mean one class."""
     stars = materialize(_stars(nodes))
-    wanted = materialize(nodes.join(stars, "node", "left_semi").select("key", "node", "size"))
+    wanted = _growing(nodes.join(stars, "node", "left_semi").select("key", "node", "size"))
     texts = documents.select(row_key().alias("key"), whole_text().alias("text")).join(wanted, "key")
     texts = materialize(texts.select("node", "size", "text").dropDuplicates(["node"]))
 
@@ -199,6 +204,6 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of :func:`duplicate_classes`, that with the smallest id, with all its columns."""
-    firsts = _classes(documents, likeness).where("key = first").select("key")
+    firsts = _growing(_classes(documents, likeness).where("key = first").select("key"))
     kept = documents.select(row_key().alias("key"), F.struct("*").alias("row")).join(firsts, "key", "left_semi")
     return kept.dropDuplicates(["key"]).select("row.*")
