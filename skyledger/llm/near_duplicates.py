@@ -6,9 +6,10 @@ connect. Every pair that shares a band is accounted for, yet no bucket is expand
 1. Texts with equal bags of shingles become one node.
 2. Each bucket elects its best-connected node, and all buckets with one leader form a *star*. Verifying each member
    against its leader takes linear work and settles nearly every group of copies.
-3. A star whose members still lie in several classes may hide more links. A member drops out if too little of its weight
-   lies in shingles that another class has too, which disposes of texts that merely share a passage.
-4. Whatever is left is compared in tiles of bounded size, which report only the links that join two classes.
+3. A star whose members still lie in several classes may hide more links. Those outside its largest class are compared
+   with all its members, in tiles of bounded size that report only the links that join two classes.
+4. That is linear too while they fit one tile. Otherwise a member first drops out if too little of its weight lies in
+   shingles that another class has too, which disposes of texts that merely share a passage.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ _BOUND_ROUNDING = 1e-3
 
 # The shingles on one side of a tile. A short text counts as longer, which bounds the texts of a tile as well.
 _LEADER_TILE = 2**15
-_REMAINDER_TILE = 2**18
+_REMAINDER_TILE = 2**17
 _LEAST_SHINGLES = 128
 
 
@@ -56,7 +57,8 @@ def _sketch(texts: pa.Array, likeness: Likeness) -> pa.Array:
     by_place = scramble(signatures + np.arange(signatures.shape[1], dtype=np.uint64))
     buckets = by_place.reshape(len(texts), likeness.bands, likeness.rows).sum(axis=2).view(np.int64)
     digests = Ragged.of_matrix(bags.digests().view(np.uint8)).to_binary().cast(pa.binary())
-    columns = [digests, pa.array(bags.shingles.lengths), Ragged.of_matrix(buckets).to_lists()]
+    sizes = pa.array(np.maximum(bags.shingles.lengths, _LEAST_SHINGLES))
+    columns = [digests, sizes, Ragged.of_matrix(buckets).to_lists()]
     return pa.StructArray.from_arrays(columns, ["digest", "size", "buckets"])
 
 
@@ -92,7 +94,7 @@ def _tile_links(bags: Bags, pivots: range, members: range, labels: np.ndarray, t
 
 
 def _links(sides: DataFrame, texts: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
-    """Compare each star's pivots with its other rows. ``sides`` has ``star``, ``node``, ``label`` and ``is_pivot``.
+    """Compare the rows of each ``star`` for which ``is_pivot`` holds with its others, and link their labels.
 
     Both sides of a star are dealt into blocks and each pair of blocks is a tile, so a hot star spreads over many tasks.
     """
@@ -106,9 +108,8 @@ def _links(sides: DataFrame, texts: DataFrame, likeness: Likeness, tile_size: in
                 links += _tile_links(bags, range(start, middle), range(middle, stop), labels, likeness.threshold)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    load = F.least(F.greatest("size", F.lit(_LEAST_SHINGLES)) / tile_size, F.lit(1.0))
-    loads = sides.join(texts.select("node", "size"), "node").groupBy("star")
-    loads = loads.agg(*(F.sum(F.when(F.col("is_pivot") == side, load)) for side in (True, False)))
+    load = F.least(F.col("size") / tile_size, F.lit(1.0))
+    loads = sides.groupBy("star").agg(*(F.sum(F.when(F.col("is_pivot") == side, load)) for side in (True, False)))
     loads = materialize(loads.toDF("star", "pivots", "members").dropna())
     total = loads.selectExpr("sum(pivots * ceil(members) + members * ceil(pivots))").first()[0] or 0
 
@@ -124,11 +125,15 @@ def _links(sides: DataFrame, texts: DataFrame, likeness: Likeness, tile_size: in
 
 
 def _in_divided_stars(members: DataFrame) -> DataFrame:
-    """The members of stars that span several labels, with ``is_minor`` for those outside the star's largest class."""
-    classes = members.groupBy("star", "label").count().groupBy("star")
-    divided = classes.agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("n")).where("n > 1")
-    flagged = members.join(materialize(divided), "star").withColumn("is_minor", F.expr("label != largest"))
-    return materialize(flagged.select("star", "node", "label", "is_minor"))
+    """The members of stars that span several labels.
+
+    ``is_minor`` marks those outside the star's largest class, and ``is_crowded`` the stars where they overfill a tile.
+    """
+    classes = members.groupBy("star", "label").agg(F.sum("size").alias("size")).groupBy("star")
+    stars = classes.agg(F.expr("max_by(label, size) AS largest"), F.expr("sum(size) - max(size) AS rest"))
+    flags = ["label != largest AS is_minor", f"rest > {_REMAINDER_TILE} AS is_crowded"]
+    divided = members.join(materialize(stars.where("rest > 0")), "star")
+    return materialize(divided.selectExpr("star", "node", "size", "label", *flags))
 
 
 def _able_to_link(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -158,15 +163,16 @@ def _labelled_nodes(documents: DataFrame, nodes: DataFrame, likeness: Likeness)
 
     def merged(labelled: DataFrame, sides: DataFrame, tile_size: int) -> DataFrame:
         linked = with_component(labelled, "label", _links(sides, texts, likeness, tile_size))
-        return materialize(linked.selectExpr("node", "component AS label"))
+        return materialize(linked.selectExpr("node", "size", "component AS label"))
 
-    led = stars.selectExpr("star", "node", "node AS label", "node = star AS is_pivot")
-    labels = merged(texts.selectExpr("node", "node AS label"), led, _LEADER_TILE)
+    alone = texts.selectExpr("node", "size", "node AS label")
+    labels = merged(alone, stars.join(alone, "node").withColumn("is_pivot", F.expr("node = star")), _LEADER_TILE)
 
     unsettled = _in_divided_stars(materialize(stars.where("node != star").join(labels, "node")))
-    if not unsettled.isEmpty():
-        able = _able_to_link(texts.join(unsettled.select("node", "label").distinct(), "node"), likeness)
-        unsettled = _in_divided_stars(materialize(unsettled.join(able, "node")))
+    if not (crowded := unsettled.where("is_crowded")).isEmpty():
+        able = _able_to_link(texts.join(crowded.select("node", "label").distinct(), "node"), likeness)
+        thinned = _in_divided_stars(materialize(crowded.join(able, "node")))
+        unsettled = unsettled.where("NOT is_crowded").unionByName(thinned)
     if unsettled.isEmpty():
         return labels
     roles = F.expr("explode(if(is_minor, array(true, false), array(false)))")
