@@ -16,6 +16,7 @@ from skyledger.llm.arrays import offsets_of
 
 WORD_TYPE = np.dtype("<u8")
 
+_CHUNKS_AT_ONCE = 2**16
 _WORDS_PER_RANK = 8
 _BITS_PER_MARK = 1 + 1 / _WORDS_PER_RANK
 
@@ -40,15 +41,16 @@ def _bitmap_words(count: int) -> int:
 
 def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
     """Every 64 chunks fill ``width`` words."""
-    groups = _bitmap_words(len(chunks))
-    lanes = np.pad(chunks, (0, 64 * groups - len(chunks))).reshape(groups, 64).T.copy()
-    words = np.zeros((width, groups), WORD_TYPE)
-    for lane, values in enumerate(lanes):
-        word, shift = divmod(lane * width, 64)
-        words[word] |= values.astype(WORD_TYPE) << shift
-        if shift + width > 64:
-            words[word + 1] |= values >> (64 - shift)
-    return words.T.ravel()
+    words = np.zeros((_bitmap_words(len(chunks)), width), WORD_TYPE)
+    word_of, shifts = np.divmod(np.arange(64, dtype=np.uint64) * width, 64)
+    firsts, straddling = np.searchsorted(word_of, np.arange(width)), np.flatnonzero(shifts + width > 64)
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        some = chunks[start : start + _CHUNKS_AT_ONCE].astype(np.uint64)
+        lanes = np.pad(some, (0, -len(some) % 64)).reshape(-1, 64)
+        filled = words[start // 64 :][: len(lanes)]
+        filled[:] = np.bitwise_or.reduceat(lanes << shifts, firsts, axis=1)
+        filled[:, word_of[straddling] + 1] |= lanes[:, straddling] >> (64 - shifts[straddling])
+    return words.ravel()
 
 
 def encode(numbers: np.ndarray) -> np.ndarray:

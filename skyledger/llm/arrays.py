@@ -94,6 +94,6 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
     def to_binary(self) -> pa.Array:
-        """Rows of bytes as Arrow binary strings."""
-        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
+        """The bytes of each row as an Arrow binary string."""
+        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged, offsets_of, runs, scramble
@@ -45,6 +45,18 @@ def chunked_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> C
     return in_chunks
 
 
+def once_per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that calls ``make`` once in each Python worker, which keeps a broadcast between tasks."""
+    made = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not made.value:
+            made.value.append(make())
+        return made.value[0]
+
+    return get
+
+
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """At most ``size`` rows, those whose ``key`` hashes lowest. A filter first spares most tasks from sending any."""
     scale = 2**40

@@ -9,7 +9,7 @@ or repeated task can therefore leave a spare file, but never a wrong or partial
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -24,7 +24,7 @@ from skyledger.llm import addressable_codes
 from skyledger.llm.addressable_codes import WORD_TYPE, Codes
 from skyledger.llm.arrays import Ragged, offsets_of, runs
 from skyledger.llm.byte_pairs import BytePairEncoder
-from skyledger.llm.texts import chunk_bounds, whole_text
+from skyledger.llm.texts import chunk_bounds, once_per_worker, whole_text
 from skyledger.sources.files import absolute_path, ensure_folder
 from skyledger.sources.scratch import materialize, small_frame
 
@@ -74,13 +74,12 @@ def _write_shard(path: str, doc_ids: pa.Array, tokens: Ragged) -> None:
 
 
 def _shard_contents(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], BytePairEncoder], end_id: int, shard_tokens: int
 ) -> Iterator[tuple[pa.Array, Ragged]]:
-    encoder, doc_ids, parts = None, [], []
+    doc_ids, parts = [], []
     for batch in batches:
-        encoder = encoder or BytePairEncoder(definition)
         for start, stop in chunk_bounds(batch["text"]):
-            ids = encoder.encode(batch["text"][start:stop])
+            ids = encoder().encode(batch["text"][start:stop])
             parts.append(Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1)))
             # A copy, since a slice would keep the whole batch of texts alive.
             doc_ids.append(batch["doc_id"].take(np.arange(start, stop)))
@@ -106,8 +105,7 @@ def _read_documents(batches: Iterable[pa.RecordBatch], as_bytes: bool) -> Iterat
         shard = Shard(entry["path"])
         for first, stop in runs(shard.offsets[1:] // _TOKENS_PER_BATCH):
             doc_ids, tokens = shard.documents(first, stop)
-            packed = Ragged(tokens.values.astype("<i4", copy=False).view(np.uint8), 4 * tokens.offsets)
-            ids = packed.to_binary().cast(pa.binary()) if as_bytes else tokens.to_lists()
+            ids = tokens.to_binary().cast(pa.binary()) if as_bytes else tokens.to_lists()
             starts = entry["start"] + shard.offsets[first:stop]
             yield pa.record_batch([doc_ids, starts, ids], ["doc_id", "start", "ids"])
 
@@ -137,10 +135,13 @@ class TokenStore:
         folder = absolute_path(self.spark, self.folder)
         ensure_folder(self.spark, f"{folder}/shards")
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        encoder = once_per_worker(self.spark, partial(BytePairEncoder, definition))
         rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-        ordered = rows.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie")
+        # The task that a row comes from is the last tie break, which lets ranges split a much repeated row.
+        ordered = rows.select("*", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin"))
+        ordered = ordered.orderBy("doc_id", "tie", "origin")
         entries = ordered.select("doc_id", whole_text().alias("text")).mapInArrow(
-            partial(_write_part, folder=folder, definition=definition, end_id=end_id, shard_tokens=shard_tokens),
+            partial(_write_part, folder=folder, encoder=encoder, end_id=end_id, shard_tokens=shard_tokens),
             "file string, start_in_part bigint, n_documents bigint, n_tokens bigint",
         )
         entries.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/manifest")

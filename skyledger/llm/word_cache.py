@@ -1,42 +1,63 @@
-"""Tokenizing each distinct word only once per task, for tokenizers whose tokens never span words."""
+"""Remembering the tokens of recent words, for tokenizers whose tokens never span words."""
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from skyledger.llm.arrays import Ragged
+from skyledger.llm.arrays import Ragged, offsets_of, scramble
 
-_MAX_CACHED_BYTES = 2**24
+_SLOTS = 2**20
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 9
 
 
 class WordCache:
-    """Wraps a function from binary words to their ids. It forgets all words whenever they outgrow 16 MB."""
+    """Wraps a function from binary words to their ids, with a table of 64 MB.
+
+    A word's hash picks its one slot, from which it drives out any other. Words too long for a slot are not kept.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], Ragged]):
         self._encode_words = encode_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        self._keys = np.zeros((_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_SLOTS, _IDS_PER_SLOT + 1), np.int32)
 
     def encode(self, texts: Ragged, starts_word: np.ndarray) -> Ragged:
         """The ids of each text, given as bytes. A word begins with each text and at each byte so flagged."""
-        if self._words.nbytes > _MAX_CACHED_BYTES:
-            self._forget()
         is_edge = np.append(starts_word, True)
         is_edge[texts.offsets] = True
         edges = np.flatnonzero(is_edge)
         words = Ragged(texts.values, edges).to_binary().dictionary_encode()
-
-        recurring = pc.index_in(self._words, words.dictionary)
-        places = np.full(len(words.dictionary), -1)
-        places[recurring.drop_null()] = np.flatnonzero(recurring.is_valid())
-        if (is_new := places < 0).any():
-            places[is_new] = len(self._words) + np.arange(is_new.sum())
-            new_words = words.dictionary.filter(is_new)
-            self._ids = Ragged.stack([self._ids, self._encode_words(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
-        return self._ids.take(places).take(words.indices.to_numpy()).joined(np.searchsorted(edges, texts.offsets))
+        ids = self._look_up(words.dictionary).take(words.indices.to_numpy())
+        return ids.joined(np.searchsorted(edges, texts.offsets))
+
+    def _look_up(self, words: pa.Array) -> Ragged:
+        spellings = Ragged.of_bytes(words)
+        keys = _in_fixed_width(spellings, _KEY_BYTES - 1).view(np.uint64)
+        slots = reduce(lambda mixed, part: scramble(mixed + part), keys.T, np.uint64(0)).view(np.int64) % _SLOTS
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        stored = self._ids.take(slots[is_known], axis=0)
+        known = Ragged(stored[np.arange(_IDS_PER_SLOT + 1) < stored[:, -1:]], offsets_of(stored[:, -1]))
+        if is_known.all():
+            return known
+
+        new = np.flatnonzero(~is_known)
+        ids = self._encode_words(words.take(new))
+        fitting = np.flatnonzero((spellings.lengths[new] < _KEY_BYTES) & (ids.lengths <= _IDS_PER_SLOT))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._keys[taken] = keys[new[fitting[first]]]
+        self._ids[taken] = _in_fixed_width(ids, _IDS_PER_SLOT)[fitting[first]]
+        places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return Ragged.stack([known, ids]).take(places)
+
+
+def _in_fixed_width(rows: Ragged, width: int) -> np.ndarray:
+    """Each row's first ``width`` values, padded with zeros, and then its length, or one more than fits."""
+    lengths = np.minimum(rows.lengths, width + 1)
+    matrix = sliding_window_view(np.pad(rows.values, (0, width + 1)), width + 1)[rows.offsets[:-1]]
+    matrix[np.arange(width + 1) >= lengths[:, None]] = 0
+    matrix[:, -1] = lengths
+    return matrix
