@@ -18,7 +18,6 @@ from skyledger.llm.neighbours import nearest_neighbours
 from skyledger.llm.pii.patterns import PATTERN_KINDS
 from skyledger.llm.pii.tagger import Tagger, with_personal_data
 from skyledger.llm.quality import quality_verdicts
-from skyledger.llm.texts import whole_text
 from skyledger.llm.token_store import TokenStore
 from skyledger.llm.unigram import PieceModel, with_piece_ids
 from skyledger.llm.urls import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
@@ -58,12 +57,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def verified_piece_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, SentencePiece ``ids``, ``n_tokens``, and whether decoding them ``restores_text``."""
     model = PieceModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return with_piece_ids(documents.select("doc_id", "text"), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (model.decode(F.col("ids")) == whole_text()).alias("restores_text"),
-    )
+    encoded = with_piece_ids(documents.select("doc_id", "text"), model)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "restores_text")
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

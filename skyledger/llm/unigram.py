@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.arrays import Ragged, offsets_of, runs
-from skyledger.llm.texts import chunked_udf, whole_text
+from skyledger.llm.texts import chunked_udf, once_per_worker, whole_text
 from skyledger.llm.trie import DoubleArrayTrie
 from skyledger.llm.word_cache import WordCache
 
@@ -109,38 +109,43 @@ class PieceModel:
         emits[starts[path]] = True
         return Ragged(id_at_byte[emits], offsets_of(emits)[words.offsets])
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a text. A null or empty text has none."""
-        cache = WordCache(self.segment)
+    def encode(self, texts: pa.Array, cache: WordCache) -> Ragged:
+        """The ids of each text. ``cache`` wraps :meth:`segment`."""
+        given = Ragged.of_bytes(texts)
+        has_text = given.lengths > 0
+        spaced = np.insert(given.values, given.offsets[:-1][has_text], ord(" "))
+        is_space = spaced == ord(" ")
+        starts_word = is_space & ~np.roll(is_space, 1) & (not self.spans_words)
+        return cache.encode(Ragged(spaced, offsets_of(given.lengths + has_text)), starts_word)
 
-        def encode_chunk(texts: pa.Array) -> pa.Array:
-            data = Ragged.of_bytes(texts)
-            is_space = data.values == ord(" ")
-            return cache.encode(data, is_space & ~np.roll(is_space, 1) & (not self.spans_words)).to_lists()
+    def decode(self, ids: Ragged) -> pa.Array:
+        """The text of each row of ids."""
+        is_known = (ids.values >= 0) & (ids.values < len(self.surfaces))
+        pieces = self.surfaces.take(np.where(is_known, ids.values, self.unknown_id).astype(np.int64))
+        texts = pieces.joined(ids.offsets).to_binary().to_pylist()
+        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
 
-        return chunked_udf(encode_chunk, "array<int>")(F.when(text != "", F.concat(F.lit(" "), text)).otherwise(""))
 
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of ids; a null array is empty.
+def with_piece_ids(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``ids``, the pieces of each whole ``text``, and whether decoding them ``restores_text``.
 
-        Control ids vanish, null and foreign ids read as the unknown piece, and bytes that are not UTF-8 become
-        replacement characters.
-        """
+    There is no shuffle. A null or empty text has no ids. Repeated rows stay repeated, an empty table stays empty, and
+    existing columns with the names of the results are replaced.
+    """
+    cache = once_per_worker(documents.sparkSession, lambda: WordCache(model.segment))
 
-        def decode_chunk(lists: pa.Array) -> pa.Array:
-            given = Ragged.of_lists(lists)
-            is_known = (given.values >= 0) & (given.values < len(self.surfaces))
-            pieces = self.surfaces.take(np.where(is_known, given.values, self.unknown_id).astype(np.int64))
-            texts = pieces.joined(given.offsets).to_binary().to_pylist()
-            return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts, cache())
+        return pa.StructArray.from_arrays([ids.to_lists(), pc.equal(model.decode(ids), texts)], ["ids", "is_exact"])
 
-        return chunked_udf(decode_chunk, "string")(ids)
+    encoded = chunked_udf(encode, "ids array<int>, is_exact boolean")(whole_text())
+    return documents.withColumns({"ids": encoded.ids, "restores_text": encoded.is_exact})
 
 
-def with_piece_ids(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids``, the pieces of each whole ``text``, without a shuffle.
+def decoded(ids: Column, model: PieceModel) -> Column:
+    """The text of an array of ids; a null array is empty.
 
-    A null or empty text has no ids. Repeated rows stay repeated, an empty table stays empty, and an existing ``ids``
-    column is replaced.
+    Control ids vanish, null and foreign ids read as the unknown piece, and bytes that are not UTF-8 become replacement
+    characters.
     """
-    return documents.withColumn("ids", model.encode(whole_text()))
+    return chunked_udf(lambda lists: model.decode(Ragged.of_lists(lists)), "string")(ids)
