@@ -24,7 +24,9 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if their ids repeat or are null. Keys sort by ``doc_id``, with null ids last."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    # This is the type that a stored key is read back with. Any other would cost joins their partitioning.
+    stored_type = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type)
 
 
 def chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
