@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.license_notices import NOTICES, RESTRICTED, Notice
-from skyledger.llm.texts import row_key, whole_text
+from skyledger.llm.rows import row_key, whole_text
 
 _SHINGLE_WORDS = 3
 

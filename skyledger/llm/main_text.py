@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.llm.page_lines import HEADINGS, Box, Line, page_lines
-from skyledger.llm.texts import chunked_udf, whole_text
+from skyledger.llm.rows import whole_text
+from skyledger.llm.texts import chunked_udf
 
 # How readers' comments are headed, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.apportionment import capped_shares, sainte_lague
-from skyledger.llm.texts import WORD, whole_text
+from skyledger.llm.rows import WORD, whole_text
 from skyledger.sources.scratch import materialize, small_frame
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged, runs, scramble
 from skyledger.llm.probminhash import Bags
-from skyledger.llm.texts import chunk_bounds, chunked_udf, row_key, whole_text
+from skyledger.llm.rows import row_key, whole_text
+from skyledger.llm.texts import chunk_bounds, chunked_udf
 from skyledger.operators.components import with_component
 from skyledger.operators.ranking import top_per_key
 from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged, runs
 from skyledger.llm.hilbert import Curves
-from skyledger.llm.texts import bounded_sample
+from skyledger.llm.rows import bounded_sample
 from skyledger.operators.ranking import top_per_key, with_positions
 from skyledger.sources.scratch import materialize
 

@@ -18,7 +18,8 @@ from skyledger.llm.pii.examples import Example, planted_examples
 from skyledger.llm.pii.field import RandomField
 from skyledger.llm.pii.patterns import KINDS, Span, in_order, pattern_spans
 from skyledger.llm.pii.tokens import EDGE_KINDS, Tokens
-from skyledger.llm.texts import bounded_sample, chunked_udf, whole_text
+from skyledger.llm.rows import bounded_sample, whole_text
+from skyledger.llm.texts import chunked_udf
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _SPANS_TYPE = pa.list_(pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.bool_()), strict=True)))

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from skyledger.llm.arrays import scramble
 from skyledger.llm.pii.field import FEATURE_SPACE, Graph
 from skyledger.llm.pii.patterns import KINDS, Span, digits_of
-from skyledger.llm.texts import WORD, Words
+from skyledger.llm.rows import WORD
+from skyledger.llm.texts import Words
 
 EDGE_KINDS = ADJACENT, REPEATED, SIMILAR = range(3)
 

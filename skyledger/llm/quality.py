@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import quantiles
-from skyledger.llm.texts import Words, chunked_udf, whole_text
+from skyledger.llm.rows import whole_text
+from skyledger.llm.texts import Words, chunked_udf
 from skyledger.sources.scratch import materialize
 
 _SYMBOL = r"[#*$%&|<>]"

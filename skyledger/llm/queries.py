@@ -84,7 +84,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, on shingles of five words at a similarity of 0.8."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"))
+    return duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

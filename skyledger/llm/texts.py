@@ -1,4 +1,4 @@
-"""What all operators mean by a text and a word, and how texts reach Python in pieces of bounded size."""
+"""Texts inside Python tasks: how they arrive in pieces of bounded size, and their words and shingles."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -7,28 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged, offsets_of, runs, scramble
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 _CHUNK_SIZE = 2**20
 
 
-def whole_text(name: str = "text") -> Column:
-    """A text column in which null is empty and bytes that are not UTF-8 are replacement characters."""
-    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
-
-
-def row_key() -> Column:
-    """Tells documents apart even if their ids repeat or are null. Keys sort by ``doc_id``, with null ids last."""
-    # This is the type that a stored key is read back with. Any other would cost joins their partitioning.
-    stored_type = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
-    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type)
-
-
 def chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Cut strings or lists into runs of whole rows, each about a million bytes or elements beyond its first row."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -59,14 +45,6 @@ def once_per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[
     return get
 
 
-def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
-    """At most ``size`` rows, those whose ``key`` hashes lowest. A filter first spares most tasks from sending any."""
-    scale = 2**40
-    draw = F.pmod(F.xxhash64(key), F.lit(scale))
-    share = min(1.0, 2 * size / max(rows.count(), 1))
-    return rows.where(draw <= int(share * scale)).orderBy(draw).limit(size)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: each distinct word once, and each text as numbers into that vocabulary."""
@@ -76,7 +54,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        """Split texts into the matches of :data:`WORD`."""
+        """Split texts at ASCII white space."""
         pieces = pc.ascii_split_whitespace(texts)
         is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
         encoded = pieces.flatten().filter(is_word).dictionary_encode()

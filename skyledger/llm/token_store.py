@@ -24,7 +24,8 @@ from skyledger.llm import addressable_codes
 from skyledger.llm.addressable_codes import WORD_TYPE, Codes
 from skyledger.llm.arrays import Ragged, offsets_of, runs
 from skyledger.llm.byte_pairs import BytePairEncoder
-from skyledger.llm.texts import chunk_bounds, once_per_worker, whole_text
+from skyledger.llm.rows import whole_text
+from skyledger.llm.texts import chunk_bounds, once_per_worker
 from skyledger.sources.files import absolute_path, ensure_folder
 from skyledger.sources.scratch import materialize, small_frame
 

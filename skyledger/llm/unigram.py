@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.arrays import Ragged, offsets_of, runs
-from skyledger.llm.texts import chunked_udf, once_per_worker, whole_text
+from skyledger.llm.rows import whole_text
+from skyledger.llm.texts import chunked_udf, once_per_worker
 from skyledger.llm.trie import DoubleArrayTrie
 from skyledger.llm.word_cache import WordCache
 
