@@ -24,9 +24,11 @@ _PHRASES = {
     "phone": ("call {}", "call me at {}", "phone {}", "Phone: {}", "Tel. {}", "Tel: {}", "Mobile: {}", "Telefon {}"),
     "card": ("card {}", "Card: {}", "card number {}", "Visa {}", "Kreditkarte {}", "tarjeta {}"),
     "email": ("Email: {}", "email {}", "write to {}", "{}"),
-    "ip": ("IP {}", "host {}", "from {}", "{}"),
+    "ip": ("IP {}", "host {}", "{}", "{}"),
     "secret": ('token = "{}"', "token: {}", 'api_key = "{}"', 'secret = "{}"', "password: {}", "Bearer {}"),
 }
+_OPENINGS = sorted({phrase.partition("{}")[0] for phrases in _PHRASES.values() for phrase in phrases} - {""})
+_MAY_HOLD_REAL_DATA = re.compile(rf"\b(?:{'|'.join(map(re.escape, _OPENINGS))})", re.IGNORECASE)
 _PLAIN_PHRASES = ("{}", "{}", "{},", "{}.", "and {}", "in {}", "with {}", "the {}", "is {}", "so. {}", "\n{}")
 _FILLER = "so the rest of this page goes on in plain words that tell nothing about anyone at all. " * 4
 
@@ -109,8 +111,12 @@ class _Cases:
 
 
 def planted_examples(backgrounds: Sequence[str], count: int, seed: int) -> list[Example]:
-    """``count`` examples, made from the background texts in turn. Short backgrounds are padded with plain words."""
+    """``count`` examples, made from the background texts in turn. Short backgrounds are padded with plain words.
+
+    A background with an introducing phrase of its own is passed over: what follows would count as ordinary.
+    """
     cases, examples = _Cases(seed), []
+    backgrounds = [text for text in backgrounds if not _MAY_HOLD_REAL_DATA.search(text)]
     for number in range(count):
         background = backgrounds[number % len(backgrounds)] if backgrounds else ""
         words = f"{background} {_FILLER[len(background) :]}".split(" ")
