@@ -1,5 +1,6 @@
 """Weighted shingles, their probability Jaccard similarity, and ProbMinHash signatures (Ertl, 2020)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,17 @@ _MAX_BURST = 64
 _COLUMNS_AT_ONCE = 2048
 
 
+def _dense_strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple) -> Iterator[np.ndarray]:
+    """A sparse matrix, a few columns at a time. Entries with a negative column are not part of it."""
+    order = np.argsort(columns)
+    rows, columns, values = rows[order], columns[order], values[order]
+    for low in range(0, shape[1], _COLUMNS_AT_ONCE):
+        strip = np.zeros((shape[0], min(_COLUMNS_AT_ONCE, shape[1] - low)), np.float32)
+        within = slice(*np.searchsorted(columns, [low, low + _COLUMNS_AT_ONCE]))
+        strip[rows[within], columns[within] - low] = values[within]
+        yield strip
+
+
 @dataclass(frozen=True)
 class Bags:
     """Each text's distinct lower-case shingles, with ``weights`` that sum to 1 per text.
@@ -86,17 +98,11 @@ class Bags:
         sides = []
         for rows, span in zip((ones, others), spans, strict=True):
             owners = np.repeat(np.arange(len(rows)), np.diff(offsets[rows.start : rows.stop + 1]))
-            sides.append((owners, shared.get_indexer(self.shingles.values[span]), self.weights[span]))
-
-        def dense(low: int, high: int, owners: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            matrix = np.zeros((owners[-1] + 1, high - low), np.float32)
-            within = np.flatnonzero((columns >= low) & (columns < high))
-            matrix[owners[within], columns[within] - low] = weights[within]
-            return matrix
+            columns = shared.get_indexer(self.shingles.values[span])
+            sides.append(_dense_strips(owners, columns, self.weights[span], (len(rows), len(shared))))
 
         a, b = np.zeros((2, len(ones), len(others)), np.float32)
-        for low in range(0, len(shared), _COLUMNS_AT_ONCE):
-            x, y = (dense(low, min(low + _COLUMNS_AT_ONCE, len(shared)), *side) for side in sides)
+        for x, y in zip(*sides, strict=True):
             a += x @ np.sign(y).T
             b += np.sign(x) @ y.T
         return a * b / np.maximum(a + b - a * b, np.finfo(np.float32).tiny)
