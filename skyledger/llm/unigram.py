@@ -68,12 +68,12 @@ class PieceModel:
         spans_words = any(re.search(b"[^ ] ", piece) for piece in pieces)
         return cls(DoubleArrayTrie.of(pieces), scores, spelled, np.int32(byte_ids), model.unk_id(), spans_words)
 
-    def _lattice(self, words: Ragged, owners: np.ndarray) -> list[np.ndarray]:
+    def _lattice(self, words: Ragged) -> list[np.ndarray]:
         """The start, stop and id of every piece in the words, and a fallback for each character that is no piece."""
         starts = np.flatnonzero(words.values & 0xC0 != 0x80)
         character_stop = np.zeros(len(words.values), np.int64)
         character_stop[starts] = np.append(starts[1:], len(words.values))
-        edges = list(self.trie.matches(words.values, starts, words.offsets[owners[starts] + 1]))
+        edges = list(self.trie.matches(words.values, starts, words.offsets[words.owners()[starts] + 1]))
         for start, stop, _ in edges:
             character_stop[start[character_stop[start] == stop]] = 0
         uncovered = np.flatnonzero(character_stop)
@@ -81,11 +81,16 @@ class PieceModel:
         return [np.concatenate(column) for column in zip(*edges, strict=True)]
 
     def segment(self, spellings: pa.Array) -> Ragged:
-        """The best ids for each non-empty word. All words advance together; of tied pieces the longest wins."""
+        """The best ids for each non-empty word. Of tied pieces the longest wins.
+
+        Every path passes the places that no piece spans, so the stretches between them are searched side by side.
+        """
         words = Ragged.of_bytes(spellings)
-        owners = words.owners()
-        starts, stops, ids = self._lattice(words, owners)
-        depths = starts - words.offsets[owners[starts]]
+        starts, stops, ids = self._lattice(words)
+        reached = np.zeros(len(words.values) + 1, np.int64)
+        np.maximum.at(reached, starts + 1, stops)
+        seams = np.flatnonzero(np.maximum.accumulate(reached) == np.arange(len(reached)))
+        depths = starts - np.repeat(seams[:-1], np.diff(seams))[starts]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
 
         best = np.full(len(words.values) + 1, -np.inf)
@@ -97,7 +102,7 @@ class PieceModel:
             best[stops[edges[better]]], arrived_by[stops[edges[better]]] = totals[better], edges[better]
 
         ends_piece = np.zeros(len(best), bool)
-        places = words.offsets[1:]
+        places = seams[1:]
         while len(places):
             ends_piece[places] = True
             edges = arrived_by[places]
