@@ -46,6 +46,14 @@ def current_writes(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.where(has_key()), HOUR_KEY, WRITE_ORDER)
 
 
+def current_writes_sql(table: str) -> str:
+    """:func:`current_writes` of a catalog table as a subquery, for use in views."""
+    order = ", ".join(f"{name} DESC NULLS FIRST" for name in WRITE_ORDER)
+    age = f"row_number() OVER (PARTITION BY {', '.join(HOUR_KEY)} ORDER BY {order})"
+    is_keyed = " AND ".join(f"{name} IS NOT NULL" for name in HOUR_KEY)
+    return f"(SELECT * FROM (SELECT *, {age} AS age FROM {table} WHERE {is_keyed}) WHERE age = 1)"
+
+
 def clean(current: DataFrame) -> DataFrame:
     """Raw rows with an id, trimmed names, local date and hour, and measures named by their unit.
 

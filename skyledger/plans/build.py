@@ -1,5 +1,7 @@
 """The build job: publish the staged view and the three marts, in full or for what a load touched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import total
 from skyledger.functions.keys import city_key
 from skyledger.models.marts import daily_summary, dimension_of_days, hourly_facts, place_days
-from skyledger.models.staging import STAGED_COLUMNS, clean, enrich
+from skyledger.models.staging import STAGED_COLUMNS, clean, current_writes_sql, enrich, stage
 from skyledger.operators.checks import Tables
 from skyledger.schemas import DIMENSION
 from skyledger.sources.scratch import materialize, scratch_scope
@@ -17,16 +19,21 @@ from skyledger.sources.warehouse import Warehouse
 _CITY_DAY = ["city_key", "observation_date"]
 
 
+def _staged(warehouse: Warehouse, dates: Sequence[str] | None = None) -> DataFrame:
+    raw = warehouse.raw.read(dates)
+    return stage(raw) if warehouse.keeps_history else clean(raw)
+
+
 def publish_staged(warehouse: Warehouse) -> None:
     """Offer the staged layer as a view over the raw table."""
     warehouse.create()
+    source = current_writes_sql(warehouse.raw.name) if warehouse.keeps_history else warehouse.raw.name
     warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {warehouse.staged_view} AS "
-        f"SELECT {', '.join(STAGED_COLUMNS)} FROM {warehouse.raw.name}"
+        f"CREATE OR REPLACE VIEW {warehouse.staged_view} AS SELECT {', '.join(STAGED_COLUMNS)} FROM {source}"
     )
 
 
-def _place_days(warehouse: Warehouse) -> Table:
+def place_day_table(warehouse: Warehouse) -> Table:
     """A row per place and date, from which an update recounts the dimension without reading other dates' hours."""
     columns = {name: kind for name, kind in DIMENSION.items() if name != "total_days_tracked"}
     columns["observation_date"] = "date"
@@ -39,14 +46,14 @@ def _keyed_days(staged: DataFrame) -> DataFrame:
 
 def publish_dimension(warehouse: Warehouse) -> None:
     """Replace the city dimension."""
-    days = _place_days(warehouse)
-    days.replace(_keyed_days(clean(warehouse.raw.read())))
+    days = place_day_table(warehouse)
+    days.replace(_keyed_days(_staged(warehouse)))
     warehouse.dimension.publish(dimension_of_days(days.read()))
 
 
 def publish_facts(warehouse: Warehouse) -> None:
     """Replace the hourly facts, using the published dimension."""
-    warehouse.facts.publish(hourly_facts(enrich(clean(warehouse.raw.read())), warehouse.dimension.read()))
+    warehouse.facts.publish(hourly_facts(enrich(_staged(warehouse)), warehouse.dimension.read()))
 
 
 def publish_daily(warehouse: Warehouse) -> None:
@@ -96,26 +103,24 @@ def update_marts(warehouse: Warehouse, written_keys: DataFrame) -> None:
     """
     for table in warehouse.mart_tables:
         table.finish_swap()
-    marts, by_place = warehouse.read_marts(), _place_days(warehouse)
+    marts, by_place = warehouse.read_marts(), place_day_table(warehouse)
     written_days = written_keys.select("city_name", day_of("observation_time").alias("observation_date")).distinct()
     touched = materialize(written_days.select(city_key("city_name").alias("city_key"), "observation_date"))
     if not (touched_dates := _dates_of(touched)):
         return
 
     if by_place.is_published():
-        fresh_days = _keyed_days(_staged_within(warehouse.raw.read(touched_dates), touched))
+        fresh_days = _keyed_days(_within(_staged(warehouse, touched_dates), touched))
         by_place.replace_rows(fresh_days, touched, by_place.partitions_of(touched))
     else:
-        by_place.replace(_keyed_days(clean(warehouse.raw.read())))
+        by_place.replace(_keyed_days(_staged(warehouse)))
     places = materialize(dimension_of_days(by_place.read().join(touched, "city_key", "left_semi")))
     recounted = places.groupBy("city_key").count().subtract(marts.dimension.groupBy("city_key").count())
     multiplied = marts.daily.join(recounted, "city_key", "left_semi").select(*_CITY_DAY)
     scope = materialize(touched.unionByName(multiplied).distinct())
 
     days = _dates_of(scope)
-    warehouse.facts.replace_rows(
-        hourly_facts(enrich(_staged_within(warehouse.raw.read(days), scope)), places), scope, days
-    )
+    warehouse.facts.replace_rows(hourly_facts(enrich(_within(_staged(warehouse, days), scope)), places), scope, days)
     new_facts = warehouse.facts.read(days).join(scope, _CITY_DAY, "left_semi")
     warehouse.daily.replace_rows(daily_summary(new_facts), scope, warehouse.daily.partitions_of(scope))
     warehouse.dimension.replace(marts.dimension.join(places, "city_key", "left_anti").unionByName(places))
@@ -128,5 +133,5 @@ def _dates_of(city_days: DataFrame) -> list[str]:
     return [date for (date,) in city_days.select(F.col("observation_date").cast("string")).distinct().collect()]
 
 
-def _staged_within(raw: DataFrame, scope: DataFrame) -> DataFrame:
-    return clean(raw).withColumn("city_key", city_key("city_name")).join(scope, scope.columns, "left_semi")
+def _within(staged: DataFrame, scope: DataFrame) -> DataFrame:
+    return staged.withColumn("city_key", city_key("city_name")).join(scope, scope.columns, "left_semi")

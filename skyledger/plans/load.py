@@ -67,11 +67,13 @@ def _mark_id(warehouse: Warehouse, highest: int) -> None:
     marks.append(small_frame(warehouse.spark, [(highest,)], marks.columns))
 
 
-def seed_raw(warehouse: Warehouse, landing: DataFrame) -> None:
+def seed_raw(warehouse: Warehouse, landing: DataFrame, keep_history: bool = False) -> None:
     """Start the raw table from the current writes of a landing table. A raw table that has rows is left alone.
 
-    A new table gets as many buckets of cities as keep the folders of its fullest date at about a million rows.
+    With ``keep_history``, superseded and unkeyed writes are stored too. A new table gets as many buckets of cities as
+    keep the folders of its fullest date at about a million rows.
     """
+    warehouse.raw.finish_swap()
     is_empty = warehouse.raw.read().isEmpty()
     if is_empty:
         dates = landing.groupBy(warehouse.raw.partition()).agg(F.count("*"), F.zeroifnull(F.max("id"))).collect()
@@ -79,7 +81,9 @@ def seed_raw(warehouse: Warehouse, landing: DataFrame) -> None:
     warehouse.create()
     if is_empty:
         _mark_id(warehouse, max((highest for _, _, highest in dates), default=0))
-        warehouse.raw.publish(current_writes(landing))
+        if keep_history:
+            warehouse.keep_history()
+        warehouse.raw.publish(landing if keep_history else current_writes(landing))
 
 
 def _with_reserved_ids(warehouse: Warehouse, new_keys: DataFrame) -> DataFrame:
@@ -104,9 +108,13 @@ def apply_writes(warehouse: Warehouse, writes: DataFrame, updated: Sequence[str]
     if not folders:
         return writes
     stored = raw.read(folders)
+    current = materialize(current_writes(stored)) if warehouse.keeps_history else stored
     inserts = _with_reserved_ids(warehouse, writes.join(stored, list(HOUR_KEY), "left_anti"))
     batch, new_rows = loads.with_first_write(writes), loads.with_first_write(inserts)
-    raw.replace_partitions(upsert(stored, batch, HOUR_KEY, updated, new_rows))
+    rows = upsert(current, batch, HOUR_KEY, updated, new_rows)
+    if warehouse.keeps_history:
+        rows = rows.unionByName(stored.join(current, "id", "left_anti"))
+    raw.replace_partitions(rows)
     warehouse.raw.register(folders)
     return inserts
 

@@ -30,6 +30,9 @@ def by_hash(name: str, key: str, buckets: int) -> dict[str, str]:
 BY_OBSERVATION_DATE = by_day("observation_date", "observation_time")
 BY_OBSERVATION_MONTH = by_month("observation_month", "observation_date")
 
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class PartitionStranded(RuntimeError):
     """A partition exists only in the staging folder of an interrupted write."""
@@ -62,7 +65,7 @@ class Table:
 
     def partition(self) -> Column:
         """The name of the top-level partition that a row belongs to."""
-        return F.expr(next(iter(self.partition_by.values()))).cast("string")
+        return F.coalesce(F.expr(next(iter(self.partition_by.values()))).cast("string"), F.lit(_NULL_PARTITION))
 
     def folder(self) -> Column:
         """The name of the innermost partition that a row belongs to, such as ``2025-01-01/city_bucket=3``."""
@@ -92,12 +95,10 @@ class Table:
         then trade names, and the former contents remain in the spare until the next time.
         """
         self.finish_swap()
-        if not self.is_published():
+        if self.is_published():
+            self._swap_in(rows)
+        else:
             self._write(rows, "overwrite", "static")
-            return
-        self._write(rows, "overwrite", "static", f"{self.path}.spare")
-        rename(self.spark, self.path, f"{self.path}.leaving")
-        self.finish_swap()
 
     def finish_swap(self) -> None:
         """Complete the trade of folders that a :meth:`replace` began, if there is one."""
@@ -124,6 +125,30 @@ class Table:
         others = self.read(partitions).join(scope, scope.columns, "left_anti")
         self.replace_partitions(others.unionByName(rows.select(*self.columns)))
 
+    def remove_rows(self, key: Column, unwanted: DataFrame) -> None:
+        """Rewrite the table without the rows whose ``key`` is in the one column of ``unwanted``. Null keys stay.
+
+        Only the folders that hold such rows are rewritten. Spark cannot overwrite a partition with nothing, so if one
+        would end up empty, the table is replaced as a whole.
+        """
+        self.finish_swap()
+        unwanted = unwanted.toDF("_unwanted")
+        folder = self.folder() if self.partition_by else F.lit("")
+        keys = self.read().select(folder.alias("folder"), key.alias("key")).distinct()
+        census = keys.join(unwanted, F.expr("key = _unwanted"), "left").groupBy("folder")
+        census = census.agg(F.count("_unwanted").alias("leaving"), F.count("*").alias("held"))
+        if not (touched := census.where("leaving > 0").collect()):
+            return
+
+        def remaining(folders: Sequence[str] | None = None) -> DataFrame:
+            return self.read(folders).join(unwanted, key == F.col("_unwanted"), "left_anti")
+
+        if self.partition_by and all(row.leaving < row.held for row in touched):
+            self.replace_partitions(remaining([row.folder for row in touched]))
+        else:
+            self._refuse_if_stranded()
+            self._swap_in(remaining())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._write(rows, "append", "static")
@@ -145,6 +170,11 @@ class Table:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         catalog.refreshTable(self.name)
 
+    def _swap_in(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite", "static", f"{self.path}.spare")
+        rename(self.spark, self.path, f"{self.path}.leaving")
+        self.finish_swap()
+
     def _refuse_if_stranded(self) -> None:
         """Stop if a job died between removing a partition and moving its successor in. Going on would lose its rows."""
         for marker in matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):

@@ -47,6 +47,7 @@ class Warehouse:
         self.prefix = prefix
         self.staged_view = f"{prefix}staging.stg_weather_observations"
         self._bucket_marker = f"{self.root}/intermediate/raw_layout/city_buckets="
+        self._history_marker = f"{self.root}/intermediate/raw_layout/keeps_history"
         self._has_namespaces = False
         self.dimension = self.table(f"analytics.{DIMENSION_TABLE}", schemas.DIMENSION)
         self.facts = self.table(f"analytics.{FACT_TABLE}", schemas.FACTS, BY_OBSERVATION_DATE, HOUR_KEY)
@@ -68,6 +69,15 @@ class Warehouse:
         if not path_exists(self.spark, self.raw.path):
             ensure_folder(self.spark, f"{self._bucket_marker}{city_buckets}")
 
+    @property
+    def keeps_history(self) -> bool:
+        """Whether the raw table may hold superseded and unkeyed writes beside the current one of each key."""
+        return path_exists(self.spark, self._history_marker)
+
+    def keep_history(self) -> None:
+        """Allow such writes from now on. The price is that builds and loads have to pick out the current ones."""
+        ensure_folder(self.spark, self._history_marker)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse whose files last as long as the application."""
@@ -88,6 +98,7 @@ class Warehouse:
                 args={"path": f"{self.root}/{namespace}"},
             )
         self._has_namespaces = True
+        self.raw.finish_swap()
         if not self.spark.catalog.tableExists(self.raw.name):
             self.raw.register()
 
