@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.checks import ChecksFailed, enforce
-from skyledger.plans import build, load, serve
+from skyledger.plans import build, load, retire, serve
 from skyledger.plans.check import check_layers
+from skyledger.plans.outcomes import RunsFailed, enforce_runs, judge_runs
 from skyledger.plans.poll import FetchesFailed, poll_forecasts
 from skyledger.plans.refresh import refresh
 from skyledger.plans.run_log import RunLog
@@ -89,7 +90,7 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start an empty warehouse from an existing landing table."""
-    load.seed_raw(_warehouse(spark, args), read_parquet(spark, args.observations, schemas.RAW))
+    load.seed_raw(_warehouse(spark, args), read_parquet(spark, args.observations, schemas.RAW), args.keep_history)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,6 +117,22 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     enforce(refresh(_warehouse(spark, args), lambda warehouse: _load_input(warehouse, args), args.run_id))
 
 
+def _outcomes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store what each six-hour run did for each city; the exit status is 1 if any run failed."""
+    responses = read_parquet(spark, args.responses, schemas.RESPONSES)
+    enforce_runs(judge_runs(_warehouse(spark, args), responses, _cities(spark, args), args.attempts))
+
+
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the raw rows of cities that the registry no longer lists, and remove them from all layers."""
+    retire.retire_cities(_warehouse(spark, args), read_parquet(spark, args.cities, schemas.CITIES))
+
+
+def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the cards, the lists and the charts of every saved selection, from the published marts."""
+    serve.export_reports(_warehouse(spark, args), read_parquet(spark, args.selections, schemas.SELECTIONS))
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the tables that the dashboard shows."""
     serve.publish_dashboard(_warehouse(spark, args), args.city)
@@ -168,13 +185,20 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("landing", help="folder to which the answers are added")
     poll.add_argument("--url", default=FORECAST_URL, help="endpoint of the forecast service")
     poll.add_argument("--tasks", type=int, default=ForecastService.tasks, help="tasks that send requests at once")
-    add("seed", _seed, warehouse).add_argument("observations", help="Parquet landing table")
+    seed = add("seed", _seed, warehouse)
+    seed.add_argument("observations", help="Parquet landing table")
+    seed.add_argument("--keep-history", action="store_true", help="also store superseded and unkeyed writes")
     add("load", _load, warehouse, waiting, cities).add_argument(
         "--update-marts", action="store_true", help="also bring the published marts up to date"
     )
     add("build", _build, warehouse)
     add("check", _check, warehouse)
     add("refresh", _refresh, warehouse, waiting, cities).add_argument("--run-id", help="repeat it to resume a run")
+    add("outcomes", _outcomes, warehouse, cities, attempts).add_argument(
+        "responses", help="Parquet answers of all the runs to judge; a glob pattern may name several folders"
+    )
+    add("retire", _retire, warehouse).add_argument("cities", help="Parquet registry of the places to keep")
+    add("reports", _reports, warehouse).add_argument("selections", help="Parquet choices made in the city filter")
     add("dashboard", _dashboard, warehouse).add_argument("--city", action="append", help="chart only these cities")
     add("export", _export, warehouse).add_argument("--schema", default="", help="existing schema for the tables")
     stream = add("stream", _stream, warehouse, cities)
@@ -195,7 +219,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or create_session(), args)
-    except (ChecksFailed, FetchesFailed, MartMissing, load.NothingLoaded) as problem:
+    except (ChecksFailed, FetchesFailed, MartMissing, RunsFailed, load.NothingLoaded) as problem:
         log.error("%s: %s", type(problem).__name__, problem)
         return 1
     return 0

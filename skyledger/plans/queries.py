@@ -13,10 +13,11 @@ from skyledger.models import marts, staging
 from skyledger.models.queries import stage_observations
 from skyledger.operators.checks import failed_checks
 from skyledger.operators.upsert import with_change
-from skyledger.plans import build, load, quarantine, serve
+from skyledger.plans import build, load, quarantine, retire, serve
 from skyledger.plans.check import check_layers
 from skyledger.plans.compact import compact
 from skyledger.plans.drills import run_until
+from skyledger.plans.outcomes import judge_runs
 from skyledger.plans.poll import poll_forecasts
 from skyledger.plans.refresh import refresh
 from skyledger.plans.run_log import RunLog
@@ -66,6 +67,12 @@ def extract_and_load_raw(spark: SparkSession, data_dir: str, warehouse: Warehous
     return warehouse.raw.read()
 
 
+def scheduled_run_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Judge every six-hour run of the recorded answers; return what it did for each listed city, and if it failed."""
+    responses, cities = inputs.responses.read(spark, data_dir), inputs.cities.read(spark, data_dir)
+    return judge_runs(warehouse or Warehouse.temporary(spark), responses, cities)
+
+
 def upsert_raw_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the waiting records, each load whole or not at all; return the raw table."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse)
@@ -91,6 +98,18 @@ def rebuild_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return build.reconcile(build.published_layers(warehouse))
 
 
+def retire_unlisted_cities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the whole landing table, publish the marts, and retire the cities that the registry no longer lists.
+
+    Returns each city key's rows in the raw table, the archive and the marts, as stored afterwards.
+    """
+    warehouse, cities = warehouse or Warehouse.temporary(spark), inputs.cities.read(spark, data_dir)
+    load.seed_raw(warehouse, inputs.observations.read(spark, data_dir), keep_history=True)
+    build.build_marts(warehouse)
+    retire.retire_cities(warehouse, cities)
+    return retire.retirement_report(warehouse, cities)
+
+
 def incremental_daily_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the marts, load the waiting records, and update only what they touched.
 
@@ -140,6 +159,14 @@ def publish_dashboard_data(spark: SparkSession, data_dir: str, warehouse: Wareho
     return serve.publish_dashboard(warehouse)
 
 
+def export_dashboard_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the marts and, from them alone, store the seven reports; return control totals per report and city."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse)
+    build.build_marts(warehouse)
+    serve.export_reports(warehouse, inputs.selections.read(spark, data_dir))
+    return serve.reconcile_reports(warehouse)
+
+
 def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Write the marts to a database, by default an embedded one, and read them back.
 

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.decimals import TOTAL, total_or_zero
 from skyledger.operators.ranking import with_positions
-from skyledger.schemas import DAY_KEY, Columns
+from skyledger.schemas import DAY_KEY, FACTS, Columns
 
 # How many of the newest facts the dashboard loads, and how many of those it shows.
 RECENT_FACTS = 1000
 PREVIEW_FACTS = 100
 
+KPIS: Columns = {
+    "cities_tracked": "bigint",
+    "total_facts": "bigint",
+    "hourly_observations": "bigint",
+    "mean_temperature_celsius": "double",
+    "total_precipitation_mm": TOTAL,
+}
+RECENT: Columns = {"position": "int", "in_preview": "boolean", **FACTS}
 PANELS: Columns = {"panel": "string", "city_name": "string", "observation_date": "date", "value": TOTAL}
 
 _LANES = 256

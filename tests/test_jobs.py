@@ -176,7 +176,7 @@ def test_reports_from_published_marts_equal_those_from_the_landing_table(spark,
     for name in ("dashboard_kpis", "city_filter_names", *charts, "daily_report", "recent_observations"):
         assert_matches_statement(getattr(reports, name)(spark, awkward_dir, warehouse), name, awkward_dir)
     assert_matches_statement(stored(warehouse, "analytics.dashboard_daily_report"), "daily_report", awkward_dir)
-    recent = reports.recent_observations(spark, awkward_dir).drop("in_preview")
+    recent = reports.recent_observations(spark, awkward_dir)
     assert_same_rows(stored(warehouse, "analytics.dashboard_recent_facts"), recent)
 
 
