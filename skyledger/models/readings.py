@@ -18,13 +18,14 @@ from skyledger.sources import inputs
 
 
 def as_readings(raw: DataFrame) -> DataFrame:
-    """The current write of each trimmed name and time, with its raw measures and a trimmed country.
+    """The current write of each trimmed name and time, with the fields that the table has. Countries are trimmed too.
 
     Adds ``observation_date``, and ``temperature_celsius``: the temperature, or null where it is implausible.
     """
-    trimmed = raw.withColumns({"city_name": F.trim("city_name"), "country": F.trim("country")})
+    fields = [name for name in FIELDS if name in raw.columns]
+    trimmed = raw.withColumns({name: F.trim(name) for name in ("city_name", "country") if name in fields})
     return current_writes(trimmed).select(
-        *FIELDS,
+        *fields,
         day_of("observation_time").alias("observation_date"),
         plausible_temperature("temperature_2m").alias("temperature_celsius"),
     )

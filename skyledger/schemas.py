@@ -65,6 +65,10 @@ RECORDS: Columns = {
 
 RAW: Columns = {"id": "bigint", **FIELD_TYPES, "ingested_at": "timestamp_ntz", "raw_payload": "string"}
 
+TEMPERATURE_HISTORY: Columns = {
+    name: RAW[name] for name in ("id", "city_name", "timezone", "observation_time", "temperature_2m", "ingested_at")
+}
+
 DIMENSION: Columns = {
     "city_key": "string",
     "city_name": "string",

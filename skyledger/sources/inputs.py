@@ -1,4 +1,4 @@
-"""The five input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
+"""The input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
 
 from dataclasses import dataclass
 
@@ -31,6 +31,9 @@ class InputTable:
 # The landing table: one row per stored write of a city and hour, so keys may repeat.
 observations = InputTable("weather_observations", schemas.RAW)
 
+# What was kept of an earlier landing table: its temperatures, again with repeated keys.
+history = InputTable("temperature_history", schemas.TEMPERATURE_HISTORY)
+
 # Flat forecast records waiting for the loader: untyped, unchecked and possibly delivered twice.
 records = InputTable("forecast_records", schemas.RECORDS)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.readings import with_temperature
-from skyledger.schemas import DAY_KEY
+from skyledger.schemas import DAY_KEY, HOUR_KEY
+from skyledger.sources.scratch import materialize
 from skyledger.spatial.neighbours import close_neighbours, per_neighbour, side_by_side
 
 # A day with fewer hours has a mean that is biased by the time of day.
@@ -77,3 +78,25 @@ def series_breaks(
     from_here_on = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     breaks = candidates.withColumn("is_best", is_best).where("is_best").drop("is_best")
     return breaks.withColumn("correction_celsius", F.sum(shift).over(from_here_on).cast("decimal(9,2)"))
+
+
+def homogenized(readings: DataFrame, cities: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Every reading's temperature, with the ``correction_celsius`` that gives ``adjusted_celsius``.
+
+    ``breaks`` are rows of :func:`series_breaks`, and a reading takes the correction of its city's ``next_break_date``.
+    After the last break, and for a name without breaks or not in the registry, the correction is zero. A name that
+    several places share follows the one with the smallest id. A missing or implausible temperature stays null.
+    """
+    owners = cities.groupBy(F.trim("name").alias("city_name")).agg(F.min("city_id").alias("city_id"))
+    # Breaks lie days apart, so the calendar bounds a city's list, and no reading is multiplied by the join.
+    in_order = F.sort_array(F.collect_list(F.struct("break_date", "correction_celsius"))).alias("breaks")
+    by_name = materialize(breaks.join(owners, "city_id").groupBy("city_name").agg(in_order))
+    upcoming = F.get(F.filter("breaks", lambda one: one["break_date"] > F.col("observation_date")), 0)
+    correction = F.zeroifnull(upcoming["correction_celsius"]).cast("decimal(9,2)")
+    return readings.join(by_name, "city_name", "left").select(
+        *HOUR_KEY,
+        "temperature_celsius",
+        upcoming["break_date"].alias("next_break_date"),
+        correction.alias("correction_celsius"),
+        (F.col("temperature_celsius") + correction).alias("adjusted_celsius"),
+    )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models.readings import read_readings
+from skyledger.models.readings import as_readings, read_readings
 from skyledger.sources import inputs
+from skyledger.sources.scratch import materialize
 from skyledger.spatial import breaks, grid, neighbours, places, storms
 
 
@@ -37,6 +38,13 @@ def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks.series_breaks(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))
 
 
+def homogenize_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier hourly temperatures with lasting shifts taken out, so that each series lies at its latest level."""
+    readings = materialize(as_readings(inputs.history.read(spark, data_dir)).drop("timezone", "temperature_2m"))
+    cities = inputs.cities.read(spark, data_dir)
+    return breaks.homogenized(readings, cities, breaks.series_breaks(readings, cities))
+
+
 def interpolate_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily temperature map on a one-degree grid."""
     return grid.temperature_grid(read_readings(spark, data_dir), inputs.cities.read(spark, data_dir))

@@ -16,6 +16,7 @@ START = datetime(2025, 1, 1)
 
 TABLES = {
     "weather_observations": schemas.RAW,
+    "temperature_history": schemas.TEMPERATURE_HISTORY,
     "forecast_records": schemas.RECORDS,
     "forecast_responses": schemas.RESPONSES,
     "city_registry": schemas.CITIES,

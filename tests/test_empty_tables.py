@@ -5,7 +5,7 @@ import pytest
 from skyledger.cli import named_queries
 from tests.rows import write_tables
 
-_PREFIXES = ("learn_", "fit_", "approx_", "nearest_", "cluster_", "track_", "city_and_day_")
+_PREFIXES = ("learn_", "fit_", "approx_", "nearest_", "cluster_", "track_", "city_and_day_", "homogenize_")
 QUERIES = {name: query for name, query in named_queries().items() if name.startswith(_PREFIXES)}
 
 

@@ -84,3 +84,29 @@ def test_breaks_are_dated_sized_and_blamed_on_the_city_that_moved(spark, tmp_pat
     assert (second.city_id, second.break_date) == (1, date(2025, 2, 12))
     estimates = [first.shift_celsius, second.shift_celsius, first.correction_celsius, second.correction_celsius]
     assert list(map(float, estimates)) == pytest.approx([3, -5, -2, -5], abs=0.4)
+
+
+def test_homogenizing_removes_a_lasting_shift_and_keeps_a_short_spell(spark, tmp_path, many_partitions):
+    # All towns share the weather. The first is four degrees warmer from day 15 on, the second for two days only.
+    extra = {1: lambda day: 4 * (day >= 15), 2: lambda day: 5 * (day in (3, 4))}
+    hours = [
+        observation(
+            city_name=f"Town {town}",
+            observation_time=at(24 * day + hour),
+            temperature_2m=day * 7 % 11 + (extra[town](day) if town in extra else 0),
+        )
+        for town, day, hour in product(range(1, 6), range(30), range(24))
+    ]
+    superseded = observation(city_name="Town 1 ", temperature_2m=30, ingested_at=at(-1))
+    odd = [superseded, observation(city_name=None), observation(city_name="Unlisted", temperature_2m=999.99)]
+    towns = [city(name=f"Town {town}", latitude=50 + town / 10) for town in range(1, 6)]
+    namesake = city(name="Town 1", latitude=-30)
+    folder = write_tables(tmp_path, temperature_history=hours + odd, city_registry=[*towns, namesake])
+
+    result = queries.homogenize_temperature_history(spark, folder).toArrow().to_pylist()
+    assert len(result) == len(hours) + 1
+    corrected = [row for row in result if row["correction_celsius"]]
+    assert {(row["city_name"], row["next_break_date"]) for row in corrected} == {("Town 1", date(2025, 1, 16))}
+    series = {(row["city_name"], row["observation_time"]): row["adjusted_celsius"] for row in result}
+    assert {series["Town 1", at(hour)] - series["Town 3", at(hour)] for hour in range(30 * 24)} == {4}
+    assert series["Unlisted", at(0)] is None
