@@ -124,7 +124,7 @@ def _outcomes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Archive the raw rows of cities that the registry no longer lists, and remove them from all layers."""
+    """Archive the raw rows of cities that the registry no longer lists, and drop them from raw table and marts."""
     retire.retire_cities(_warehouse(spark, args), read_parquet(spark, args.cities, schemas.CITIES))
 
 
