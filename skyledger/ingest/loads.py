@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.ingest.fetches import first_successes
 from skyledger.ingest.payloads import FAILED, UNUSABLE, flatten_hourly, parse_payloads, with_city, without_copies
 from skyledger.ingest.records import audit_json, is_valid, typed
+from skyledger.operators.splits import split_busy
 from skyledger.schemas import ATTRIBUTES, FIELDS, MEASURES
 from skyledger.sources.scratch import materialize
 from skyledger.sources.service import ATTEMPTS
@@ -48,7 +49,9 @@ def judge_loads(records: DataFrame, order: Sequence[str], refusals: DataFrame |
 
     ``refusals`` lists all loads, even those without records, with reasons known from elsewhere, such as a failed fetch.
     """
-    judged = records.select(*order, is_valid().alias("is_valid")).distinct()
+    large, small = split_busy(records.select(*order, is_valid().alias("is_valid")), "load_id")
+    # The records of a load differ little in their order columns, so they compress well while they stay together.
+    judged = small.repartition("load_id").distinct().unionByName(large.distinct())
     loads = judged.groupBy("load_id").agg(
         F.count("*").alias("records"), F.count_if(~F.col("is_valid")).alias("invalid_records")
     )
@@ -87,6 +90,16 @@ def net_writes(records: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def net_writes_by_city(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """:func:`net_writes` with a smaller shuffle, for records that are cheap to read again.
+
+    A task seldom sees an hour twice, and folding it early would send it as both the first and the last record. Only
+    busy cities are folded early. The records of any other city travel once and side by side, which compresses well.
+    """
+    busy, quiet = split_busy(records, "city_name")
+    return net_writes(quiet.repartition("city_name"), order).unionByName(net_writes(busy, order))
+
+
 def with_first_write(writes: DataFrame) -> DataFrame:
     """Replace the ``first`` record of :func:`net_writes` by what a new row takes from it: attributes and audit copy."""
     unpacked = writes.select(F.struct(*writes.drop("first").columns).alias("write"), "city_name", "first.*")

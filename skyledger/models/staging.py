@@ -1,5 +1,7 @@
 """From raw writes to one clean row per city and hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,12 @@ def has_key() -> Column:
     return F.col("city_name").isNotNull() & F.col("observation_time").isNotNull()
 
 
-def current_writes(raw: DataFrame) -> DataFrame:
-    """The current write of every exact city name and hour, unchanged. Rows without a key are left out."""
-    return latest_per_key(raw.where(has_key()), HOUR_KEY, WRITE_ORDER)
+def current_writes(raw: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """The current write of every exact city name and hour, unchanged. Rows without a key are left out.
+
+    Rows that are already ``dealt_by`` columns which follow from the key are not shuffled again.
+    """
+    return latest_per_key(raw.where(has_key()), [*dealt_by, *HOUR_KEY], WRITE_ORDER)
 
 
 def current_writes_sql(table: str) -> str:

@@ -60,6 +60,11 @@ def upsert(
     return matched.select(*map(merged, existing.columns)).unionByName(inserts.select(*existing.columns))
 
 
+def is_applied(existing: DataFrame, batch: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> bool:
+    """Whether ``existing`` already holds every key of the batch, with the batch's values of the ``updated`` columns."""
+    return batch.select(*keys, *updated).subtract(existing.select(*keys, *updated)).isEmpty()
+
+
 def with_change(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``change`` to each row of ``after``: ``new``, ``changed`` or ``same``, where null equals null."""
     row = F.struct(*after.columns)

@@ -12,12 +12,16 @@ from skyledger.models.marts import daily_summary, dimension_of_days, hourly_fact
 from skyledger.models.staging import STAGED_COLUMNS, clean, current_writes_sql, enrich, stage
 from skyledger.operators.checks import Tables
 from skyledger.schemas import DIMENSION
+from skyledger.sources.files import stored_bytes
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.table import BY_OBSERVATION_MONTH, Table
 from skyledger.sources.warehouse import Warehouse
 
 _CITY_DAY = ["city_key", "observation_date"]
 
+# About a million places. Only their names and keys are broadcast.
+_BROADCAST_DIMENSION_BYTES = 32 << 20
+
 
 def _staged(warehouse: Warehouse, dates: Sequence[str] | None = None) -> DataFrame:
     raw = warehouse.raw.read(dates)
@@ -52,8 +56,14 @@ def publish_dimension(warehouse: Warehouse) -> None:
 
 
 def publish_facts(warehouse: Warehouse) -> None:
-    """Replace the hourly facts, using the published dimension."""
-    warehouse.facts.publish(hourly_facts(enrich(_staged(warehouse)), warehouse.dimension.read()))
+    """Replace the hourly facts, using the published dimension.
+
+    The raw table is already filed by date, so no hour is shuffled while the dimension is small enough to broadcast.
+    """
+    path, places = warehouse.dimension.path, warehouse.dimension.read()
+    is_small = warehouse.dimension.is_published() and stored_bytes(warehouse.spark, path) <= _BROADCAST_DIMENSION_BYTES
+    facts = hourly_facts(enrich(_staged(warehouse)), F.broadcast(places) if is_small else places)
+    warehouse.facts.publish(facts, arranged=is_small and not warehouse.keeps_history)
 
 
 def publish_daily(warehouse: Warehouse) -> None:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from skyledger.ingest import loads
 from skyledger.models.staging import current_writes
-from skyledger.operators.upsert import upsert, with_fresh_ids
+from skyledger.operators.splits import split_near
+from skyledger.operators.upsert import is_applied, upsert, with_fresh_ids
+from skyledger.plans import layout
 from skyledger.schemas import HOUR_KEY, RAW, Columns, ddl
 from skyledger.sources.scratch import materialize, small_frame
 from skyledger.sources.service import ATTEMPTS
@@ -83,7 +85,9 @@ def seed_raw(warehouse: Warehouse, landing: DataFrame, keep_history: bool = Fals
         _mark_id(warehouse, max((highest for _, _, highest in dates), default=0))
         if keep_history:
             warehouse.keep_history()
-        warehouse.raw.publish(landing if keep_history else current_writes(landing))
+            warehouse.raw.publish(landing)
+        else:
+            warehouse.raw.publish(layout.current_by_folder(warehouse.raw, landing), arranged=True)
 
 
 def _with_reserved_ids(warehouse: Warehouse, new_keys: DataFrame) -> DataFrame:
@@ -100,21 +104,27 @@ def _with_reserved_ids(warehouse: Warehouse, new_keys: DataFrame) -> DataFrame:
 def apply_writes(warehouse: Warehouse, writes: DataFrame, updated: Sequence[str] | Mapping[str, Column]) -> DataFrame:
     """Upsert stored net writes, whose sources have the type in :data:`SOURCES`, and return those that were new.
 
-    Only the folders that hold their keys are read and rewritten, and only new keys get an id and an audit copy.
+    Only the folders that hold their keys are read and rewritten, and only new keys get an id and an audit copy. Within
+    those folders, the days that a city has no write for are copied without a shuffle. Repeating a batch load that
+    has been applied rewrites nothing.
     """
     warehouse.create()
     raw = replace(warehouse.raw, columns={**RAW, **SOURCES})
     folders = [name for (name,) in writes.select(raw.folder()).distinct().collect()]
     if not folders:
         return writes
-    stored = raw.read(folders)
+    day = layout.city_day()
+    stored, untouched = split_near(raw.read(folders), day, writes.select(*day))
+    revisions, new_days = split_near(writes, day, materialize(stored.select(*day).distinct()))
     current = materialize(current_writes(stored)) if warehouse.keeps_history else stored
-    inserts = _with_reserved_ids(warehouse, writes.join(stored, list(HOUR_KEY), "left_anti"))
-    batch, new_rows = loads.with_first_write(writes), loads.with_first_write(inserts)
+    inserts = _with_reserved_ids(warehouse, revisions.join(stored, list(HOUR_KEY), "left_anti").unionByName(new_days))
+    batch, new_rows = loads.with_first_write(revisions), loads.with_first_write(inserts)
     rows = upsert(current, batch, HOUR_KEY, updated, new_rows)
     if warehouse.keeps_history:
         rows = rows.unionByName(stored.join(current, "id", "left_anti"))
-    raw.replace_partitions(rows)
+    may_be_repeat = not isinstance(updated, Mapping) and inserts.isEmpty()
+    if not (may_be_repeat and is_applied(current, batch, HOUR_KEY, updated)):
+        raw.replace_partitions(raw.arrange(rows).unionByName(untouched), arranged=True)
     warehouse.raw.register(folders)
     return inserts
 
@@ -142,7 +152,8 @@ def _load(
         "first_source": F.lit(None).cast(_SOURCE),
         "last_source": F.expr("struct(ingested_at, NULL, NULL)").cast(_SOURCE),
     }
-    writes = materialize(loads.net_writes(loads.accepted_records(records, verdicts), order).withColumns(sources))
+    accepted = loads.accepted_records(records, verdicts)
+    writes = materialize(loads.net_writes_by_city(accepted, order).withColumns(sources))
     report = materialize(_account(verdicts, apply_writes(warehouse, writes, loads.UPDATED)))
     return LoadResult(report, writes.select(*HOUR_KEY), *_file_report(warehouse, report))
 

@@ -4,8 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from skyledger.sources.sizing import TASK_SIZES
+
 SETTINGS = {
-    # No join forces a broadcast: Spark decides from measured sizes, and splits skewed partitions.
+    **TASK_SIZES,
+    # Only sides of bounded size are broadcast by force. Otherwise Spark decides, and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

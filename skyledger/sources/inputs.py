@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.sources.sizing import size_tasks
 
 
 def read_parquet(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
@@ -28,17 +29,27 @@ class InputTable:
         return read_parquet(spark, self.path(data_dir), self.columns)
 
 
+class HourlyTable(InputTable):
+    """A table of hourly values, which are many times larger in memory than in their files."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Scan the table, and size the session's tasks for it."""
+        rows = super().read(spark, data_dir)
+        size_tasks(spark, self.path(data_dir))
+        return rows
+
+
 # The landing table: one row per stored write of a city and hour, so keys may repeat.
-observations = InputTable("weather_observations", schemas.RAW)
+observations = HourlyTable("weather_observations", schemas.RAW)
 
 # What was kept of an earlier landing table: its temperatures, again with repeated keys.
-history = InputTable("temperature_history", schemas.TEMPERATURE_HISTORY)
+history = HourlyTable("temperature_history", schemas.TEMPERATURE_HISTORY)
 
 # Flat forecast records waiting for the loader: untyped, unchecked and possibly delivered twice.
-records = InputTable("forecast_records", schemas.RECORDS)
+records = HourlyTable("forecast_records", schemas.RECORDS)
 
 # Answers of the forecast service, one per request attempt and possibly delivered twice.
-responses = InputTable("forecast_responses", schemas.RESPONSES)
+responses = HourlyTable("forecast_responses", schemas.RESPONSES)
 
 # The registry of places to poll.
 cities = InputTable("city_registry", schemas.CITIES)

@@ -88,7 +88,16 @@ class Table:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*stored).select(*self.columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled so that small partitions get few files and a large one is spread over many tasks.
+
+        Every write does this, unless it is told that the rows are ``arranged``: that each task holds long stretches of
+        few partitions, as it does when they come straight from a table with like folders. Only the number of files
+        depends on it.
+        """
+        return self._with_partitions(rows).hint("rebalance", *self.partition_by).select(*self.columns)
+
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace all contents. ``rows`` may read them if they are published.
 
         A published table stays in place until its successor is complete, in a spare folder beside it. The two folders
@@ -96,9 +105,9 @@ class Table:
         """
         self.finish_swap()
         if self.is_published():
-            self._swap_in(rows)
+            self._swap_in(rows, arranged)
         else:
-            self._write(rows, "overwrite", "static")
+            self._write(rows, "overwrite", "static", arranged)
 
     def finish_swap(self) -> None:
         """Complete the trade of folders that a :meth:`replace` began, if there is one."""
@@ -107,18 +116,18 @@ class Table:
                 rename(self.spark, f"{self.path}.spare", self.path)
             rename(self.spark, f"{self.path}.leaving", f"{self.path}.spare")
 
-    def publish(self, rows: DataFrame) -> None:
+    def publish(self, rows: DataFrame, arranged: bool = False) -> None:
         """:meth:`replace` the contents and :meth:`register` the table."""
-        self.replace(rows)
+        self.replace(rows, arranged)
         self.register()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that the rows belong to. ``rows`` may read them.
 
         Spark swaps the folders only after every task has succeeded, so failed or repeated tasks change nothing.
         """
         self._refuse_if_stranded()
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic", arranged)
 
     def replace_rows(self, rows: DataFrame, scope: DataFrame, partitions: Sequence[str]) -> None:
         """Within ``partitions``, put ``rows`` in place of the stored rows that match ``scope`` on all its columns."""
@@ -170,8 +179,8 @@ class Table:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         catalog.refreshTable(self.name)
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", "static", f"{self.path}.spare")
+    def _swap_in(self, rows: DataFrame, arranged: bool = False) -> None:
+        self._write(rows, "overwrite", "static", arranged, f"{self.path}.spare")
         rename(self.spark, self.path, f"{self.path}.leaving")
         self.finish_swap()
 
@@ -192,14 +201,15 @@ class Table:
             args={"path": self.path},
         )
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, path: str | None = None) -> None:
-        laid_out = (
-            rows.selectExpr(*casts(self.columns))
-            .withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
-            # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-            .hint("rebalance", *self.partition_by)
-        )
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        typed = rows.selectExpr(*casts(self.columns))
+        return typed.withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
+
+    def _write(
+        self, rows: DataFrame, mode: str, overwrite_mode: str, arranged: bool = False, path: str | None = None
+    ) -> None:
+        laid_out = self._with_partitions(rows if arranged else self.arrange(rows))
         if self.sort_by:
             laid_out = laid_out.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = laid_out.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+        writer = laid_out.write.mode(mode).options(partitionOverwriteMode=overwrite_mode, compression="zstd")
         writer.partitionBy(*self.partition_by).parquet(path or self.path)
