@@ -18,6 +18,9 @@ def temperature_curves(readings: DataFrame) -> DataFrame:
     by_hour = [F.max(F.when(F.col("hour") == hour, F.col("celsius"))) for hour in range(24)]
     return (
         hours.withColumns({"hour": F.hour("observation_time"), "celsius": F.col("temperature_celsius").cast("double")})
+        .select(*DAY_KEY, "hour", "celsius")
+        # A day's hours lie in different tasks, and each would otherwise build a whole curve for the few it has.
+        .repartition(*DAY_KEY)
         .groupBy(*DAY_KEY)
         .agg(F.count("*").alias("hours"), F.array(*by_hour).alias("vector"))
         .where(F.col("hours") == len(by_hour))

@@ -6,6 +6,7 @@ own cell first, and then only the cells whose boundary is so close that they cou
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -57,7 +58,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def _best_matches(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
+def _best_matches(queries: pa.Table, corpus: pa.Table, count: int, kept: Sequence[str]) -> pa.Table:
     asking, best, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if queries.num_rows and corpus.num_rows:
         points, targets, count = _matrix(queries), _matrix(corpus), min(count, corpus.num_rows)
@@ -65,12 +66,21 @@ def _best_matches(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
         best = np.concatenate([squared.argpartition(count - 1, axis=1)[:, :count].ravel() for squared in parts])
         asking = np.repeat(np.arange(len(points)), count)
         distances = np.linalg.norm(points[asking] - targets[best], axis=1)
-    answered = queries.select(["id", "vector", "cell"]).take(asking)
+    answered = queries.select(list(kept)).take(asking)
     return answered.append_column("match", corpus["id"].take(best)).append_column("distance", pa.array(distances))
 
 
-def _search_cells(queries: DataFrame, corpus: DataFrame, rows_per_shard: int, count: int = 1) -> DataFrame:
-    """Each query's best matches in each shard of its ``cell``. Both sides are sharded, so no task is unbounded."""
+def _search_cells(
+    queries: DataFrame,
+    corpus: DataFrame,
+    rows_per_shard: int,
+    count: int = 1,
+    kept: Sequence[str] = ("id", "vector", "cell"),
+) -> DataFrame:
+    """Each query's best matches in each shard of its ``cell``, with the query's ``kept`` columns.
+
+    Both sides are sharded, so no task is unbounded.
+    """
 
     def shard_counts(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_shard).alias(f"{side}_shards"))
@@ -87,9 +97,9 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, rows_per_shard: int, co
         )
 
     found = [StructField("match", corpus.schema["id"].dataType), StructField("distance", DoubleType())]
-    schema = StructType([*queries.select("id", "vector", "cell").schema, *found])
+    schema = StructType([*queries.select(*kept).schema, *found])
     paired = tiles(queries, "query", "corpus").cogroup(tiles(corpus, "corpus", "query"))
-    return paired.applyInArrow(lambda asking, offered: _best_matches(asking, offered, count), schema)
+    return paired.applyInArrow(lambda asking, offered: _best_matches(asking, offered, count, kept), schema)
 
 
 def approximate_nearest(
@@ -139,6 +149,7 @@ def nearest_in_pivot_tree(queries: DataFrame, corpus: DataFrame, fan_out: int =
     """
     rows = materialize(corpus.groupBy("vector").agg(F.min("id").alias("id")))
     size = rows.count()
+    queries = materialize(queries.select("id", "vector"))
     rows, asking = (side.withColumn("cell", F.lit(0).cast("bigint")) for side in (rows, queries))
     under_match = ["id", "vector", F.xxhash64("match").alias("cell")]
     height = math.ceil(math.log(size, fan_out)) if size > beam * fan_out else 1
@@ -148,9 +159,12 @@ def nearest_in_pivot_tree(queries: DataFrame, corpus: DataFrame, fan_out: int =
         pivots = materialize(rows.where(is_sampled))
         if pivots.isEmpty():
             continue
-        near = _search_cells(asking, pivots, _ROWS_PER_SHARD // beam, beam)
-        asking = materialize(top_per_key(near, ["id"], ["distance", "match"], beam).select(*under_match))
+        # A query has up to beam * beam candidates, so they are ranked without its vector.
+        near = _search_cells(asking, pivots, _ROWS_PER_SHARD // beam, beam, ["id"])
+        followed = top_per_key(near.withColumn("cell", F.xxhash64("match")), ["id"], ["distance", "cell"], beam)
+        cells = followed.groupBy("id").agg(F.collect_list("cell").alias("cells"))
+        asking = materialize(queries.join(cells, "id")).select("id", "vector", F.explode("cells").alias("cell"))
         others = _search_cells(rows.where(~is_sampled), pivots, _ROWS_PER_SHARD).select(*under_match)
         rows = materialize(others.unionByName(pivots.withColumn("cell", F.xxhash64("id"))))
     best = F.min(F.struct("distance", "match")).alias("best")
-    return _search_cells(asking, rows, _ROWS_PER_SHARD).groupBy("id").agg(best).select("id", "best.*")
+    return _search_cells(asking, rows, _ROWS_PER_SHARD, kept=["id"]).groupBy("id").agg(best).select("id", "best.*")
