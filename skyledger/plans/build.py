@@ -11,6 +11,7 @@ from skyledger.functions.keys import city_key
 from skyledger.models.marts import daily_summary, dimension_of_days, hourly_facts, place_days
 from skyledger.models.staging import STAGED_COLUMNS, clean, current_writes_sql, enrich, stage
 from skyledger.operators.checks import Tables
+from skyledger.operators.splits import split_near
 from skyledger.schemas import DIMENSION
 from skyledger.sources.files import stored_bytes
 from skyledger.sources.scratch import materialize, scratch_scope
@@ -131,7 +132,7 @@ def update_marts(warehouse: Warehouse, written_keys: DataFrame) -> None:
 
     days = _dates_of(scope)
     warehouse.facts.replace_rows(hourly_facts(enrich(_within(_staged(warehouse, days), scope)), places), scope, days)
-    new_facts = warehouse.facts.read(days).join(scope, _CITY_DAY, "left_semi")
+    new_facts = _matching(warehouse.facts.read(days), scope)
     warehouse.daily.replace_rows(daily_summary(new_facts), scope, warehouse.daily.partitions_of(scope))
     warehouse.dimension.replace(marts.dimension.join(places, "city_key", "left_anti").unionByName(places))
     warehouse.create()
@@ -143,5 +144,10 @@ def _dates_of(city_days: DataFrame) -> list[str]:
     return [date for (date,) in city_days.select(F.col("observation_date").cast("string")).distinct().collect()]
 
 
+def _matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    near, _ = split_near(rows, scope.columns, scope)
+    return near.join(scope, scope.columns, "left_semi")
+
+
 def _within(staged: DataFrame, scope: DataFrame) -> DataFrame:
-    return staged.withColumn("city_key", city_key("city_name")).join(scope, scope.columns, "left_semi")
+    return _matching(staged.withColumn("city_key", city_key("city_name")), scope)

@@ -7,6 +7,7 @@ from posixpath import dirname, relpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.splits import split_near
 from skyledger.schemas import Columns, casts, ddl
 from skyledger.sources.files import ensure_folder, matching_paths, path_exists, rename
 from skyledger.sources.scratch import small_frame
@@ -131,8 +132,9 @@ class Table:
 
     def replace_rows(self, rows: DataFrame, scope: DataFrame, partitions: Sequence[str]) -> None:
         """Within ``partitions``, put ``rows`` in place of the stored rows that match ``scope`` on all its columns."""
-        others = self.read(partitions).join(scope, scope.columns, "left_anti")
-        self.replace_partitions(others.unionByName(rows.select(*self.columns)))
+        near, untouched = split_near(self.read(partitions), scope.columns, scope)
+        merged = near.join(scope, scope.columns, "left_anti").unionByName(rows.select(*self.columns))
+        self.replace_partitions(self.arrange(merged).unionByName(untouched), arranged=True)
 
     def remove_rows(self, key: Column, unwanted: DataFrame) -> None:
         """Rewrite the table without the rows whose ``key`` is in the one column of ``unwanted``. Null keys stay.

@@ -29,3 +29,11 @@ def test_a_repeated_load_rewrites_no_file(warehouse):
     files = warehouse.raw.read().inputFiles()
     assert load_one_hour(warehouse).loaded_records == 1
     assert warehouse.raw.read().inputFiles() == files
+
+
+def test_an_update_does_not_shuffle_the_facts_of_other_cities(warehouse):
+    publish(warehouse)
+    with rows_shuffled_into(warehouse.facts.path) as shuffled:
+        build.update_marts(warehouse, load_one_hour(warehouse).written_keys)
+    assert 0 < sum(shuffled) < len(HOURS) / 4
+    assert tuple(warehouse.facts.read().selectExpr("count(*)", "sum(rain_mm)").first()) == (len(HOURS), 4)
