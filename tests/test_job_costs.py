@@ -1,13 +1,26 @@
 """The jobs shuffle only the rows that have to move."""
 
-from skyledger.plans import build, load
+import pytest
+
+from skyledger.operators import splits
+from skyledger.plans import build, layout, load, queries
 from skyledger.schemas import RAW, RECORDS
+from tests.compare import assert_matches_statement
 from tests.costs import hours_of_cities, rows_shuffled_into
 from tests.rows import frame, record
 
 HOURS = hours_of_cities()
 
 
+@pytest.fixture
+def crowded(monkeypatch, many_partitions):
+    """Gives small tables the busy keys, shared slots and several lanes of large ones."""
+    monkeypatch.setattr(splits, "_ROWS_OF_A_BUSY_KEY", 2)
+    monkeypatch.setattr(splits, "_MOST_BUSY_KEYS", 2)
+    monkeypatch.setattr(splits, "_SLOTS", 64)
+    monkeypatch.setattr(layout, "_ROWS_PER_LANE", 100)
+
+
 def publish(warehouse, **options):
     load.seed_raw(warehouse, frame(warehouse.spark, RAW, HOURS), **options)
     build.build_marts(warehouse)
@@ -37,3 +50,16 @@ def test_an_update_does_not_shuffle_the_facts_of_other_cities(warehouse):
         build.update_marts(warehouse, load_one_hour(warehouse).written_keys)
     assert 0 < sum(shuffled) < len(HOURS) / 4
     assert tuple(warehouse.facts.read().selectExpr("count(*)", "sum(rain_mm)").first()) == (len(HOURS), 4)
+
+
+def test_a_load_does_not_shuffle_the_hours_of_other_cities(spark, warehouse):
+    load.seed_raw(warehouse, frame(spark, RAW, HOURS))
+    with rows_shuffled_into(warehouse.raw.path) as shuffled:
+        load_one_hour(warehouse)
+    assert 0 < sum(shuffled) < len(HOURS) / 4
+    assert tuple(warehouse.raw.read().selectExpr("count(*)", "sum(rain)").first()) == (len(HOURS), 4)
+
+
+def test_busy_cities_and_shared_slots_do_not_change_a_load(spark, awkward_dir, crowded):
+    raw = queries.upsert_raw_records(spark, awkward_dir)
+    assert_matches_statement(raw.drop("id", "raw_payload"), "raw_after_records", awkward_dir)
