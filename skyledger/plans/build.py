@@ -9,9 +9,10 @@ from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import total
 from skyledger.functions.keys import city_key
 from skyledger.models.marts import daily_summary, dimension_of_days, hourly_facts, place_days
-from skyledger.models.staging import STAGED_COLUMNS, clean, current_writes_sql, enrich, stage
+from skyledger.models.staging import STAGED_COLUMNS, clean, current_writes_sql, enrich
 from skyledger.operators.checks import Tables
 from skyledger.operators.splits import split_near
+from skyledger.plans.layout import read_current
 from skyledger.schemas import DIMENSION
 from skyledger.sources.files import stored_bytes
 from skyledger.sources.scratch import materialize, scratch_scope
@@ -25,8 +26,7 @@ _BROADCAST_DIMENSION_BYTES = 32 << 20
 
 
 def _staged(warehouse: Warehouse, dates: Sequence[str] | None = None) -> DataFrame:
-    raw = warehouse.raw.read(dates)
-    return stage(raw) if warehouse.keeps_history else clean(raw)
+    return clean(read_current(warehouse.raw, dates) if warehouse.keeps_history else warehouse.raw.read(dates))
 
 
 def publish_staged(warehouse: Warehouse) -> None:
@@ -64,7 +64,7 @@ def publish_facts(warehouse: Warehouse) -> None:
     path, places = warehouse.dimension.path, warehouse.dimension.read()
     is_small = warehouse.dimension.is_published() and stored_bytes(warehouse.spark, path) <= _BROADCAST_DIMENSION_BYTES
     facts = hourly_facts(enrich(_staged(warehouse)), F.broadcast(places) if is_small else places)
-    warehouse.facts.publish(facts, arranged=is_small and not warehouse.keeps_history)
+    warehouse.facts.publish(facts, arranged=is_small)
 
 
 def publish_daily(warehouse: Warehouse) -> None:

@@ -1,11 +1,15 @@
 """Picking the current writes in the same shuffle that gathers a table's rows by folder."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
-from skyledger.models.staging import current_writes, has_key
-from skyledger.operators.splits import split_busy
+from skyledger.models.staging import WRITE_ORDER, current_writes, has_key
+from skyledger.operators.splits import split_busy, split_near
+from skyledger.schemas import HOUR_KEY
 from skyledger.sources.table import Table
 
 _ROWS_PER_LANE = 250_000
@@ -32,3 +36,34 @@ def current_by_folder(table: Table, writes: DataFrame) -> DataFrame:
     busy, quiet = split_busy(writes.where(has_key()), "city_name")
     current = current_writes(*_in_lanes(table, quiet))
     return current.select(*table.columns).unionByName(table.arrange(current_writes(busy)))
+
+
+def marked_by_folder(table: Table, quiet: DataFrame) -> DataFrame:
+    """Keyed writes of cities that are not busy, arranged for the table, with ``is_current`` and the ``current_id``."""
+    dealt, place = _in_lanes(table, quiet)
+    latest_first = Window.partitionBy(*place, *HOUR_KEY).orderBy(*map(F.desc_nulls_first, WRITE_ORDER))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dealt.withColumns({"is_current": F.row_number().over(so_far) == 1, "current_id": F.first("id").over(so_far)})
+
+
+def _with_marks(table: Table) -> Table:
+    """The table with a column that its readers do not see. Any rewrite of a folder drops it, so it is never stale."""
+    return replace(table, columns={**table.columns, "is_current": "boolean"})
+
+
+def publish_history(table: Table, writes: DataFrame) -> None:
+    """Store all writes, marking the current ones so that :func:`read_current` need not shuffle to find them again."""
+    marked = _with_marks(table)
+    busy, quiet = split_busy(writes.where(has_key()), "city_name")
+    unmarked = busy.unionByName(writes.where(~has_key())).withColumn("is_current", F.lit(None))
+    rows = marked_by_folder(table, quiet).select(*marked.columns).unionByName(marked.arrange(unmarked))
+    marked.replace(rows, arranged=True)
+    table.register()
+
+
+def read_current(table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
+    """The current writes of a table that keeps history, arranged by its folders. Unmarked writes are ranked anew."""
+    stored = _with_marks(table).read(partitions).where(has_key())
+    unmarked = stored.where(F.col("is_current").isNull())
+    contested, settled = split_near(stored.where("is_current"), city_day(), unmarked.select(*city_day()))
+    return settled.select(*table.columns).unionByName(current_by_folder(table, unmarked.unionByName(contested)))

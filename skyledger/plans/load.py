@@ -85,7 +85,7 @@ def seed_raw(warehouse: Warehouse, landing: DataFrame, keep_history: bool = Fals
         _mark_id(warehouse, max((highest for _, _, highest in dates), default=0))
         if keep_history:
             warehouse.keep_history()
-            warehouse.raw.publish(landing)
+            layout.publish_history(warehouse.raw, landing)
         else:
             warehouse.raw.publish(layout.current_by_folder(warehouse.raw, landing), arranged=True)
 

@@ -152,13 +152,14 @@ class Table:
             return
 
         def remaining(folders: Sequence[str] | None = None) -> DataFrame:
-            return self.read(folders).join(unwanted, key == F.col("_unwanted"), "left_anti")
+            near, untouched = split_near(self.read(folders), [key], unwanted)
+            return self.arrange(near.join(unwanted, key == F.col("_unwanted"), "left_anti")).unionByName(untouched)
 
         if self.partition_by and all(row.leaving < row.held for row in touched):
-            self.replace_partitions(remaining([row.folder for row in touched]))
+            self.replace_partitions(remaining([row.folder for row in touched]), arranged=True)
         else:
             self._refuse_if_stranded()
-            self._swap_in(remaining())
+            self._swap_in(remaining(), arranged=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -181,7 +182,7 @@ class Table:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         catalog.refreshTable(self.name)
 
-    def _swap_in(self, rows: DataFrame, arranged: bool = False) -> None:
+    def _swap_in(self, rows: DataFrame, arranged: bool) -> None:
         self._write(rows, "overwrite", "static", arranged, f"{self.path}.spare")
         rename(self.spark, self.path, f"{self.path}.leaving")
         self.finish_swap()

@@ -3,11 +3,11 @@
 import pytest
 
 from skyledger.operators import splits
-from skyledger.plans import build, layout, load, queries
-from skyledger.schemas import RAW, RECORDS
-from tests.compare import assert_matches_statement
+from skyledger.plans import build, layout, load, queries, retire
+from skyledger.schemas import CITIES, RAW, RECORDS
+from tests.compare import assert_matches_statement, assert_same_rows
 from tests.costs import hours_of_cities, rows_shuffled_into
-from tests.rows import frame, record
+from tests.rows import at, city, frame, observation, record
 
 HOURS = hours_of_cities()
 
@@ -63,3 +63,19 @@ def test_a_load_does_not_shuffle_the_hours_of_other_cities(spark, warehouse):
 def test_busy_cities_and_shared_slots_do_not_change_a_load(spark, awkward_dir, crowded):
     raw = queries.upsert_raw_records(spark, awkward_dir)
     assert_matches_statement(raw.drop("id", "raw_payload"), "raw_after_records", awkward_dir)
+
+
+def test_building_from_history_and_retiring_a_city_do_not_shuffle_the_facts(spark, warehouse):
+    with rows_shuffled_into(warehouse.facts.path) as shuffled:
+        publish(warehouse, keep_history=True)
+        retire.retire_cities(warehouse, frame(spark, CITIES, [city(name=f"City {number}") for number in range(19)]))
+    assert len(shuffled) == 2 and sum(shuffled) < len(HOURS) / 4
+    assert warehouse.facts.read().count() == 19 * 24
+
+
+def test_writes_of_busy_cities_and_appended_writes_are_ranked_when_read(spark, warehouse, crowded):
+    writes = [observation(city_name=name) for name in ("Avel", "Avel", "Avel", "Borne", "Borne", "Cap")]
+    load.seed_raw(warehouse, frame(spark, RAW, writes), keep_history=True)
+    appended = [observation(id=7, city_name="Cap"), observation(id=8, city_name="Borne", ingested_at=at(-1))]
+    warehouse.raw.append(frame(spark, RAW, appended))
+    assert_same_rows(layout.read_current(warehouse.raw).select("id"), [(3,), (5,), (7,)])
