@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.splits import split_near
 from skyledger.schemas import Columns
 
 Tables = Mapping[str, DataFrame]
@@ -21,6 +22,8 @@ REPORT: Columns = {
     "passed": "boolean",
 }
 
+_DIGEST = r"\A[0-9a-f]{32}\z"
+
 
 class ChecksFailed(RuntimeError):
     """At least one check found violations."""
@@ -78,7 +81,17 @@ class Unique(Check):
 
     def violations(self, tables: Tables) -> DataFrame:
         values = tables[self.table].where(F.col(self.column).isNotNull())
-        return values.groupBy(self.column).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+        occurrences, value = F.count("*").alias("occurrences"), F.col(self.column)
+        if values.select(value).dtypes[0][1] != "string":
+            return values.groupBy(value).agg(occurrences).where("occurrences > 1")
+        # Only a text whose hash repeats can repeat itself, so the others are never shuffled.
+        shared = values.groupBy(F.xxhash64(value).alias("hash")).agg(occurrences).where("occurrences > 1")
+        suspects, _ = split_near(values, [F.xxhash64(value)], shared.select("hash"))
+        # Shuffles cannot compress hexadecimal digests, so those travel as their 16 bytes, which loses nothing.
+        is_digest = value.rlike(_DIGEST)
+        packed = F.when(is_digest, F.unhex(value)).alias("digest"), F.when(~is_digest, value).alias("text")
+        repeated = suspects.groupBy(*packed).agg(occurrences).where("occurrences > 1")
+        return repeated.select(F.coalesce("text", F.lower(F.hex("digest"))).alias(self.column), "occurrences")
 
 
 @dataclass(frozen=True)

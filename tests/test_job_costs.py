@@ -3,10 +3,11 @@
 import pytest
 
 from skyledger.operators import splits
+from skyledger.operators.checks import Unique
 from skyledger.plans import build, layout, load, queries, retire
 from skyledger.schemas import CITIES, RAW, RECORDS
 from tests.compare import assert_matches_statement, assert_same_rows
-from tests.costs import hours_of_cities, rows_shuffled_into
+from tests.costs import hours_of_cities, metric, rows_shuffled_into
 from tests.rows import at, city, frame, observation, record
 
 HOURS = hours_of_cities()
@@ -79,3 +80,11 @@ def test_writes_of_busy_cities_and_appended_writes_are_ranked_when_read(spark, w
     appended = [observation(id=7, city_name="Cap"), observation(id=8, city_name="Borne", ingested_at=at(-1))]
     warehouse.raw.append(frame(spark, RAW, appended))
     assert_same_rows(layout.read_current(warehouse.raw).select("id"), [(3,), (5,), (7,)])
+
+
+def test_a_uniqueness_check_is_exact_without_shuffling_every_key(spark):
+    odd = ["ab" * 16, "ab" * 16, "AB" * 16, "", "", "Avel", None, None]
+    keys = spark.range(1000).selectExpr("md5(string(id)) AS key").union(spark.createDataFrame(zip(odd), "key string"))
+    repeated = Unique("keys", "key").violations({"keys": keys})
+    assert_same_rows(repeated, [("ab" * 16, 2), ("", 2)])
+    assert sum(metric(repeated, "Exchange", "dataSize")) < 1000 * 32
