@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import total
 from skyledger.models.staging import current_writes, has_key
+from skyledger.operators.splits import split_busy
+from skyledger.plans.layout import marked_by_folder
 from skyledger.schemas import HOUR_KEY, RAW
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.table import BY_OBSERVATION_DATE, by_month
 from skyledger.sources.warehouse import Warehouse
 
@@ -19,9 +22,13 @@ def compact(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     kept = warehouse.table("raw.compacted_writes", RAW, BY_OBSERVATION_DATE, HOUR_KEY)
     archive = warehouse.table("raw.superseded_writes", RAW, by_month("observation_month", "observation_time"), HOUR_KEY)
     warehouse.create()
-    kept.publish(current_writes(landing))
-    # Subtracting by the unique id spreads evenly, whereas ranking all writes would put a hot key in one task.
-    archive.publish(landing.where(has_key()).join(kept.read(), "id", "left_anti"))
+    with scratch_scope():
+        busy, quiet = split_busy(landing.where(has_key()).select(*RAW), "city_name")
+        marked, busy_current = materialize(marked_by_folder(kept, quiet)), materialize(current_writes(busy))
+        kept.publish(marked.where("is_current").select(*RAW).unionByName(kept.arrange(busy_current)), arranged=True)
+        # Subtracting by the unique id spreads evenly, whereas ranking all writes would put a hot key in one task.
+        busy_superseded = busy.join(busy_current, "id", "left_anti")
+        archive.publish(marked.where("id IS DISTINCT FROM current_id").select(*RAW).unionByName(busy_superseded))
     warehouse.table("raw.unkeyed_writes", RAW).publish(landing.where(~has_key()))
 
     date = day_of("observation_time").alias("observation_date")

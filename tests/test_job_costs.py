@@ -5,6 +5,7 @@ import pytest
 from skyledger.operators import splits
 from skyledger.operators.checks import Unique
 from skyledger.plans import build, layout, load, queries, retire
+from skyledger.plans.compact import compact
 from skyledger.schemas import CITIES, RAW, RECORDS
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.costs import hours_of_cities, metric, rows_shuffled_into
@@ -88,3 +89,13 @@ def test_a_uniqueness_check_is_exact_without_shuffling_every_key(spark):
     repeated = Unique("keys", "key").violations({"keys": keys})
     assert_same_rows(repeated, [("ab" * 16, 2), ("", 2)])
     assert sum(metric(repeated, "Exchange", "dataSize")) < 1000 * 32
+
+
+def test_compaction_shuffles_a_current_write_once(spark, warehouse):
+    with rows_shuffled_into("/") as shuffled:
+        compact(warehouse, frame(spark, RAW, HOURS))
+    assert sum(shuffled) == len(HOURS)
+
+
+def test_busy_cities_do_not_change_a_compaction(spark, awkward_dir, crowded):
+    assert_matches_statement(queries.compact_raw_table(spark, awkward_dir), "compact_raw_table", awkward_dir)
