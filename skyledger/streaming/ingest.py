@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.ingest.loads import UPDATED, net_writes
+from skyledger.ingest.loads import UPDATED, net_writes_by_city
 from skyledger.ingest.payloads import flatten_hourly, parse_payloads, with_city, without_copies
 from skyledger.ingest.records import is_valid
 from skyledger.plans.load import SOURCE_ORDER, apply_writes
@@ -42,7 +42,7 @@ class ResponseIngest(StreamJob):
         is_later = F.expr("old.last_source IS NULL OR new.last_source > old.last_source")
         updated = dict.fromkeys([*ATTRIBUTES, "raw_payload", "first_source"], is_earlier)
         updated |= dict.fromkeys([*UPDATED, "last_source"], is_later)
-        apply_writes(self.warehouse, materialize(net_writes(usable, list(SOURCE_ORDER))), updated)
+        apply_writes(self.warehouse, materialize(net_writes_by_city(usable, list(SOURCE_ORDER))), updated)
 
 
 def _refusals(payloads: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from skyledger.operators import splits
 from skyledger.operators.checks import Unique
 from skyledger.plans import build, layout, load, queries, retire
 from skyledger.plans.compact import compact
-from skyledger.schemas import CITIES, RAW, RECORDS
+from skyledger.schemas import CITIES, RAW, RECORDS, RESPONSES
+from skyledger.streaming.ingest import ResponseIngest
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.costs import hours_of_cities, metric, rows_shuffled_into
-from tests.rows import at, city, frame, observation, record
+from tests.rows import at, city, frame, observation, record, response
 
 HOURS = hours_of_cities()
 
@@ -99,3 +100,12 @@ def test_compaction_shuffles_a_current_write_once(spark, warehouse):
 
 def test_busy_cities_do_not_change_a_compaction(spark, awkward_dir, crowded):
     assert_matches_statement(queries.compact_raw_table(spark, awkward_dir), "compact_raw_table", awkward_dir)
+
+
+def test_a_streamed_answer_does_not_shuffle_the_hours_of_other_cities(spark, warehouse):
+    load.seed_raw(warehouse, frame(spark, RAW, HOURS))
+    job = ResponseIngest(warehouse, frame(spark, CITIES, [city()]))
+    with rows_shuffled_into(warehouse.raw.path) as shuffled:
+        job.apply(frame(spark, RESPONSES, [response()]), 0)
+    assert 0 < sum(shuffled) < len(HOURS) / 4
+    assert job.result().count() == len(HOURS) + 1
