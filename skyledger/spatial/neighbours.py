@@ -1,9 +1,9 @@
 """Comparing a city's temperatures with those of its nearest neighbours."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import is_on_the_hour
+from skyledger.functions.clock import day_of, is_on_the_hour
 from skyledger.functions.decimals import exact_mean
 from skyledger.models.readings import with_temperature
 from skyledger.schemas import HOUR_KEY
@@ -13,26 +13,47 @@ from skyledger.spatial.places import NEIGHBOURS, nearest_cities
 # Beyond this distance a neighbour is taken to have weather of its own.
 SAME_WEATHER_M = 200_000
 
+_DAYS_PER_BLOCK = 14
+_VALUES_PER_STRETCH = 1024
+
 
 def close_neighbours(cities: DataFrame) -> DataFrame:
     """Those of each city's nearest neighbours that share its weather."""
     return nearest_cities(cities).where(F.col("distance_m") <= SAME_WEATHER_M)
 
 
+def _stretches(series: DataFrame, time: str, value: str) -> DataFrame:
+    """Each city's series within each ``block`` of days, as arrays ``times`` and ``values`` of bounded length."""
+    block = F.floor(F.unix_date(day_of(time)) / _DAYS_PER_BLOCK)
+    place = F.row_number().over(Window.partitionBy("city_name", "block").orderBy("time"))
+    return (
+        series.select("city_name", block.alias("block"), F.col(time).alias("time"), F.col(value).alias("value"))
+        .withColumn("stretch", F.ceil(place / _VALUES_PER_STRETCH))
+        .groupBy("city_name", "block", "stretch")
+        .agg(F.collect_list(F.struct("time", "value")).alias("points"))
+        .selectExpr("city_name", "block", "points.time AS times", "points.value AS values")
+    )
+
+
 def side_by_side(series: DataFrame, time: str, value: str, cities: DataFrame, links: DataFrame) -> DataFrame:
     """Per city and time, its ``own`` value and an array ``nearby`` by neighbour position; absent values are null.
 
     ``links`` are rows of ``nearest_cities``. A city reads the series of its trimmed name. It is treated as its own
-    neighbour at position 0, so one join and one fixed-width aggregation line everything up.
+    neighbour at position 0, so one join and one fixed-width aggregation line everything up. Series travel in
+    stretches, and are unpacked only in the task that lines them up.
     """
     themselves = links.where("position = 1").select("city_id", F.lit(0).alias("position"), "city_id")
     names = cities.select(F.col("city_id").alias("neighbour_id"), F.trim("name").alias("city_name"))
     sources = links.select("city_id", "position", "neighbour_id").union(themselves).join(names, "neighbour_id")
     own, *nearby = (F.max(F.when(F.col("position") == place, F.col(value))) for place in range(NEIGHBOURS + 1))
     return (
-        series.join(materialize(sources), "city_name")
-        .groupBy("city_id", time)
+        _stretches(series, time, value)
+        .join(materialize(sources), "city_name")
+        .repartition("city_id", "block")
+        .select("city_id", "block", "position", F.inline(F.arrays_zip("times", "values")).alias(time, value))
+        .groupBy("city_id", "block", time)
         .agg(own.alias("own"), F.array(*nearby).alias("nearby"))
+        .drop("block")
     )
 
 

@@ -1,9 +1,17 @@
 """The analyses keep their shuffles and their tasks small."""
 
+import pytest
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from skyledger.models.readings import as_readings
 from skyledger.operators.similarity import nearest_in_pivot_tree
+from skyledger.schemas import CITIES, RAW
+from skyledger.spatial import neighbours
 from tests.compare import assert_same_rows
+from tests.costs import hours_of_cities, shuffled_rows
+from tests.rows import city, frame
+
+SIX_CITIES = [city(name=f"City {number}", latitude=50 + number / 100) for number in range(6)]
 
 
 def test_the_pivot_tree_ranks_candidates_without_their_vectors(spark, monkeypatch):
@@ -19,3 +27,13 @@ def test_the_pivot_tree_ranks_candidates_without_their_vectors(spark, monkeypatc
     matches = nearest_in_pivot_tree(queries, corpus, fan_out=8, beam=4)
     assert_same_rows(matches, [(number, 0.25, number * 10) for number in range(5)])
     assert carries_vectors == [False, True, False], "only filing the corpus under its pivots needs them"
+
+
+@pytest.mark.parametrize("stretch", [50, 1024])
+def test_neighbours_are_compared_without_shuffling_an_hour_for_each(spark, monkeypatch, many_partitions, stretch):
+    monkeypatch.setattr(neighbours, "_VALUES_PER_STRETCH", stretch)
+    hours = hours_of_cities(6, 400)
+    figures = neighbours.agreement(as_readings(frame(spark, RAW, hours)), frame(spark, CITIES, SIX_CITIES))
+    pairs = [(one, other) for one in range(1, 7) for other in range(1, 7) if one != other]
+    assert_same_rows(figures, [(one, other, 400, one - other, 1.0) for one, other in pairs])
+    assert shuffled_rows(figures) < 3 * len(hours)
