@@ -25,7 +25,7 @@ def unpack_polls(responses: DataFrame, cities: DataFrame, attempts: int = ATTEMP
     """The records in the accepted answers of each load, and one row per load with the ``reason`` to refuse it.
 
     The reason is null for a sound load. A load's time is that of its last accepted answer. All of this is decided
-    on narrow rows, so the hourly arrays take part in a single join.
+    on narrow rows, so the hourly arrays meet only small tables, and only once however often the records are read.
     """
     payloads = materialize(parse_payloads(without_copies(responses)).drop("body"))
     accepted = first_successes(payloads, ~F.col("status").isin(*FAILED), ["fetched_at", "status"], attempts)
@@ -38,9 +38,11 @@ def unpack_polls(responses: DataFrame, cities: DataFrame, attempts: int = ATTEMP
     loads = materialize(
         fetches.groupBy("load_id").agg(F.max("fetched_at").alias("loaded_at"), F.min(trouble).alias("reason"))
     )
-    context = fetches.join(loads, "load_id").select("response_id", "loaded_at", "city")
-    # The arrays compress so well that Spark would think them small enough to broadcast.
-    records = flatten_hourly(payloads.join(context.hint("merge"), "response_id"))
+    usable = payloads.where((F.col("status") == "ok") & F.col("response_id").isNotNull())
+    spare = materialize(usable.select("response_id").join(fetches.dropna(subset="load_id"), "response_id", "left_anti"))
+    # The arrays compress so well that Spark would broadcast them, were they not on the left of left joins.
+    timed = usable.join(spare, "response_id", "left_anti").join(loads.drop("reason"), "load_id", "left")
+    records = flatten_hourly(materialize(with_city(timed, cities)))
     return records, loads.select("load_id", "reason")
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from skyledger.ingest.loads import unpack_polls
 from skyledger.operators import splits
 from skyledger.operators.checks import Unique
 from skyledger.plans import build, layout, load, queries, retire
@@ -9,7 +10,7 @@ from skyledger.plans.compact import compact
 from skyledger.schemas import CITIES, RAW, RECORDS, RESPONSES
 from skyledger.streaming.ingest import ResponseIngest
 from tests.compare import assert_matches_statement, assert_same_rows
-from tests.costs import hours_of_cities, metric, rows_shuffled_into
+from tests.costs import hours_of_cities, metric, rows_shuffled_into, shuffled_rows
 from tests.rows import at, city, frame, observation, record, response
 
 HOURS = hours_of_cities()
@@ -109,3 +110,10 @@ def test_a_streamed_answer_does_not_shuffle_the_hours_of_other_cities(spark, war
         job.apply(frame(spark, RESPONSES, [response()]), 0)
     assert 0 < sum(shuffled) < len(HOURS) / 4
     assert job.result().count() == len(HOURS) + 1
+
+
+def test_polled_records_are_read_without_a_shuffle_and_only_from_accepted_answers(spark):
+    answers = [response(http_status=500), response(attempt=2), response(attempt=3, fetched_at=at(7))]
+    records, _ = unpack_polls(frame(spark, RESPONSES, answers), frame(spark, CITIES, [city()]))
+    assert_same_rows(records.select("response_id", "loaded_at", "city_name"), [(2, at(6), "Avel")])
+    assert shuffled_rows(records) == 0
