@@ -11,7 +11,7 @@ from skyledger.schemas import CITIES, RAW, RECORDS, RESPONSES
 from skyledger.streaming.ingest import ResponseIngest
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.costs import hours_of_cities, metric, rows_shuffled_into, shuffled_rows
-from tests.rows import at, city, frame, observation, record, response
+from tests.rows import at, city, frame, observation, record, response, write_tables
 
 HOURS = hours_of_cities()
 
@@ -117,3 +117,10 @@ def test_polled_records_are_read_without_a_shuffle_and_only_from_accepted_answer
     records, _ = unpack_polls(frame(spark, RESPONSES, answers), frame(spark, CITIES, [city()]))
     assert_same_rows(records.select("response_id", "loaded_at", "city_name"), [(2, at(6), "Avel")])
     assert shuffled_rows(records) == 0
+
+
+@pytest.mark.parametrize("job", ["export_dashboard_reports"])
+def test_jobs_that_publish_the_marts_shuffle_an_hour_once(spark, tmp_path, job):
+    with rows_shuffled_into("weather_observations") as shuffled:
+        getattr(queries, job)(spark, write_tables(tmp_path, weather_observations=HOURS))
+    assert shuffled == [len(HOURS), 0]
