@@ -119,7 +119,7 @@ def test_polled_records_are_read_without_a_shuffle_and_only_from_accepted_answer
     assert shuffled_rows(records) == 0
 
 
-@pytest.mark.parametrize("job", ["export_dashboard_reports", "publish_dashboard_data"])
+@pytest.mark.parametrize("job", ["export_dashboard_reports", "publish_dashboard_data", "rebuild_marts"])
 def test_jobs_that_publish_the_marts_shuffle_an_hour_once(spark, tmp_path, job):
     with rows_shuffled_into("weather_observations") as shuffled:
         getattr(queries, job)(spark, write_tables(tmp_path, weather_observations=HOURS))
