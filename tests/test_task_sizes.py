@@ -31,3 +31,7 @@ def tasks(rows) -> int:
 
 def test_trailing_figures_are_spread_over_small_tasks(plain_session, hours_dir):
     assert tasks(named_queries()["rolling_24h_metrics"](plain_session, hours_dir)) > 1
+
+
+def test_runs_are_found_in_small_tasks(plain_session, hours_dir):
+    assert tasks(named_queries()["stuck_temperature_runs"](plain_session, hours_dir)) > 1
