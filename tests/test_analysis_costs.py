@@ -8,8 +8,8 @@ from skyledger.operators.similarity import nearest_in_pivot_tree
 from skyledger.schemas import CITIES, RAW
 from skyledger.spatial import neighbours
 from tests.compare import assert_same_rows
-from tests.costs import hours_of_cities, shuffled_rows
-from tests.rows import city, frame
+from tests.costs import hours_of_cities, rows_shuffled_into, shuffled_rows
+from tests.rows import at, city, frame
 
 SIX_CITIES = [city(name=f"City {number}", latitude=50 + number / 100) for number in range(6)]
 
@@ -37,3 +37,13 @@ def test_neighbours_are_compared_without_shuffling_an_hour_for_each(spark, monke
     pairs = [(one, other) for one in range(1, 7) for other in range(1, 7) if one != other]
     assert_same_rows(figures, [(one, other, 400, one - other, 1.0) for one, other in pairs])
     assert shuffled_rows(figures) < 3 * len(hours)
+
+
+def test_a_gap_is_filled_without_shuffling_an_hour_for_each_neighbour(spark, many_partitions):
+    hours = hours_of_cities(6, 400)
+    del hours[10]
+    readings = as_readings(frame(spark, RAW, hours))
+    with rows_shuffled_into("/") as shuffled:
+        filled = neighbours.borrowed_temperatures(readings, frame(spark, CITIES, SIX_CITIES))
+    assert_same_rows(filled, [(1, at(10), 3, 5)])
+    assert sum(shuffled) < 3 * len(hours)
