@@ -47,3 +47,11 @@ def test_a_gap_is_filled_without_shuffling_an_hour_for_each_neighbour(spark, man
         filled = neighbours.borrowed_temperatures(readings, frame(spark, CITIES, SIX_CITIES))
     assert_same_rows(filled, [(1, at(10), 3, 5)])
     assert sum(shuffled) < 3 * len(hours)
+
+
+def test_a_stray_hour_is_found_without_shuffling_an_hour_for_each_neighbour(spark, many_partitions):
+    hours = hours_of_cities(6, 400)
+    hours[10]["temperature_2m"] = 40
+    stray = neighbours.disagreeing_hours(as_readings(frame(spark, RAW, hours)), frame(spark, CITIES, SIX_CITIES))
+    assert_same_rows(stray, [(1, at(10), 40, 5, 6, 34)])
+    assert shuffled_rows(stray) < 3 * len(hours)
