@@ -35,3 +35,9 @@ def test_trailing_figures_are_spread_over_small_tasks(plain_session, hours_dir):
 
 def test_runs_are_found_in_small_tasks(plain_session, hours_dir):
     assert tasks(named_queries()["stuck_temperature_runs"](plain_session, hours_dir)) > 1
+
+
+def test_a_large_table_starts_its_shuffles_with_more_partitions(plain_session, hours_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "_STORED_BYTES_PER_PARTITION", 1000)
+    enriched = named_queries()["enrich_hourly_metrics"](plain_session, hours_dir)
+    assert tasks(enriched) > int(plain_session.conf.get("spark.sql.shuffle.partitions"))
