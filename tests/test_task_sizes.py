@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.cli import named_queries
-from skyledger.sources import sizing
+from skyledger.sources import inputs, sizing
 from tests.costs import hours_of_cities
 from tests.rows import write_tables
 
@@ -41,3 +41,9 @@ def test_a_large_table_starts_its_shuffles_with_more_partitions(plain_session, h
     monkeypatch.setattr(sizing, "_STORED_BYTES_PER_PARTITION", 1000)
     enriched = named_queries()["enrich_hourly_metrics"](plain_session, hours_dir)
     assert tasks(enriched) > int(plain_session.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_writes_are_scanned_in_small_splits_unless_the_caller_chose_a_size(plain_session, hours_dir):
+    assert tasks(inputs.observations.read(plain_session, hours_dir)) > 1
+    plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert tasks(inputs.observations.read(plain_session, hours_dir)) == 1
