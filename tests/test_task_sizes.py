@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.cli import named_queries
+from skyledger.quality.suite import stored_layers_of
 from skyledger.sources import inputs, sizing
 from tests.costs import hours_of_cities
 from tests.rows import write_tables
@@ -47,3 +48,8 @@ def test_writes_are_scanned_in_small_splits_unless_the_caller_chose_a_size(plain
     assert tasks(inputs.observations.read(plain_session, hours_dir)) > 1
     plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert tasks(inputs.observations.read(plain_session, hours_dir)) == 1
+
+
+def test_the_checked_layers_are_stored_by_small_tasks(plain_session, hours_dir):
+    layers = stored_layers_of(named_queries()["stage_observations"](plain_session, hours_dir))
+    assert len(layers["staged"].inputFiles()) > 1
