@@ -2,28 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName
 
 # Each bounds what is broadcast or collected. Every row is in exactly one part, whatever their values.
-_SLOTS = 1 << 22
+_SLOTS = 1 << 28
 _MOST_BUSY_KEYS = 1000
 
 _ROWS_OF_A_BUSY_KEY = 100_000
 
 
+def _slot(keys: Sequence[ColumnOrName]) -> tuple[Column, Column]:
+    """The slot of a key in a bitmap: the number of its 64-bit word, and that word with only the slot's bit set."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+    return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+
+
 def split_near(rows: DataFrame, keys: Sequence[ColumnOrName], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` may equal a row of ``wanted``, and those whose keys certainly do not.
 
-    Keys are hashed into a fixed number of slots, and only the slots that ``wanted`` fills are broadcast. The first
-    part also holds rows that merely share such a slot, so it still needs an exact join.
+    Keys are hashed into a fixed number of slots, and the slots that ``wanted`` fills are broadcast, 64 to a word. The
+    first part also holds rows that merely share such a slot, so it still needs an exact join: about 4 in 1,000 of the
+    other rows for each million keys wanted.
     """
     types = (field.dataType for field in rows.select(*keys).schema)
     values = [F.col(name).try_cast(data_type) for name, data_type in zip(wanted.columns, types, strict=True)]
-    filled = F.broadcast(wanted.select(F.pmod(F.xxhash64(*values), F.lit(_SLOTS)).alias("_slot")).distinct())
-    is_filled = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)) == F.col("_slot")
+    (wanted_word, wanted_bit), (word, bit) = _slot(values), _slot(keys)
+    filled = F.broadcast(wanted.groupBy(wanted_word.alias("_word")).agg(F.bit_or(wanted_bit).alias("_bits")))
+    is_filled = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(filled, is_filled, "left_semi"), rows.join(filled, is_filled, "left_anti")
 
 

@@ -19,3 +19,10 @@ def test_only_frequent_keys_are_busy_and_null_may_be_one(spark, monkeypatch):
     busy, quiet = splits.split_busy(rows, "id")
     assert_same_rows(busy, [(None,), (0,)] * 5)
     assert_same_rows(quiet, [(10,), (11,)])
+
+
+def test_many_wanted_keys_draw_few_other_rows_with_them(spark):
+    near, far = splits.split_near(spark.range(990_000, 1_020_000), ["id"], spark.range(1_000_000))
+    wanted, others = near.selectExpr("count_if(id < 1000000)", "count_if(id >= 1000000)").first()
+    assert wanted == 10_000 and others < 200
+    assert far.count() == 20_000 - others
