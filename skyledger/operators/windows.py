@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName
@@ -56,8 +56,8 @@ def in_blocks(
     )
 
 
-def _over_blocks(keys: Sequence[str], spans: Mapping[str, Span]) -> dict[str, Column]:
-    series = Window.partitionBy(*keys, "block").orderBy("micros")
+def _over(stretch: WindowSpec, spans: Mapping[str, Span]) -> dict[str, Column]:
+    series = stretch.orderBy("micros")
     return {
         name: span.aggregate.over(series.rangeBetween(span.start // MICROSECOND, span.end // MICROSECOND))
         for name, span in spans.items()
@@ -69,7 +69,8 @@ def with_spans(rows: DataFrame, keys: Sequence[str], time: str, spans: Mapping[s
     before = max(_NO_TIME, *(-span.start for span in spans.values()))
     after = max(_NO_TIME, *(span.end for span in spans.values()))
     blocks = in_blocks(rows, time, WEEK, before, after)
-    return blocks.withColumns(_over_blocks(keys, spans)).where("is_own").drop("block", "micros", "is_own")
+    in_block = Window.partitionBy(*keys, "block")
+    return blocks.withColumns(_over(in_block, spans)).where("is_own").drop("block", "micros", "is_own")
 
 
 def _sum_of(one: Column, other: Column) -> Column:
@@ -92,10 +93,10 @@ def with_trailing(
 
     Spark computes a sliding frame anew for every row. Here time is cut into periods of that length instead, so a row's
     frame is the start of its own period and the end of the one before: two running aggregates, however dense the rows.
-    ``spans`` that reach no further back than ``length`` can share the shuffle.
+    ``spans`` that look only back, and no further than ``length``, can share the shuffle and the first one's sort.
     """
     width = length // MICROSECOND
-    blocks = in_blocks(rows, time, _PERIODS_PER_BLOCK * length, length).withColumns(_over_blocks(keys, spans or {}))
+    blocks = in_blocks(rows, time, _PERIODS_PER_BLOCK * length, length).repartition(*keys, "block")
     periods = blocks.withColumn("is_carried", F.explode(F.lit([False, True]))).withColumns(
         {
             "phase": F.pmod("micros", F.lit(width)),
@@ -103,7 +104,7 @@ def with_trailing(
         }
     )
     in_period = Window.partitionBy(*keys, "block", "period")
-    so_far = in_period.orderBy("phase").rangeBetween(Window.unboundedPreceding, 0)
+    so_far = in_period.orderBy("micros").rangeBetween(Window.unboundedPreceding, 0)
     still_inside = in_period.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
 
     def figure(aggregate: Callable[[Column], Column], name: str) -> Column:
@@ -111,5 +112,6 @@ def with_trailing(
         return _MERGES[aggregate](own.over(so_far), carried.over(still_inside))
 
     inside = periods.where((F.col("period") - F.col("block")).between(0, (_PERIODS_PER_BLOCK - 1) * width))
-    computed = inside.withColumns({name: figure(*definition) for name, definition in figures.items()})
+    merged = {name: figure(*definition) for name, definition in figures.items()}
+    computed = inside.withColumns({**merged, **_over(in_period, spans or {})})
     return computed.where("NOT is_carried").select(*rows.columns, *figures, *(spans or ()))

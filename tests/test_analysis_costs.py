@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from skyledger.analytics.hourly import trailing_day
 from skyledger.models.readings import as_readings
 from skyledger.operators.similarity import nearest_in_pivot_tree
 from skyledger.schemas import CITIES, RAW
 from skyledger.spatial import neighbours
 from tests.compare import assert_same_rows
-from tests.costs import hours_of_cities, rows_shuffled_into, shuffled_rows
+from tests.costs import hours_of_cities, metric, rows_shuffled_into, shuffled_rows
 from tests.rows import at, city, frame
 
 SIX_CITIES = [city(name=f"City {number}", latitude=50 + number / 100) for number in range(6)]
@@ -55,3 +56,18 @@ def test_a_stray_hour_is_found_without_shuffling_an_hour_for_each_neighbour(spar
     stray = neighbours.disagreeing_hours(as_readings(frame(spark, RAW, hours)), frame(spark, CITIES, SIX_CITIES))
     assert_same_rows(stray, [(1, at(10), 40, 5, 6, 34)])
     assert shuffled_rows(stray) < 3 * len(hours)
+
+
+def test_trailing_figures_hold_two_sorts_and_reach_across_days_and_weeks(spark, many_partitions):
+    readings = spark.range(400).selectExpr(
+        "string(id div 400) AS city_name",
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' + make_dt_interval(0, int(id)) AS observation_time",
+        "CAST(1 AS decimal(5,2)) AS temperature_celsius",
+        "CAST(0 AS decimal(5,2)) AS precipitation",
+        "CAST(id AS decimal(7,2)) AS surface_pressure",
+    )
+    figures = trailing_day(readings)
+    expected = [(min(hour + 1, 24), 3 if hour >= 3 else None) for hour in range(400)]
+    assert_same_rows(figures.select("readings_24h", "pressure_change_3h"), expected)
+    assert shuffled_rows(figures) < 500
+    assert len(metric(figures, "Sort", "peakMemory")) == 2
