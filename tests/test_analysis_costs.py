@@ -6,6 +6,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from skyledger.analytics.hourly import trailing_day
 from skyledger.models.readings import as_readings
 from skyledger.operators.similarity import nearest_in_pivot_tree
+from skyledger.quality.series import stuck_temperatures
 from skyledger.schemas import CITIES, RAW
 from skyledger.spatial import neighbours
 from tests.compare import assert_same_rows
@@ -71,3 +72,12 @@ def test_trailing_figures_hold_two_sorts_and_reach_across_days_and_weeks(spark,
     assert_same_rows(figures.select("readings_24h", "pressure_change_3h"), expected)
     assert shuffled_rows(figures) < 500
     assert len(metric(figures, "Sort", "peakMemory")) == 2
+
+
+def test_stuck_runs_are_found_without_a_group_for_each_changing_hour(spark, many_partitions):
+    hours = hours_of_cities(2, 400)
+    for hour in hours[100:300]:
+        hour["temperature_2m"] = 40
+    runs = stuck_temperatures(as_readings(frame(spark, RAW, hours)))
+    assert_same_rows(runs, [("City 0", at(100), at(299), 200, 40)])
+    assert max(metric(runs, "HashAggregate", "numOutputRows")) < len(hours) / 10
