@@ -5,7 +5,7 @@ import pytest
 from skyledger.ingest.loads import unpack_polls
 from skyledger.operators import splits
 from skyledger.operators.checks import Unique
-from skyledger.plans import build, layout, load, queries, retire
+from skyledger.plans import build, layout, load, queries, retire, serve
 from skyledger.plans.compact import compact
 from skyledger.schemas import CITIES, RAW, RECORDS, RESPONSES
 from skyledger.streaming.ingest import ResponseIngest
@@ -124,3 +124,14 @@ def test_jobs_that_publish_the_marts_shuffle_an_hour_once(spark, tmp_path, job):
     with rows_shuffled_into("weather_observations") as shuffled:
         getattr(queries, job)(spark, write_tables(tmp_path, weather_observations=HOURS))
     assert shuffled == [len(HOURS), 0]
+
+
+@pytest.mark.parametrize("report", ["daily_report", "temperature_series"])
+def test_a_report_is_stored_without_another_shuffle(spark, warehouse, report):
+    publish(warehouse)
+    table = serve.report_table(warehouse, report)
+    every_city = spark.sql("SELECT 1L AS selection_id, CAST(NULL AS array<string>) AS city_names")
+    with rows_shuffled_into(table.path) as shuffled:
+        serve.export_reports(warehouse, every_city)
+    assert shuffled == [0]
+    assert table.read().count() == 20
