@@ -135,3 +135,12 @@ def test_a_report_is_stored_without_another_shuffle(spark, warehouse, report):
         serve.export_reports(warehouse, every_city)
     assert shuffled == [0]
     assert table.read().count() == 20
+
+
+def test_the_panels_are_stored_without_shuffling_each_day(spark, warehouse):
+    load.seed_raw(warehouse, frame(spark, RAW, hours_of_cities(2, 20 * 24)))
+    build.build_marts(warehouse)
+    with rows_shuffled_into("dashboard_panels") as shuffled:
+        panels = serve.publish_dashboard(warehouse)
+    assert panels.where("panel = 'temperature'").count() == 40
+    assert 0 < sum(shuffled) < 20
