@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_of
 from skyledger.functions.decimals import total
-from skyledger.functions.keys import city_key
+from skyledger.functions.keys import city_key, daily_key
 from skyledger.models.marts import daily_summary, dimension_of_days, hourly_facts, place_days
 from skyledger.models.staging import STAGED_COLUMNS, clean, current_writes_sql, enrich
 from skyledger.operators.checks import Tables
 from skyledger.operators.splits import split_near
 from skyledger.plans.layout import read_current
-from skyledger.schemas import DIMENSION
+from skyledger.schemas import DAY_KEY, DIMENSION
 from skyledger.sources.files import stored_bytes
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.table import BY_OBSERVATION_MONTH, Table
@@ -49,10 +49,16 @@ def _keyed_days(staged: DataFrame) -> DataFrame:
     return place_days(staged).withColumn("city_key", city_key("city_name"))
 
 
+def _arranged_then_keyed(table: Table, days: DataFrame) -> DataFrame:
+    """Daily rows arranged for the table. Their keys are computed after the shuffle, which cannot compress digests."""
+    keys = {"city_key": city_key("city_name"), "daily_summary_key": daily_key(*DAY_KEY)}
+    return table.arrange(days).withColumns(keys).select(*table.columns)
+
+
 def publish_dimension(warehouse: Warehouse) -> None:
     """Replace the city dimension."""
     days = place_day_table(warehouse)
-    days.replace(_keyed_days(_staged(warehouse)))
+    days.replace(_arranged_then_keyed(days, _keyed_days(_staged(warehouse))), arranged=True)
     warehouse.dimension.publish(dimension_of_days(days.read()))
 
 
@@ -69,7 +75,8 @@ def publish_facts(warehouse: Warehouse) -> None:
 
 def publish_daily(warehouse: Warehouse) -> None:
     """Replace the daily summary. The published facts are sorted by city, so tasks aggregate before the shuffle."""
-    warehouse.daily.publish(daily_summary(warehouse.facts.read()))
+    summary = _arranged_then_keyed(warehouse.daily, daily_summary(warehouse.facts.read()))
+    warehouse.daily.publish(summary, arranged=True)
 
 
 BUILD_STEPS = {"staged": publish_staged, "dimension": publish_dimension, "facts": publish_facts, "daily": publish_daily}

@@ -1,6 +1,6 @@
 """What a result or a job costs, read from the metrics of its executed plans."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -31,14 +31,19 @@ def shuffled_rows(rows: DataFrame) -> int:
     return sum(metric(rows, "Exchange", "shuffleRecordsWritten"))
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    plan = _nodes(rows._jdf.queryExecution().executedPlan())
+    return {name for node in plan if node.nodeName() == "Exchange" for name in node.schema().fieldNames()}
+
+
 @contextmanager
-def rows_shuffled_into(folder: str) -> Iterator[list[int]]:
-    """For each write to a path that holds ``folder``, how many rows it shuffles."""
+def rows_shuffled_into(folder: str, measure: Callable[[DataFrame], object] = shuffled_rows) -> Iterator[list]:
+    """For each write to a path that holds ``folder``, how many rows it shuffles, or another ``measure`` of them."""
     counts, parquet = [], DataFrameWriter.parquet
 
     def counting(writer, path):
         if folder in path:
-            counts.append(shuffled_rows(writer._df))
+            counts.append(measure(writer._df))
         parquet(writer, path)
 
     with pytest.MonkeyPatch.context() as patch:

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.ingest.loads import unpack_polls
+from skyledger.models.marts import daily_summary
 from skyledger.operators import splits
 from skyledger.operators.checks import Unique
 from skyledger.plans import build, layout, load, queries, retire, serve
@@ -10,7 +11,7 @@ from skyledger.plans.compact import compact
 from skyledger.schemas import CITIES, RAW, RECORDS, RESPONSES
 from skyledger.streaming.ingest import ResponseIngest
 from tests.compare import assert_matches_statement, assert_same_rows
-from tests.costs import hours_of_cities, metric, rows_shuffled_into, shuffled_rows
+from tests.costs import hours_of_cities, metric, rows_shuffled_into, shuffled_columns, shuffled_rows
 from tests.rows import at, city, frame, observation, record, response, write_tables
 
 HOURS = hours_of_cities()
@@ -144,3 +145,14 @@ def test_the_panels_are_stored_without_shuffling_each_day(spark, warehouse):
         panels = serve.publish_dashboard(warehouse)
     assert panels.where("panel = 'temperature'").count() == 40
     assert 0 < sum(shuffled) < 20
+
+
+def test_daily_rows_are_shuffled_without_their_digests(warehouse):
+    with rows_shuffled_into(warehouse.root, shuffled_columns) as shuffled:
+        publish(warehouse)
+    columns = set().union(*shuffled)
+    assert "total_hourly_records" in columns and "daily_summary_key" not in columns
+    with rows_shuffled_into("place_days", shuffled_columns) as shuffled:
+        build.publish_dimension(warehouse)
+    assert "city_name" in shuffled[0] and "city_key" not in shuffled[0]
+    assert_same_rows(warehouse.daily.read(), daily_summary(warehouse.facts.read()))
