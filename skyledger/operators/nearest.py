@@ -22,6 +22,7 @@ _TOP_LEVEL = math.ceil(math.log2(2 * EARTH_RADIUS_M))
 _ROUNDING_SLACK_M = 1.001
 
 _POINTS_PER_SHARD = 200_000
+_FILED_ROWS_PER_TASK = 100_000
 
 
 def _side() -> Column:
@@ -29,7 +30,13 @@ def _side() -> Column:
 
 
 def _in_cubes(points: DataFrame, levels: list[int]) -> DataFrame:
-    at_levels = points.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    """Each of the stored points once per level, with its ``cube`` there.
+
+    Spark sizes a scan's tasks before the levels multiply their rows, so the points are first dealt by what they become.
+    """
+    tasks = math.ceil(points.count() * len(levels) / _FILED_ROWS_PER_TASK)
+    dealt = points.repartition(tasks, "id") if tasks > 1 else points
+    at_levels = dealt.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
     return at_levels.withColumn("cube", cube("position", _side()))
 
 

@@ -1,10 +1,14 @@
 """Larger tables give more tasks, not larger ones, even in a session that was not set up for weather tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.cli import named_queries
+from skyledger.operators import nearest
 from skyledger.quality.suite import stored_layers_of
 from skyledger.sources import inputs, sizing
+from skyledger.spatial.places import nearest_cities
+from tests.compare import assert_same_rows
 from tests.costs import hours_of_cities
 from tests.rows import write_tables
 
@@ -53,3 +57,21 @@ def test_writes_are_scanned_in_small_splits_unless_the_caller_chose_a_size(plain
 def test_the_checked_layers_are_stored_by_small_tasks(plain_session, hours_dir):
     layers = stored_layers_of(named_queries()["stage_observations"](plain_session, hours_dir))
     assert len(layers["staged"].inputFiles()) > 1
+
+
+def test_no_task_files_a_whole_registry_at_every_level(spark, monkeypatch):
+    fullest_tasks, in_cubes = [], nearest._in_cubes
+
+    def counting(points, levels):
+        filed = in_cubes(points, levels)
+        fullest_tasks.append(max(rows for _, rows in filed.groupBy(F.spark_partition_id()).count().collect()))
+        return filed
+
+    monkeypatch.setattr(nearest, "_in_cubes", counting)
+    # Made-up pairs of cities along the equator, each pair far from the next.
+    cities = spark.range(10_000).selectExpr(
+        "id AS city_id", "0D AS latitude", "(id div 2) * 0.03D + id % 2 * 0.001D AS longitude"
+    )
+    partners = nearest_cities(cities, 1).select("city_id", "neighbour_id")
+    assert_same_rows(partners, [(number, number ^ 1) for number in range(10_000)])
+    assert max(fullest_tasks) <= 100_000
